@@ -61,7 +61,7 @@ def drug_vocabulary(masked: DataFrame) -> DataFrame:
     )
     return grouped.select(
         F.col("total_count").cast("long").alias("total_count"),
-        *[F.array_join(F.transform("t", lambda x, c=c: x[c]), ";").alias(f"{c}_concat") for c in CODE_COLUMNS],
+        *[F.array_join(F.col("t").getField(c), ";").alias(f"{c}_concat") for c in CODE_COLUMNS],
         "drug",
         F.substring("drug", 1, 20).alias("drug_first_20"),
     )
