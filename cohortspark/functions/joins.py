@@ -1,4 +1,20 @@
-"""Join helpers: size-checked broadcasting and literal lookup tables."""
+"""Join helpers: broadcasting of reference tables and literal lookup tables.
+
+Two kinds of small join side occur:
+
+* Reference tables whose size is fixed by what they describe, not by the
+  cohort: code lists, code dictionaries, the curated drug-class sheet, rule
+  and label tables. They are broadcast explicitly with ``reference_table``,
+  which first checks their row count against a bound, so a dictionary that
+  unexpectedly grows falls back to a shuffle join instead of exhausting
+  executor memory.
+* ID sets derived from the data (cases, the severity universe, withdrawals,
+  excluded samples). Their size grows with the cohort, so no static hint is
+  given: adaptive query execution measures the materialised side at run time
+  and turns the sort-merge join into a broadcast hash join only when it is
+  below ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the
+  shuffle join beyond it.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Broadcast a side only when it has at most this many rows; above it the join
-# falls back to a shuffle join, which adaptive execution may still turn into a
-# broadcast at run time if the side turns out small.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest reference table (in rows) that is broadcast explicitly.
+REFERENCE_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def reference_table(df: DataFrame, max_rows: int = REFERENCE_BROADCAST_ROWS) -> DataFrame:
+    """Mark a reference table for broadcast when it has at most ``max_rows`` rows.
 
-    The check scans at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table size.
+    The bound is checked once per DataFrame (reading at most ``max_rows + 1``
+    rows of a table that is small by construction) and remembered; above it
+    the table is left to the shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = id(df)
+    verdict = _CHECKED.get(key)
+    if verdict is None or verdict[0] is not df:
+        verdict = (df, df.limit(max_rows + 1).count() <= max_rows)
+        _CHECKED[key] = verdict
+    return F.broadcast(df) if verdict[1] else df
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """A small DataFrame of constants (code lists, rule rows, labels)."""
-    return spark.createDataFrame(list(rows), schema)
-
+_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
 
-def explode_constants(rows: Sequence[Sequence], schema: T.StructType) -> "F.Column":
-    """Column generating one struct per constant row, for per-key spines.
 
-    ``df.select("eid", explode_constants(...).alias("x"))`` gives each key one
-    row per constant without a join.
-    """
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-        for row in rows
-    ]
-    return F.explode(F.array(*structs))
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
+    """A small DataFrame of constants (code lists, rule rows, labels)."""
+    return spark.createDataFrame(list(rows), schema)

@@ -10,15 +10,12 @@ import math
 
 import numpy as np
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
-
-
 def normal_two_sided_p(z: np.ndarray) -> np.ndarray:
     """Two-sided p-value of a standard normal statistic."""
     z = np.asarray(z, dtype=float)
     out = np.full(z.shape, np.nan)
     ok = np.isfinite(z)
-    out[ok] = _erfc(np.abs(z[ok]) / math.sqrt(2.0)).astype(float)
+    out[ok] = [math.erfc(abs(v) / math.sqrt(2.0)) for v in z[ok]]
     return out
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.joins import bounded_broadcast
+from cohortspark.functions.joins import reference_table
 from cohortspark.functions.text import strip_one_trailing_cr
 
 def code_pairs(codes: Mapping[int, Sequence[str]]) -> list[tuple[int, str]]:
@@ -53,7 +53,7 @@ def match_codelists(events: DataFrame, code_list: DataFrame, columns: Sequence[s
         F.explode(F.array(*[F.struct(F.lit(c).alias("coding_system"), F.col(c).alias("code")) for c in columns]))
         .alias("e"),
     ).select("eid", "e.coding_system", "e.code").where(F.col("code").isNotNull())
-    return (stacked.join(bounded_broadcast(code_list), ["coding_system", "code"], "left_semi")
+    return (stacked.join(reference_table(code_list), ["coding_system", "code"], "left_semi")
             .select("eid").distinct())
 
 
@@ -104,7 +104,7 @@ def system_dictionary(codings: DataFrame, coding_system: str) -> DataFrame:
 
 def label_codes(df: DataFrame, dictionary: DataFrame, on: Sequence[str] = ("field_id", "code")) -> DataFrame:
     """Attach ``meaning``; unmatched rows keep a null meaning."""
-    return df.join(bounded_broadcast(dictionary), list(on), "left")
+    return df.join(reference_table(dictionary), list(on), "left")
 
 
 def code_labels(slots: DataFrame, codings: DataFrame, field_systems: Mapping[int, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from cohortspark.functions.joins import reference_table
 from cohortspark.operators.codes import field_code_filter, slot_code_counts
 
 
@@ -35,20 +35,20 @@ def ascertain_cases(evidence: DataFrame, field_flags: Mapping[int, str]) -> Data
                              for n in list(field_flags.values()) + ["gp_diagnosis"]]))
 
 
-def restrict_to(records: DataFrame, ids: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def restrict_to(records: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``records`` whose eid is in ``ids``, duplicates preserved.
 
-    The ID set is broadcast when a row-count check shows it is bounded, so the
-    large record table is filtered where it is scanned and never shuffled;
-    beyond the bound the semi join falls back to a shuffle join on eid.
+    Adaptive execution broadcasts the ID set when its measured size is small,
+    so the large record table is filtered where it is scanned and never
+    shuffled; beyond that the semi join stays a shuffle join on eid.
     """
-    return records.join(bounded_broadcast(ids.select("eid"), max_broadcast_rows), "eid", "left_semi")
+    return records.join(ids.select("eid"), "eid", "left_semi")
 
 
 def with_any_row(ids: DataFrame, records: DataFrame) -> DataFrame:
     """People of ``ids`` having at least one row in ``records``.
 
-    The records are first cut to the ID set (broadcast when bounded), and
+    The records are first cut to the ID set, and
     their distinct IDs are aggregated map-side before the shuffle, so a
     person with many rows sends at most one row per input partition.
     """
@@ -82,7 +82,7 @@ def case_summary(evidence: DataFrame, case_codes: Mapping[int, Sequence[str]], d
         F.lit(len(variables) + 1).alias("ord"), F.coalesce("n", F.lit(0)).alias("n"))
     rows = detail.unionByName(unique).unionByName(non_unique)
     meanings = dictionary.select("field_id", F.col("code").alias("variable"), F.col("meaning").alias("code_meaning"))
-    return (rows.join(bounded_broadcast(meanings), ["field_id", "variable"], "left")
+    return (rows.join(reference_table(meanings), ["field_id", "variable"], "left")
             .orderBy("ord")
             .select("variable", F.col("n").cast("long").alias("n"), "code_meaning", "field_id"))
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.joins import bounded_broadcast
+from cohortspark.functions.joins import reference_table
 from cohortspark.operators.facts import at_least_two_distinct, flag_grid
 
 
@@ -40,7 +40,7 @@ def classify(records: DataFrame, pairs: DataFrame, source: str, key_col: str) ->
     gain several classes; records matching no key are dropped.
     """
     keys = pairs.where(F.col("source") == F.lit(source)).select(F.col("drug_key").alias(key_col), "drug_class")
-    return records.join(bounded_broadcast(keys), key_col)
+    return records.join(reference_table(keys), key_col)
 
 
 def exposure_flags(spine: DataFrame, classified: DataFrame, classes: Sequence[str]) -> DataFrame:

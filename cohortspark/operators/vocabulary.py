@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.joins import bounded_broadcast
+from cohortspark.functions.joins import reference_table
 from cohortspark.functions.text import NAME_SENTINEL, fill_sentinel, is_blank, mask_doses
 
 CODE_COLUMNS = ("read_2", "bnf_code", "dmd_code")
@@ -94,7 +94,7 @@ def code_vocabulary(slots: DataFrame, dictionary: DataFrame) -> DataFrame:
     is ``(code, meaning)``), most frequent first, plus blank review columns
     for clinicians."""
     held = slots.where(F.col("code").isNotNull()).groupBy("code").agg(F.count_distinct("eid").alias("n"))
-    labelled = held.join(bounded_broadcast(dictionary.select("code", F.col("meaning").alias("drug"))), "code", "left")
+    labelled = held.join(reference_table(dictionary.select("code", F.col("meaning").alias("drug"))), "code", "left")
     return labelled.select("code", "n", "drug", *[F.lit(None).cast("string").alias(c) for c in REVIEW_COLUMNS]) \
         .orderBy(F.desc("n"), "code")
 

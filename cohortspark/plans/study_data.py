@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
-from cohortspark.functions.joins import bounded_broadcast
 from cohortspark.operators import codes as codes_ops
 from cohortspark.operators import cohort, definitions, exposure, vocabulary
 from cohortspark.sources.tables import CohortTables
@@ -47,13 +47,17 @@ class StudyData:
 
     @cached_property
     def cases(self) -> DataFrame:
-        """``(eid, icd10, self_report, gp_diagnosis)`` per case."""
-        return cohort.ascertain_cases(self.case_evidence, study.CASE_FIELD_FLAGS)
+        """``(eid, icd10, self_report, gp_diagnosis)`` per case.
+
+        Persisted: every later table starts from the cases, and the set holds
+        one small row per case. Lost blocks are rebuilt from the lineage.
+        """
+        return cohort.ascertain_cases(self.case_evidence, study.CASE_FIELD_FLAGS).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def case_ids(self) -> DataFrame:
-        """Case IDs, marked for broadcast when their number is bounded."""
-        return bounded_broadcast(self.cases.select("eid"))
+        """Case IDs; adaptive execution broadcasts them at run time when small."""
+        return self.cases.select("eid")
 
     @cached_property
     def case_rx(self) -> DataFrame:
@@ -62,12 +66,16 @@ class StudyData:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """Cases with at least one prescription row, whatever its content."""
-        return self.case_rx.select("eid").distinct()
+        """Cases with at least one prescription row, whatever its content.
+
+        Persisted for the same reason as the cases: it is the spine of every
+        exposure, evidence and severity table.
+        """
+        return self.case_rx.select("eid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def universe_ids(self) -> DataFrame:
-        return bounded_broadcast(self.universe)
+        return self.universe
 
     # -- prescriptions -----------------------------------------------------------
 

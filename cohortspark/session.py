@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
@@ -65,3 +66,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), "cohortspark", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_by_value(*modules) -> None:
+    """Serialise functions of ``modules`` by value into the tasks that use them.
+
+    Python code that runs on executors (Arrow-batch scans, group transposes)
+    is then self-contained, whether or not the executors have this package
+    installed.
+    """
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -1,3 +1,4 @@
 """Table schemas, readers and writers."""
 
 from cohortspark.sources.tables import CohortTables, SCHEMAS
+from cohortspark.sources import writers

@@ -116,6 +116,10 @@ EXCLUSION_SCENARIOS: dict[str, tuple[str, ...]] = {
 
 DEFAULT_MIN_MAF = 0.01
 
+# Calendar year at which covariate ages are computed (age = year - birth year).
+# Fixed rather than read from the clock so that reruns give the same files.
+DEFAULT_AS_OF_YEAR = 2024
+
 
 def expand_definition(name: str) -> tuple[str, ...]:
     """Criteria of a definition with nested definitions replaced by theirs."""
