@@ -135,3 +135,23 @@ def class_report(spark: SparkSession, detail: DataFrame, per_class: DataFrame, r
     sort_key = "code" if code_column else "drug"
     return (detail.select(*cols, "_o").unionByName(totals.select(*cols, "_o"))
             .orderBy("_o", "is_total", sort_key).select(*cols))
+
+
+def match_by_code(named: DataFrame, codes: DataFrame, code_type: str, stem: str, min_rows: int = 1) -> DataFrame:
+    """``eid, code_type, stem, n``: people with at least ``min_rows`` distinct
+    prescription rows whose ``code_type`` value is one of ``codes`` and, for
+    BNF and dm+d codes, whose raw name contains ``stem`` literally.
+
+    ``named`` holds sentinel-filled, masked prescriptions; ``codes`` one
+    column ``code``. Read v2 codes identify the drug by themselves, so no
+    name check applies to them.
+    """
+    if not stem:
+        raise ValueError("an empty stem would match every name")
+    hits = named.join(codes.select(F.col("code").alias(code_type)).distinct(), code_type, "left_semi")
+    if code_type != "read_2":
+        hits = hits.where(F.col("drug_name").contains(stem))
+    rows = hits.select("eid", "issue_date", "drug_name", *CODE_COLUMNS).distinct()
+    return (rows.groupBy("eid").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= F.lit(min_rows))
+            .select("eid", F.lit(code_type).alias("code_type"), F.lit(stem).alias("stem"), "n"))
