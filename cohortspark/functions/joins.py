@@ -24,26 +24,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest reference table (in rows) that is broadcast explicitly.
-REFERENCE_BROADCAST_ROWS = 1_000_000
-
-
-def reference_table(df: DataFrame, max_rows: int = REFERENCE_BROADCAST_ROWS) -> DataFrame:
-    """Mark a reference table for broadcast when it has at most ``max_rows`` rows.
-
-    The bound is checked once per DataFrame (reading at most ``max_rows + 1``
-    rows of a table that is small by construction) and remembered; above it
-    the table is left to the shuffle join.
+# Largest total size on disk of the files behind a reference table that is
+# broadcast explicitly. Derived reference tables (filters, projections, the
+# long form of the class sheet) stay within a small multiple of their inputs.
+REFERENCE_MAX_INPUT_BYTES = 64 << 20
+
+_FILE_BYTES: dict[str, int] = {}
+
+
+def _input_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """Total size of ``files``, from file-system metadata (no Spark job);
+    sizes are remembered per file."""
+    total = 0
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in files:
+        if name not in _FILE_BYTES:
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            _FILE_BYTES[name] = int(path.getFileSystem(conf).getFileStatus(path).getLen())
+        total += _FILE_BYTES[name]
+    return total
+
+
+def reference_table(df: DataFrame, max_input_bytes: int = REFERENCE_MAX_INPUT_BYTES) -> DataFrame:
+    """Mark a reference table for broadcast when the files it reads are small.
+
+    The check reads file sizes from the file system, without running a job;
+    tables built from literal rows have no input files and are broadcast.
+    Above the bound the table is left to the shuffle join.
     """
-    key = id(df)
-    verdict = _CHECKED.get(key)
-    if verdict is None or verdict[0] is not df:
-        verdict = (df, df.limit(max_rows + 1).count() <= max_rows)
-        _CHECKED[key] = verdict
-    return F.broadcast(df) if verdict[1] else df
-
-
-_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+    if _input_bytes(df.sparkSession, df.inputFiles()) <= max_input_bytes:
+        return F.broadcast(df)
+    return df
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:

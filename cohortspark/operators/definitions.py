@@ -1,16 +1,25 @@
-"""Merged evidence and rule-based severity definitions.
-
-Two tables carry the design: sparse evidence ``(eid, source, variable)`` and
-rules ``(definition, source, variable, ...)``. Every source emits evidence
-and every definition is a set of rule rows. Each person's positive evidence
-is folded into one small set (at most one entry per criterion); every
-definition is then a set-overlap test on that row, so all definitions cost
-one aggregate on ``eid`` however many there are.
+"""Per-person evidence flags and rule-based severity definitions.
+
+All evidence of a person meets in one aggregate on ``eid``. Sources emit
+tagged rows ``(eid, source, variable, value)``: a primary-care prescription
+tagged with its drug class and issue date, a self-reported medication slot
+with its class and slot position, a hospital code slot with its code. The
+aggregate turns them into one row per person with a 0/1 column per
+criterion, including the repeat criteria (two or more distinct values in a
+class or a stronger one). Partial aggregation combines rows map-side, so a
+person with thousands of prescriptions sends at most one partial row per
+input partition, and a very common drug adds no skew because the grouping
+key is the person.
+
+Definitions are then column expressions over that row, and the dense
+per-person, per-criterion tables are expansions of it, so every downstream
+table costs no further shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,41 +35,79 @@ RULE_SCHEMA = T.StructType([
     T.StructField("data_type", T.StringType()),
 ])
 
+PRESENT = "_present"
 
-def evidence_rows(flags: DataFrame, source: str, key_col: str, flag_col: str) -> DataFrame:
-    """Positive rows of an ``(eid, <key>, <flag>)`` table as evidence."""
-    return flags.where(F.col(flag_col)).select("eid", F.lit(source).alias("source"),
-                                               F.col(key_col).cast("string").alias("variable"))
 
+def flag_column(source: str, variable: str) -> str:
+    """Column name of one criterion flag in the per-person table."""
+    return f"{source}__{re.sub(r'[^0-9A-Za-z_]', '_', variable)}"
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
 
+def tagged_rows(df: DataFrame, source: str, variable: Column | None, value: Column | None) -> DataFrame:
+    """Rows of ``df`` as ``(eid, source, variable, value)`` evidence."""
+    return df.select(
+        "eid", F.lit(source).alias("source"),
+        (variable if variable is not None else F.lit(None)).cast("string").alias("variable"),
+        (value if value is not None else F.lit(None)).cast("string").alias("value"))
 
-def _pair(source: str, variable: str) -> Column:
-    return F.struct(F.lit(source).alias("source"), F.lit(variable).alias("variable"))
 
+def _at_least_two_distinct(cond: Column, value: Column) -> Column:
+    """Aggregate: rows meeting ``cond`` show at least two distinct ``value``s,
+    a null value counting as one further value. Min, max and counts combine
+    partially before the shuffle, unlike an exact distinct count."""
+    v = F.when(cond, value)
+    has_null = F.max(F.when(cond, value.isNull()))
+    return F.coalesce((F.min(v) < F.max(v)) | (has_null & (F.count(v) > 0)), F.lit(False))
 
-def evidence_sets(evidence: DataFrame) -> DataFrame:
-    """``(eid, _ev)``: each person's distinct ``(source, variable)`` positives."""
-    return evidence.groupBy("eid").agg(F.collect_set(F.struct("source", "variable")).alias("_ev"))
 
+def person_flags(tagged: DataFrame, presence_source: str, class_variables: Sequence[tuple[str, str]],
+                 repeat_criteria: Mapping[str, Sequence[str]], repeat_sources: Sequence[str]) -> DataFrame:
+    """One row per person with 0/1 flags.
 
-def merge_evidence(spine: DataFrame, evidence: DataFrame, variables: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(eid, source, variable, positive)`` for every spine eid and listed
-    variable; missing evidence is 0, never null."""
-    pairs = F.array(*[_pair(s, v) for s, v in variables])
-    return (spine.select("eid").join(evidence_sets(evidence), "eid", "left")
-            .select("eid", "_ev", F.explode(pairs).alias("p"))
-            .select("eid", "p.source", "p.variable",
-                    F.coalesce(F.array_contains("_ev", F.col("p")), F.lit(False)).cast("int").alias("positive")))
-
-
-def rules_table(spark: SparkSession, definitions: Sequence[str], expand: Callable[[str], Sequence[str]],
-                phenotype_of: Callable[[str], str], source_labels: Mapping[str, str],
+    ``_present`` is 1 when the person has any row of ``presence_source`` (the
+    population of the study is the people with such a row).
+    ``class_variables`` are ``(source, variable)`` pairs flagged when a row
+    carries them; each repeat criterion ``label -> member variables`` is
+    flagged per source of ``repeat_sources`` when that source's rows in the
+    members hold two or more distinct values.
+    """
+    src, var, val = F.col("source"), F.col("variable"), F.col("value")
+    aggs = [F.max((src == F.lit(presence_source)).cast("int")).alias(PRESENT)]
+    for s, v in class_variables:
+        aggs.append(F.coalesce(F.max(((src == F.lit(s)) & (var == F.lit(v))).cast("int")), F.lit(0))
+                    .alias(flag_column(s, v)))
+    for s in repeat_sources:
+        for label, members in repeat_criteria.items():
+            cond = (src == F.lit(s)) & var.isin(list(members))
+            aggs.append(_at_least_two_distinct(cond, val).cast("int").alias(flag_column(s, label)))
+    return tagged.groupBy("eid").agg(*aggs)
+
+
+def expand_flags(flags: DataFrame, variables: Sequence[tuple[str, str]], out: str, as_boolean: bool,
+                 with_source: bool = True) -> DataFrame:
+    """Dense ``(eid, [source,] variable, out)`` rows: one per person and
+    listed ``(source, variable)``, read from the per-person flag columns."""
+    def value(s: str, v: str) -> Column:
+        c = F.col(flag_column(s, v))
+        return (c == 1) if as_boolean else c.cast("int")
+    def fields(s: str, v: str) -> list[Column]:
+        head = [F.lit(s).alias("source")] if with_source else []
+        return head + [F.lit(v).alias("variable"), value(s, v).alias(out)]
+
+    cells = F.explode(F.array(*[F.struct(*fields(s, v)) for s, v in variables])).alias("c")
+    return flags.select("eid", cells).select("eid", "c.*")
+
+
+def evaluate_definitions(flags: DataFrame, criteria: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
+    """``eid, <definition>...``: 1 when any of the definition's
+    ``(source, variable)`` criteria is flagged, else 0."""
+    return flags.select("eid", *[
+        F.greatest(*[F.col(flag_column(s, v)) for s, v in pairs], F.lit(0)).cast("int").alias(name)
+        for name, pairs in criteria.items()
+    ])
+
+
+def rules_table(spark: SparkSession, definitions: Sequence[str], expand, phenotype_of, source_labels: Mapping[str, str],
                 other: str, other_variables: Sequence[tuple[str, str]]) -> DataFrame:
     """Rule rows of every definition, in report order.
 
@@ -84,19 +131,6 @@ def rules_table(spark: SparkSession, definitions: Sequence[str], expand: Callabl
     return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
-def evaluate_definitions(spine: DataFrame, evidence: DataFrame,
-                         criteria: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
-    """``eid, <definition>...`` flags (0/1, never null) for every spine eid.
-
-    ``criteria`` maps a definition to the ``(source, variable)`` pairs any of
-    which satisfies it.
-    """
-    sets = evidence_sets(evidence)
-    flags = [F.coalesce(F.arrays_overlap("_ev", F.array(*[_pair(s, v) for s, v in pairs])), F.lit(False))
-             .cast("int").alias(name) for name, pairs in criteria.items()]
-    return spine.select("eid").join(sets, "eid", "left").select("eid", *flags)
-
-
 def flag_counts(flags: DataFrame, names: Sequence[str], total_label: str = "universe") -> DataFrame:
     """One row with the number of people, then one per flag with its count."""
     agg = flags.agg(F.count("*").alias(total_label), *[F.sum(n).alias(n) for n in names])
@@ -107,44 +141,51 @@ def flag_counts(flags: DataFrame, names: Sequence[str], total_label: str = "univ
     ])).alias("r")).select("r.definition", "r.n")
 
 
-def definition_report(evidence: DataFrame, flags: DataFrame, rules: DataFrame, names: Sequence[str]) -> DataFrame:
+def definition_report(flags: DataFrame, severity: DataFrame, rules: DataFrame, variables: Sequence[tuple[str, str]],
+                      names: Sequence[str]) -> DataFrame:
     """Per definition: people meeting each criterion by source (zeros kept),
     then ``unique_cases`` (people with the flag) and ``non_unique_cases``
-    (the sum of the detail counts). ``evidence`` is the sparse positive
-    ``(eid, source, variable)`` table."""
-    per_variable = evidence.groupBy("source", "variable").agg(F.count_distinct("eid").alias("n"))
-    detail = (rules.join(F.broadcast(per_variable), ["source", "variable"], "left")
+    (the sum of the detail counts).
+
+    Criterion counts are column sums of the per-person flags, and definition
+    counts column sums of the severity table: two single-row aggregates,
+    joined to the small rule table.
+    """
+    sums = flags.agg(*[F.sum(flag_column(s, v)).alias(flag_column(s, v)) for s, v in variables])
+    per_variable = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("source"), F.lit(v).alias("variable"),
+                 F.coalesce(F.col(flag_column(s, v)), F.lit(0)).cast("long").alias("n"))
+        for s, v in variables
+    ])).alias("x")).select("x.*")
+    detail = (F.broadcast(rules).join(per_variable, ["source", "variable"], "left")
               .select("definition", "def_ord", "ord", "general_phenotype", "variable", "data_type",
                       F.coalesce("n", F.lit(0)).cast("long").alias("n")))
-    sums = detail.groupBy("definition", "def_ord").agg(F.sum("n").cast("long").alias("n"))
+    non_unique = detail.groupBy("definition", "def_ord").agg(F.sum("n").cast("long").alias("n"))
     order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    flagged = (flag_counts(flags, names).where(F.col("definition") != F.lit("universe"))
-               .withColumn("def_ord", order[F.col("definition")]))
+    unique = (flag_counts(severity, names).where(F.col("definition") != F.lit("universe"))
+              .withColumn("def_ord", order[F.col("definition")]))
     null_s = F.lit(None).cast("string")
-    totals = (flagged.select("definition", "def_ord", F.lit(1_000_000).alias("ord"), null_s.alias("general_phenotype"),
-                             F.lit("unique_cases").alias("variable"), null_s.alias("data_type"), "n")
-              .unionByName(sums.select("definition", "def_ord", F.lit(1_000_001).alias("ord"),
-                                       null_s.alias("general_phenotype"), F.lit("non_unique_cases").alias("variable"),
-                                       null_s.alias("data_type"), "n")))
+    totals = (unique.select("definition", "def_ord", F.lit(1_000_000).alias("ord"), null_s.alias("general_phenotype"),
+                            F.lit("unique_cases").alias("variable"), null_s.alias("data_type"), "n")
+              .unionByName(non_unique.select("definition", "def_ord", F.lit(1_000_001).alias("ord"),
+                                             null_s.alias("general_phenotype"),
+                                             F.lit("non_unique_cases").alias("variable"),
+                                             null_s.alias("data_type"), "n")))
     return (detail.unionByName(totals)
             .orderBy("def_ord", "ord")
             .select("definition", "general_phenotype", "variable", "data_type", "n"))
 
 
-def source_concordance(gp_hits: DataFrame, sr_hits: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Per class: people exposed in primary care, in self-report, and in both.
-
-    ``gp_hits`` and ``sr_hits`` are sparse ``(eid, drug_class)`` exposures of
-    one population; they meet in one aggregate on (eid, drug_class), so only
-    positive facts are shuffled.
-    """
-    tagged = (gp_hits.select("eid", "drug_class", F.lit(1).alias("g"), F.lit(0).alias("s"))
-              .unionByName(sr_hits.select("eid", "drug_class", F.lit(0).alias("g"), F.lit(1).alias("s")))
-              .where(F.col("drug_class").isin(list(classes))))
-    per_person = tagged.groupBy("eid", "drug_class").agg(F.max("g").alias("g"), F.max("s").alias("s"))
-    counts = per_person.groupBy("drug_class").agg(
-        F.count_if(F.col("g") == 1).alias("n_gp"), F.count_if(F.col("s") == 1).alias("n_sr"),
-        F.count_if((F.col("g") == 1) & (F.col("s") == 1)).alias("n_both"))
-    spine = gp_hits.sparkSession.createDataFrame([(c, i) for i, c in enumerate(classes)], "drug_class string, _o int")
-    return (spine.join(F.broadcast(counts), "drug_class", "left").orderBy("_o")
-            .select("drug_class", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_gp", "n_sr", "n_both")]))
+def source_concordance(flags: DataFrame, classes: Sequence[str], first: str = "gp", second: str = "sr") -> DataFrame:
+    """Per class: people flagged in the first source, the second, and both;
+    one single-row aggregate over the per-person flags."""
+    aggs = []
+    for c in classes:
+        a, b = F.col(flag_column(first, c)) == 1, F.col(flag_column(second, c)) == 1
+        aggs += [F.count_if(a).alias(f"{c}__a"), F.count_if(b).alias(f"{c}__b"), F.count_if(a & b).alias(f"{c}__ab")]
+    row = flags.agg(*aggs)
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("drug_class"), F.col(f"{c}__a").cast("long").alias("n_gp"),
+                 F.col(f"{c}__b").cast("long").alias("n_sr"), F.col(f"{c}__ab").cast("long").alias("n_both"))
+        for c in classes
+    ])).alias("r")).select("r.*")

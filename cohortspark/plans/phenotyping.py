@@ -143,7 +143,7 @@ def gp_class_drug_report(spark: SparkSession, root: str) -> DataFrame:
               .join(by_masked, ["drug_class", "drug"])
               .select("drug_class", F.col("drug_name").alias("drug"), "n", F.lit(False).alias("is_total")))
     per_class = rx.groupBy("drug_class").agg(F.count_distinct("eid").alias("n"))
-    repeat = (sd.gp_repeat.where("repeat").groupBy("drug_class").agg(F.count("*").alias("n")))
+    repeat = sd.gp_repeat.where("repeat").groupBy("drug_class").agg(F.count("*").alias("n"))
     return vocabulary.class_report(spark, detail, per_class, repeat, study.DRUG_CLASSES,
                                    study.class_report_label, study.REPEAT_REPORT_LABELS)
 
@@ -171,8 +171,7 @@ def sr_class_code_report(spark: SparkSession, root: str) -> DataFrame:
 def source_concordance(spark: SparkSession, root: str) -> DataFrame:
     """Per systemic drug, universe people positive in primary care, self-report and both."""
     sd = StudyData(spark, root)
-    return definitions.source_concordance(sd.gp_classified.select("eid", "drug_class"),
-                                          sd.sr_classified.select("eid", "drug_class"), study.SYSTEMIC_CLASSES)
+    return definitions.source_concordance(sd.flags, study.SYSTEMIC_CLASSES)
 
 
 # -- evidence and severity ---------------------------------------------------------
@@ -196,7 +195,8 @@ def severity_counts(spark: SparkSession, root: str) -> DataFrame:
 def definition_report(spark: SparkSession, root: str) -> DataFrame:
     """Per definition, people meeting each criterion by source, with totals."""
     sd = StudyData(spark, root)
-    return definitions.definition_report(sd.evidence, sd.severity, sd.rules, list(study.DEFINITIONS))
+    return definitions.definition_report(sd.flags, sd.severity, sd.rules, study.evidence_variables(),
+                                         list(study.DEFINITIONS))
 
 
 def orphan_class_keys(spark: SparkSession, root: str) -> DataFrame:

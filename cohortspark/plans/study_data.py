@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
+from cohortspark.functions.joins import reference_table
+from cohortspark.functions.text import is_blank, mask_doses
 from cohortspark.operators import codes as codes_ops
 from cohortspark.operators import cohort, definitions, exposure, vocabulary
 from cohortspark.sources.tables import CohortTables
@@ -93,14 +95,6 @@ class StudyData:
         """Universe prescriptions with one row per class of their masked name."""
         return exposure.classify(self.masked_rx, self.class_pairs, "gp", "drug")
 
-    @cached_property
-    def gp_exposure(self) -> DataFrame:
-        return exposure.exposure_flags(self.universe, self.gp_classified, study.DRUG_CLASSES)
-
-    @cached_property
-    def gp_repeat(self) -> DataFrame:
-        return exposure.repeat_flags(self.universe, self.gp_classified, study.REPEAT_CRITERIA, F.col("issue_date"))
-
     # -- self-report -------------------------------------------------------------
 
     @cached_property
@@ -118,15 +112,6 @@ class StudyData:
     def sr_classified(self) -> DataFrame:
         return exposure.classify(self.universe_medication_slots, self.class_pairs, "sr", "code")
 
-    @cached_property
-    def sr_exposure(self) -> DataFrame:
-        return exposure.exposure_flags(self.universe, self.sr_classified, study.DRUG_CLASSES)
-
-    @cached_property
-    def sr_repeat(self) -> DataFrame:
-        return exposure.repeat_flags(self.universe, self.sr_classified, study.REPEAT_CRITERIA,
-                                     F.struct("instance", "slot"))
-
     # -- hospital codes ----------------------------------------------------------
 
     @cached_property
@@ -138,32 +123,84 @@ class StudyData:
     # -- evidence and definitions ------------------------------------------------
 
     @cached_property
-    def evidence(self) -> DataFrame:
-        """Positive ``(eid, source, variable)`` facts of universe people.
+    def tagged_evidence(self) -> DataFrame:
+        """Evidence rows ``(eid, source, variable, value)`` of cases.
 
-        Built from the sparse hits, not from the dense flag grids, so only
-        positive evidence is ever shuffled.
+        Every prescription row of a case is one 'gp' row (so the person is in
+        the universe), tagged with each class of its masked name, or with a
+        null class; one scan of the prescriptions serves exposure, repeat use
+        and universe membership. One scan of the coded slots gives the
+        classified self-reported medications ('sr', value = slot position)
+        and the hospital severity codes ('hospital').
+        """
+        named_drug = F.when(~is_blank("drug_name"), mask_doses("drug_name"))
+        gp_keys = self.class_pairs.where(F.col("source") == "gp").select(F.col("drug_key").alias("drug"), "drug_class")
+        rx = (self.case_rx.select("eid", "issue_date", named_drug.alias("drug"))
+              .join(reference_table(gp_keys), "drug", "left"))
+        gp = definitions.tagged_rows(rx, "gp", F.col("drug_class"), F.col("issue_date"))
+
+        medication = F.col("field_id") == F.lit(study.SELF_REPORT_MEDICATION_FIELD)
+        sr_keys = (self.class_pairs.where(F.col("source") == "sr")
+                   .select(F.lit(study.SELF_REPORT_MEDICATION_FIELD).alias("field_id"),
+                           F.col("drug_key").alias("code"), "drug_class"))
+        slots = (self.tables.coded_slots
+                 .where((medication & F.col("code").isNotNull())
+                        | codes_ops.field_code_filter(study.HOSPITAL_SEVERITY_CODES))
+                 .join(self.case_ids, "eid", "left_semi")
+                 .join(reference_table(sr_keys), ["field_id", "code"], "left")
+                 .where(~medication | F.col("drug_class").isNotNull()))
+        coded = slots.select(
+            "eid",
+            F.when(medication, F.lit("sr")).otherwise(F.lit("hospital")).alias("source"),
+            F.when(medication, F.col("drug_class")).otherwise(F.col("code")).alias("variable"),
+            F.when(medication, F.concat_ws(":", F.col("instance").cast("string"), F.col("slot").cast("string")))
+            .alias("value"))
+        return gp.unionByName(coded)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """One row per universe person with a 0/1 column per criterion.
+
+        Persisted: the evidence, severity, exposure and report tables are all
+        projections of it. Lost blocks are rebuilt from the lineage.
         """
-        def tag(df: DataFrame, source: str) -> DataFrame:
-            return df.select("eid", F.lit(source).alias("source"), F.col("drug_class").alias("variable"))
+        class_variables = [(s, v) for s, v in study.evidence_variables() if v not in study.REPEAT_CRITERIA]
+        flags = definitions.person_flags(self.tagged_evidence, "gp", class_variables, study.REPEAT_CRITERIA,
+                                         list(study.SOURCE_LABELS))
+        return flags.where(F.col(definitions.PRESENT) == 1).drop(definitions.PRESENT) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
-        gp_repeat = exposure.repeat_hits(self.gp_classified, study.REPEAT_CRITERIA, F.col("issue_date"))
-        sr_repeat = exposure.repeat_hits(self.sr_classified, study.REPEAT_CRITERIA, F.struct("instance", "slot"))
-        hosp = (self.hospital.join(self.universe_ids, "eid", "left_semi")
-                .select("eid", F.lit("hospital").alias("source"), F.col("code").alias("variable")))
-        return definitions.union_all([
-            tag(self.gp_classified, "gp"), tag(gp_repeat, "gp"),
-            tag(self.sr_classified, "sr"), tag(sr_repeat, "sr"), hosp,
-        ])
+    def flag_table(self, source: str, variables, out: str) -> DataFrame:
+        """Dense ``(eid, drug_class, <out>)`` for one source's variables."""
+        return (definitions.expand_flags(self.flags, [(source, v) for v in variables], out, as_boolean=True,
+                                         with_source=False)
+                .withColumnRenamed("variable", "drug_class"))
+
+    @cached_property
+    def gp_exposure(self) -> DataFrame:
+        return self.flag_table("gp", study.DRUG_CLASSES, "exposed")
+
+    @cached_property
+    def gp_repeat(self) -> DataFrame:
+        return self.flag_table("gp", list(study.REPEAT_CRITERIA), "repeat")
+
+    @cached_property
+    def sr_exposure(self) -> DataFrame:
+        return self.flag_table("sr", study.DRUG_CLASSES, "exposed")
+
+    @cached_property
+    def sr_repeat(self) -> DataFrame:
+        return self.flag_table("sr", list(study.REPEAT_CRITERIA), "repeat")
 
     @cached_property
     def merged(self) -> DataFrame:
-        return definitions.merge_evidence(self.universe, self.evidence, study.evidence_variables())
+        """``(eid, source, variable, positive)`` for every universe person and criterion."""
+        return definitions.expand_flags(self.flags, study.evidence_variables(), "positive", as_boolean=False)
 
     @cached_property
     def severity(self) -> DataFrame:
         """``eid, d1..d10`` for every universe person."""
-        return definitions.evaluate_definitions(self.universe, self.evidence, study.definition_criteria())
+        return definitions.evaluate_definitions(self.flags, study.definition_criteria())
 
     @cached_property
     def rules(self) -> DataFrame:
