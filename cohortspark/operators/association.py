@@ -150,7 +150,8 @@ def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame,
                    max_samples: int = MAX_DESIGN_SAMPLES) -> dict[str, np.ndarray]:
     """The design of the analysed samples as NumPy arrays for broadcasting.
 
-    ``trait`` is ``(sample_id, y)``. Rows are sorted by ``sample_idx`` so the
+    ``trait`` is ``(sample_id, y, ...)``; every trait column is returned under
+    ``traits`` and the first also as ``y``. Rows are sorted by ``sample_idx`` so the
     scans can gather each variant's dosages with one index array. The sample
     count is checked first; the design grows with samples (not variants) and
     is refused beyond ``max_samples``.
@@ -160,6 +161,7 @@ def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame,
     if n > max_samples:
         raise ValueError(f"{n} analysed samples exceed the broadcast bound of {max_samples}")
     cols = [c for c in design.columns if c not in ("sample_id", "intercept")]
+    trait = trait.select("sample_id", *[c for c in trait.columns if c != "sample_id" and c not in cols])
     pdf = rows.orderBy("sample_idx").toPandas()
     covariates = pdf[cols].to_numpy(dtype=float)
     # Centre and scale continuous covariates: the dosage coefficient and its
@@ -169,7 +171,9 @@ def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame,
     for i in continuous:
         sd = covariates[:, i].std()
         covariates[:, i] = (covariates[:, i] - covariates[:, i].mean()) / (sd if sd > 0 else 1.0)
-    return {"idx": pdf["sample_idx"].to_numpy(dtype=np.int64), "y": pdf["y"].to_numpy(dtype=float),
+    trait_cols = [c for c in trait.columns if c != "sample_id"]
+    traits = {c: pdf[c].to_numpy(dtype=float) for c in trait_cols}
+    return {"idx": pdf["sample_idx"].to_numpy(dtype=np.int64), "y": traits[trait_cols[0]], "traits": traits,
             "covariates": covariates}
 
 
