@@ -78,3 +78,18 @@ def code_slot_count(slots: DataFrame, field_id: int, code: str) -> DataFrame:
 def flag_any(columns: Sequence[str]) -> Column:
     """True when any of ``columns`` equals 1 (nulls count as not 1)."""
     return F.coalesce(F.greatest(*[F.col(c) == 1 for c in columns]), F.lit(False))
+
+
+def restore_from_source(curated: DataFrame, original: DataFrame, key: str, column: str) -> DataFrame:
+    """Overwrite ``column`` of a curated sheet with the value of the original
+    table for the same ``key``; keys absent from the original give null.
+
+    The original must hold each key once (checked by one aggregate), so the
+    left join can neither drop nor repeat curated rows. The curated value is
+    kept beside the restored one as ``<column>_curated``.
+    """
+    repeated = original.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
+    if repeated:
+        raise ValueError(f"the original table holds some {key} more than once")
+    return (curated.withColumnRenamed(column, f"{column}_curated")
+            .join(original.select(key, column), key, "left"))
