@@ -152,3 +152,9 @@ def widen_fields(slots: DataFrame, spine: DataFrame) -> DataFrame:
              .withColumn("col", F.format_string("f_%d_%d_%d", "field_id", "instance", "slot"))
              .groupBy("eid").pivot("col", names).agg(F.min("code")))
     return spine.select("eid").distinct().join(cells, "eid", "left")
+
+
+def any_positive(columns: Sequence[str]) -> Column:
+    """1 when any column is above 0, 0 when all are 0, null when none is
+    positive and some are null (three-valued, as counts with gaps are)."""
+    return F.exists(F.array(*[F.col(c) for c in columns]), lambda x: x > 0).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.joins import reference_table
@@ -109,3 +109,35 @@ def set_sizes(a: DataFrame, b: DataFrame, names: Sequence[str]) -> DataFrame:
 def hospital_evidence(participants: DataFrame, slots: DataFrame, codes: Mapping[int, Sequence[str]]) -> DataFrame:
     """``(eid, field_id, code, n)`` for participants holding a listed code."""
     return slot_code_counts(slots.join(participants.select("eid"), "eid", "left_semi"), codes)
+
+
+def flag_membership(spine: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Spine rows with a boolean ``name``: whether the eid is in ``ids``."""
+    marks = ids.select("eid").distinct().withColumn(name, F.lit(True))
+    return spine.join(marks, "eid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+
+
+def combine_cohorts(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
+    """Distinct eids of ``a`` and ``b`` combined by 'union', 'intersect' or
+    'difference' (in ``a``, not in ``b``)."""
+    left, right = a.select("eid"), b.select("eid")
+    if how == "union":
+        return left.union(right).distinct()
+    if how == "intersect":
+        return left.distinct().join(right, "eid", "left_semi")
+    if how == "difference":
+        return left.distinct().join(right, "eid", "left_anti")
+    raise ValueError(f"unknown combination {how!r}")
+
+
+def first_per_key(df: DataFrame, key: str, order: list[Column | str], keep: str = "first") -> DataFrame:
+    """The first row per key in ``order`` ('first'), or every later row ('rest').
+
+    Ties in ``order`` are broken by the remaining columns, so the choice does
+    not depend on partitioning.
+    """
+    tie_break = [F.col(c) for c in df.columns if c != key]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order, *tie_break))
+    ranked = df.withColumn("_rank", rank)
+    kept = ranked.where(F.col("_rank") == 1) if keep == "first" else ranked.where(F.col("_rank") > 1)
+    return kept.drop("_rank")
