@@ -33,12 +33,31 @@ def unnamed(rx: DataFrame) -> DataFrame:
     return rx.where(is_blank("drug_name"))
 
 
+def masked_names(rx: DataFrame) -> DataFrame:
+    """``(drug_name, drug)``: every distinct non-blank name with its masked form.
+
+    Masking (seven regular-expression passes) then runs once per distinct
+    name instead of once per row; names are few next to prescriptions, and
+    the distinct step combines map-side, so a very common name costs one row
+    per input partition.
+    """
+    # The masked name is declared non-null (names here are never null), so the
+    # optimizer infers no null check on it for later joins; such a check
+    # would be pushed below the distinct and mask every row.
+    masked = F.coalesce(mask_doses("drug_name"), F.lit(""))
+    return named(rx).select("drug_name").distinct().select("drug_name", masked.alias("drug"))
+
+
 def masked_prescriptions(rx: DataFrame) -> DataFrame:
-    """Named rows with sentinel-filled codes and the dose-masked name as ``drug``."""
-    return named(rx).select(
-        "eid", "issue_date", "drug_name", *[fill_sentinel(c).alias(c) for c in CODE_COLUMNS],
-        mask_doses("drug_name").alias("drug"),
-    )
+    """Named rows with sentinel-filled codes and the dose-masked name as ``drug``.
+
+    The name map is joined back on the raw name; adaptive execution
+    broadcasts it when small, and splits the partition of a very common name
+    when it is not.
+    """
+    rows = named(rx).select("eid", "issue_date", "drug_name", *[fill_sentinel(c).alias(c) for c in CODE_COLUMNS])
+    return rows.join(masked_names(rx), "drug_name").select(
+        "eid", "issue_date", "drug_name", *CODE_COLUMNS, "drug")
 
 
 def code_tuple_counts(masked: DataFrame) -> DataFrame:

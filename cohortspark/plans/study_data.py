@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortspark import study
 from cohortspark.functions.joins import reference_table
-from cohortspark.functions.text import is_blank, mask_doses
 from cohortspark.operators import codes as codes_ops
 from cohortspark.operators import cohort, definitions, exposure, vocabulary
 from cohortspark.sources.tables import CohortTables
@@ -128,15 +127,16 @@ class StudyData:
 
         Every prescription row of a case is one 'gp' row (so the person is in
         the universe), tagged with each class of its masked name, or with a
-        null class; one scan of the prescriptions serves exposure, repeat use
-        and universe membership. One scan of the coded slots gives the
+        null class; the classes are looked up once per distinct name, and one
+        pass over the prescriptions serves exposure, repeat use and universe
+        membership. One scan of the coded slots gives the
         classified self-reported medications ('sr', value = slot position)
         and the hospital severity codes ('hospital').
         """
-        named_drug = F.when(~is_blank("drug_name"), mask_doses("drug_name"))
         gp_keys = self.class_pairs.where(F.col("source") == "gp").select(F.col("drug_key").alias("drug"), "drug_class")
-        rx = (self.case_rx.select("eid", "issue_date", named_drug.alias("drug"))
-              .join(reference_table(gp_keys), "drug", "left"))
+        name_classes = vocabulary.masked_names(self.case_rx).join(reference_table(gp_keys), "drug") \
+            .select("drug_name", "drug_class")
+        rx = self.case_rx.select("eid", "issue_date", "drug_name").join(name_classes, "drug_name", "left")
         gp = definitions.tagged_rows(rx, "gp", F.col("drug_class"), F.col("issue_date"))
 
         medication = F.col("field_id") == F.lit(study.SELF_REPORT_MEDICATION_FIELD)
