@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.text import CODE_SENTINEL, NAME_SENTINEL
@@ -36,15 +36,18 @@ def missingness(df: DataFrame, table_name: str, columns: Sequence[str],
     ])).alias("m")).select("m.*")
 
 
-def with_row_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``row_key``: a content hash of ``columns`` plus the occurrence number
-    among identical rows, so exact copies get distinct, reproducible keys.
+def distinct_rows_keyed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``columns`` with ``copies`` (how often each occurs) and
+    ``row_key``, a SHA-256 digest of the content (nulls marked), so identical
+    rows share one key.
 
-    The window partitions by the full row content; its groups are sets of
-    exact copies, which stay small even when one column value is very common.
+    Copies are counted by an aggregate that combines map-side, so even when
+    one row is repeated across a large share of the table no single task
+    has to hold or sort the copies.
     """
-    occurrence = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
-    return df.withColumn("row_key", F.concat_ws(":", F.xxhash64(*columns).cast("string"), occurrence.cast("string")))
+    content = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns])
+    return (df.groupBy(*columns).agg(F.count("*").alias("copies"))
+            .withColumn("row_key", F.sha2(content, 256)))
 
 
 def compare_columns(a: DataFrame, b: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:

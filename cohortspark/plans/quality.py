@@ -72,19 +72,20 @@ def extract_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Where the review extract of the prescriptions (sentinel-filled codes and
     names, repaired BNF codes) differs from the raw records.
 
-    Both extracts key each row by its content and occurrence, and are
-    compared column by column; a row present in one extract only would show
-    on every column.
+    Identical rows are one record with a ``copies`` count; both extracts key
+    each record by a digest of its raw content and are compared column by
+    column, so a record present in one extract only would show on every
+    column.
     """
     rx = CohortTables(spark, root).prescriptions
     raw_cols = ["eid", "data_provider", *RX_CHECK_COLUMNS]
-    keyed = quality.with_row_key(rx.select(*raw_cols), raw_cols)
-    raw = keyed.select("eid", "row_key", *RX_CHECK_COLUMNS)
+    keyed = quality.distinct_rows_keyed(rx, raw_cols)
+    raw = keyed.select("eid", "row_key", "copies", *RX_CHECK_COLUMNS)
     review = keyed.select(
-        "eid", "row_key", "issue_date",
+        "eid", "row_key", "copies", "issue_date",
         fill_sentinel("read_2").alias("read_2"), repair_codes(fill_sentinel("bnf_code")).alias("bnf_code"),
         fill_sentinel("dmd_code").alias("dmd_code"), fill_sentinel("drug_name", "[missing]").alias("drug_name"))
-    return quality.compare_columns(raw, review, ["eid", "row_key"], RX_CHECK_COLUMNS)
+    return quality.compare_columns(raw, review, ["eid", "row_key", "copies"], RX_CHECK_COLUMNS)
 
 
 def gp_code_match_repeat(spark: SparkSession, root: str, code_type: str = "bnf_code", stem: str = "Methotrexate",
