@@ -155,6 +155,36 @@ default_excluded AS (
 analysis_rows AS (
     SELECT * FROM linked
     WHERE sample_id IS NULL OR sample_id NOT IN (SELECT sample_id FROM default_excluded)
+),
+source_hits AS (
+    SELECT DISTINCT eid, 'gp' AS source, drug_class AS variable FROM gp_classified
+    UNION SELECT eid, 'gp', label FROM gp_repeat_hits
+    UNION SELECT DISTINCT eid, 'sr', drug_class FROM sr_classified
+    UNION SELECT eid, 'sr', label FROM sr_repeat_hits
+    UNION SELECT DISTINCT eid, 'hospital', code FROM hospital
+),
+evidence_variables AS (
+    SELECT 'gp' AS source, drug_class AS variable FROM class_names
+    UNION ALL SELECT 'gp', label FROM repeat_labels
+    UNION ALL SELECT 'sr', drug_class FROM class_names
+    UNION ALL SELECT 'sr', label FROM repeat_labels
+    UNION ALL SELECT 'hospital', code FROM hospital_codes
+),
+covariates AS (
+    SELECT p.fid, p.iid, p.pc1, p.pc2, p.pc3, p.pc4, p.pc5, p.pc6, p.pc7, p.pc8, p.pc9, p.pc10,
+           pa.sex::INT AS sex, (2024 - pa.birth_year)::INT AS age
+    FROM pcs p
+    LEFT JOIN linker l ON l.sample_id = p.iid
+    LEFT JOIN participants pa ON pa.eid = l.eid
+    WHERE p.iid IN (SELECT sample_id FROM analysis_rows WHERE sample_id IS NOT NULL)
+),
+analysed AS (
+    SELECT a.sample_id, a.d4 AS severe, c.*
+    FROM analysis_rows a JOIN covariates c ON c.iid = a.sample_id
+    WHERE a.sample_id IN (SELECT sample_id FROM genotypes)
+      AND c.sex IS NOT NULL AND c.age IS NOT NULL AND c.pc1 IS NOT NULL AND c.pc2 IS NOT NULL
+      AND c.pc3 IS NOT NULL AND c.pc4 IS NOT NULL AND c.pc5 IS NOT NULL AND c.pc6 IS NOT NULL
+      AND c.pc7 IS NOT NULL AND c.pc8 IS NOT NULL AND c.pc9 IS NOT NULL AND c.pc10 IS NOT NULL
 )
 """
 
@@ -486,6 +516,171 @@ MODEL_SNP_SELECTION = ALLELE_FREQUENCY_FILTER.replace(
     "SELECT v.variant_id, v.chrom, v.pos FROM variants v JOIN freq f USING (variant_id)\n"
     "WHERE v.genotyped AND coalesce(least(f.af, 1 - f.af) >= 0.01, false)")
 
+
+MERGED_EVIDENCE = STUDY_VIEWS + """
+SELECT u.eid, v.source, v.variable, (h.eid IS NOT NULL)::INT AS positive
+FROM universe u CROSS JOIN evidence_variables v
+LEFT JOIN source_hits h ON h.eid = u.eid AND h.source = v.source AND h.variable = v.variable
+"""
+
+DEFINITION_REPORT = STUDY_VIEWS + """,
+definition_criteria AS (
+    SELECT * FROM (VALUES
+        ('d1', 'methotrexate'), ('d1', 'ciclosporin'), ('d1', 'azathioprine'), ('d1', 'mycophenolate'),
+        ('d2', 'methotrexate'), ('d2', 'ciclosporin'), ('d2', 'azathioprine'), ('d2', 'mycophenolate'),
+        ('d2', 'topical_steroids'), ('d2', 'topical_calcineurin_inhibitors'),
+        ('d3', 'methotrexate'), ('d3', 'ciclosporin'), ('d3', 'azathioprine'), ('d3', 'mycophenolate'),
+        ('d3', 'topical_steroids'), ('d3', 'topical_calcineurin_inhibitors'), ('d3', 'topical_coal_tar'),
+        ('d3', 'topical_zinc'), ('d3', 'topical_ichthammol'),
+        ('d4', 'methotrexate'), ('d4', 'ciclosporin'), ('d4', 'azathioprine'), ('d4', 'mycophenolate'),
+        ('d4', 'OTHER'),
+        ('d5', 'methotrexate'), ('d5', 'ciclosporin'), ('d5', 'azathioprine'), ('d5', 'mycophenolate'),
+        ('d5', 'super_potent_steroids'),
+        ('d6', 'methotrexate'), ('d6', 'ciclosporin'), ('d6', 'azathioprine'), ('d6', 'mycophenolate'),
+        ('d6', 'super_potent_steroids'), ('d6', 'potent_steroids'),
+        ('d7', 'methotrexate'), ('d7', 'ciclosporin'), ('d7', 'azathioprine'), ('d7', 'mycophenolate'),
+        ('d7', 'super_potent_steroids_x2'),
+        ('d8', 'methotrexate'), ('d8', 'ciclosporin'), ('d8', 'azathioprine'), ('d8', 'mycophenolate'),
+        ('d8', 'potent_steroids_x2'),
+        ('d9', 'methotrexate'), ('d9', 'ciclosporin'), ('d9', 'azathioprine'), ('d9', 'mycophenolate'),
+        ('d9', 'potent_steroids_x2'), ('d9', 'OTHER'),
+        ('d10', 'methotrexate'), ('d10', 'ciclosporin'), ('d10', 'azathioprine'), ('d10', 'mycophenolate'),
+        ('d10', 'super_potent_steroids_x2'), ('d10', 'OTHER')) t(definition, criterion)
+),
+sources AS (SELECT * FROM (VALUES ('gp', 'GP prescription'), ('sr', 'Self-report')) t(source, label)),
+detail AS (
+    SELECT d.definition,
+           CASE WHEN d.criterion IN ('methotrexate', 'ciclosporin', 'azathioprine', 'mycophenolate')
+                THEN 'Systemics' ELSE 'Topicals' END AS general_phenotype,
+           d.criterion AS variable, s.label AS data_type,
+           (SELECT count(DISTINCT h.eid) FROM source_hits h
+            WHERE h.source = s.source AND h.variable = d.criterion AND h.eid IN (SELECT eid FROM universe)) AS n
+    FROM definition_criteria d CROSS JOIN sources s WHERE d.criterion <> 'OTHER'
+    UNION ALL
+    SELECT d.definition,
+           CASE c.field_id WHEN 41272 THEN 'Phototherapy' WHEN 41202 THEN 'Primary diagnosis - ICD10 code'
+                ELSE 'Primary diagnosis - ICD9 code' END,
+           c.code, NULL,
+           (SELECT count(DISTINCT h.eid) FROM hospital h
+            WHERE h.field_id = c.field_id AND h.code = c.code AND h.eid IN (SELECT eid FROM universe))
+    FROM definition_criteria d CROSS JOIN hospital_codes c WHERE d.criterion = 'OTHER'
+),
+flag_sums AS (
+    SELECT definition, sum(flag) AS n
+    FROM (UNPIVOT severity_flags ON d1, d2, d3, d4, d5, d6, d7, d8, d9, d10 INTO NAME definition VALUE flag)
+    GROUP BY definition
+)
+SELECT definition, general_phenotype, variable, data_type, n::BIGINT AS n FROM detail
+UNION ALL SELECT definition, NULL, 'unique_cases', NULL, n::BIGINT FROM flag_sums
+UNION ALL SELECT definition, NULL, 'non_unique_cases', NULL, sum(n)::BIGINT FROM detail GROUP BY definition
+"""
+
+GP_CLASS_DRUG_REPORT = STUDY_VIEWS + """
+SELECT r.drug_class, r.drug_name AS drug,
+       (SELECT count(DISTINCT g.eid) FROM gp_classified g WHERE g.drug_class = r.drug_class AND g.drug = r.drug)::BIGINT
+           AS n,
+       false AS is_total
+FROM (SELECT DISTINCT drug_class, drug_name, drug FROM gp_classified) r
+UNION ALL
+SELECT c.drug_class, upper(replace(c.drug_class, '_', ' ')),
+       (SELECT count(DISTINCT g.eid) FROM gp_classified g WHERE g.drug_class = c.drug_class)::BIGINT, true
+FROM class_names c
+UNION ALL
+SELECT l.label, CASE l.label WHEN 'super_potent_steroids_x2' THEN 'SUPER POTENT STEROIDS x2'
+                             ELSE 'POTENT STEROIDS OR SUPER POTENT STEROIDS' END,
+       (SELECT count(*) FROM gp_repeat_hits h WHERE h.label = l.label)::BIGINT, true
+FROM repeat_labels l
+"""
+
+SR_CLASS_CODE_REPORT = STUDY_VIEWS + """
+SELECT p.drug_class, p.drug_key AS code, p.drug,
+       (SELECT count(DISTINCT m.eid) FROM universe_med m WHERE m.code = p.drug_key)::BIGINT AS n, false AS is_total
+FROM pairs p WHERE p.source = 'sr'
+UNION ALL
+SELECT c.drug_class, NULL, c.drug_class,
+       (SELECT count(DISTINCT s.eid) FROM sr_classified s WHERE s.drug_class = c.drug_class)::BIGINT, true
+FROM class_names c
+UNION ALL
+SELECT l.label, NULL, l.label, (SELECT count(*) FROM sr_repeat_hits h WHERE h.label = l.label)::BIGINT, true
+FROM repeat_labels l
+"""
+
+COVARIATE_FILE = STUDY_VIEWS + "SELECT * FROM covariates"
+
+COVARIATE_EXPORT_CODED = STUDY_VIEWS + """
+SELECT fid, iid,
+       CASE WHEN (SELECT coalesce(bool_and(pc1 IN (0, 1)), true) FROM covariates) THEN (CASE pc1 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc1 END AS pc1,
+       CASE WHEN (SELECT coalesce(bool_and(pc2 IN (0, 1)), true) FROM covariates) THEN (CASE pc2 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc2 END AS pc2,
+       CASE WHEN (SELECT coalesce(bool_and(pc3 IN (0, 1)), true) FROM covariates) THEN (CASE pc3 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc3 END AS pc3,
+       CASE WHEN (SELECT coalesce(bool_and(pc4 IN (0, 1)), true) FROM covariates) THEN (CASE pc4 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc4 END AS pc4,
+       CASE WHEN (SELECT coalesce(bool_and(pc5 IN (0, 1)), true) FROM covariates) THEN (CASE pc5 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc5 END AS pc5,
+       CASE WHEN (SELECT coalesce(bool_and(pc6 IN (0, 1)), true) FROM covariates) THEN (CASE pc6 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc6 END AS pc6,
+       CASE WHEN (SELECT coalesce(bool_and(pc7 IN (0, 1)), true) FROM covariates) THEN (CASE pc7 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc7 END AS pc7,
+       CASE WHEN (SELECT coalesce(bool_and(pc8 IN (0, 1)), true) FROM covariates) THEN (CASE pc8 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc8 END AS pc8,
+       CASE WHEN (SELECT coalesce(bool_and(pc9 IN (0, 1)), true) FROM covariates) THEN (CASE pc9 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc9 END AS pc9,
+       CASE WHEN (SELECT coalesce(bool_and(pc10 IN (0, 1)), true) FROM covariates) THEN (CASE pc10 WHEN 1 THEN 2 WHEN 0 THEN 1 END)::DOUBLE ELSE pc10 END AS pc10,
+       CASE WHEN (SELECT coalesce(bool_and(sex IN (0, 1)), true) FROM covariates) THEN (CASE sex WHEN 1 THEN 2 WHEN 0 THEN 1 END)::INT ELSE sex END AS sex,
+       CASE WHEN (SELECT coalesce(bool_and(age IN (0, 1)), true) FROM covariates) THEN (CASE age WHEN 1 THEN 2 WHEN 0 THEN 1 END)::INT ELSE age END AS age
+FROM covariates
+"""
+
+WITHDRAWN_IN_OUTPUTS = STUDY_VIEWS + """,
+withdrawn_samples AS (SELECT sample_id FROM linker WHERE eid IN (SELECT eid FROM withdrawals))
+SELECT 'phenotype' AS output,
+       (SELECT count(*) FROM analysis_rows WHERE sample_id IN (SELECT sample_id FROM withdrawn_samples))::BIGINT
+           AS leaked
+UNION ALL
+SELECT 'covariates', (SELECT count(*) FROM covariates WHERE iid IN (SELECT sample_id FROM withdrawn_samples))::BIGINT
+"""
+
+SAMPLE_ALIGNMENT = STUDY_VIEWS + "SELECT sample_id, severe, sex, age FROM analysed"
+
+DESIGN_MATRIX = STUDY_VIEWS + """
+SELECT sample_id, 1.0::DOUBLE AS intercept, CASE WHEN sex = 1 THEN 1.0 ELSE 0.0 END::DOUBLE AS sex_1,
+       age::DOUBLE AS age, pc1, pc2, pc3, pc4, pc5, pc6, pc7, pc8, pc9, pc10
+FROM analysed
+"""
+
+# Dose masking of drug_name: spaces become '_', then the dose patterns are
+# replaced in order.
+MASKED_NAME = r"""regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+       regexp_replace(replace(drug_name, ' ', '_'),
+           '[0-9]+_mg', '(!mg_dose!)', 'g'), '[0-9]+mg', '(!mg_dose!)', 'g'),
+           '[0-9]+_%', '(!%_conc!)', 'g'), '[0-9]+%', '(!%_conc!)', 'g'),
+           '[0-9]+gms', '(!gms_weight!)', 'g'), '[0-9]+cm', '(!cm_length!)', 'g'),
+           '[0-9]+ml', '(!ml_vol!)', 'g')"""
+
+DRUG_STEM = r"""
+SELECT masked, split_part(replace(regexp_replace(masked, '\(!.*?!\)_?', '', 'g'), '*', ''), '_', 1) AS stem
+FROM (SELECT DISTINCT """ + MASKED_NAME + """ AS masked
+      FROM prescriptions WHERE drug_name IS NOT NULL AND drug_name <> '')
+"""
+
+CODE_LIST_EXPANSION = STUDY_VIEWS + """,
+tuples AS (SELECT drug, read_2, bnf_code, dmd_code, count(*) AS n FROM named_rx GROUP BY ALL),
+vocab AS (
+    SELECT drug,
+           string_agg(read_2, ';' ORDER BY read_2::BLOB, bnf_code::BLOB, dmd_code::BLOB) AS read_2_concat,
+           string_agg(bnf_code, ';' ORDER BY read_2::BLOB, bnf_code::BLOB, dmd_code::BLOB) AS bnf_code_concat,
+           string_agg(dmd_code, ';' ORDER BY read_2::BLOB, bnf_code::BLOB, dmd_code::BLOB) AS dmd_code_concat
+    FROM tuples GROUP BY drug
+),
+expanded AS (
+    SELECT drug, 'read_2' AS code_type, unnest(string_split(read_2_concat, ';')) AS code FROM vocab
+    UNION ALL SELECT drug, 'bnf_code', unnest(string_split(bnf_code_concat, ';')) FROM vocab
+    UNION ALL SELECT drug, 'dmd_code', unnest(string_split(dmd_code_concat, ';')) FROM vocab
+)
+SELECT DISTINCT drug, code_type, code FROM expanded WHERE code <> '-'
+"""
+
+MELT_WIDE_FIELDS = """
+SELECT eid, field_id, instance, slot, min(code) AS code
+FROM coded_slots
+WHERE code IS NOT NULL AND field_id IN (41270, 41202, 41203, 41272, 20002, 20003)
+  AND eid IN (SELECT eid FROM participants)
+GROUP BY eid, field_id, instance, slot
+"""
+
 STATEMENTS: dict[str, str] = {
     "gp_diagnosis_match": GP_DIAGNOSIS_MATCH,
     "case_ascertainment": CASE_ASCERTAINMENT,
@@ -527,4 +722,16 @@ STATEMENTS: dict[str, str] = {
     "genotype_ingest": GENOTYPE_INGEST,
     "allele_frequency_filter": ALLELE_FREQUENCY_FILTER,
     "model_snp_selection": MODEL_SNP_SELECTION,
+    "merged_evidence": MERGED_EVIDENCE,
+    "definition_report": DEFINITION_REPORT,
+    "gp_class_drug_report": GP_CLASS_DRUG_REPORT,
+    "sr_class_code_report": SR_CLASS_CODE_REPORT,
+    "covariate_file": COVARIATE_FILE,
+    "covariate_export_coded": COVARIATE_EXPORT_CODED,
+    "withdrawn_in_outputs": WITHDRAWN_IN_OUTPUTS,
+    "sample_alignment": SAMPLE_ALIGNMENT,
+    "design_matrix": DESIGN_MATRIX,
+    "melt_wide_fields": MELT_WIDE_FIELDS,
+    "drug_stem": DRUG_STEM,
+    "code_list_expansion": CODE_LIST_EXPANSION,
 }
