@@ -21,6 +21,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,28 +81,39 @@ def variant_major(genotypes: DataFrame, order: DataFrame, n_samples: int,
         "chrom", "block", "sample_idx",
         F.slice("dosages", F.col("block") * F.lit(block) + 1, F.lit(block)).alias("values"))
 
-    def transpose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates(subset=["sample_idx"])
-        width = max(len(v) for v in pdf["values"])
+    def transpose(table: pa.Table) -> pa.Table:
+        # Copies of a (sample, chromosome) row carry the same values: keep one.
+        idx_all = table.column("sample_idx").to_numpy()
+        _, first = np.unique(idx_all, return_index=True)
+        table = table.take(pa.array(np.sort(first)))
+        idx = table.column("sample_idx").to_numpy()
+        values = table.column("values").combine_chunks()
+        lengths = pc.list_value_length(values).to_numpy(zero_copy_only=False)
+        width = int(lengths.max())
+        flat = pc.fill_null(pc.list_flatten(values), np.nan).to_numpy(zero_copy_only=False).astype(np.float32)
         matrix = np.full((n_samples, width), np.nan, dtype=np.float32)
         present = np.zeros((n_samples, width), dtype=bool)
-        for idx, values in zip(pdf["sample_idx"].to_numpy(), pdf["values"]):
-            arr = np.asarray([np.nan if v is None else v for v in values], dtype=np.float32) \
-                if values.dtype == object else values.astype(np.float32)
-            matrix[idx, :len(arr)] = arr
-            present[idx, :len(arr)] = True
+        if (lengths == width).all():
+            matrix[idx] = flat.reshape(len(idx), width)
+            present[idx] = True
+        else:
+            offsets = np.concatenate([[0], np.cumsum(lengths)])
+            for row, sample in enumerate(idx):
+                matrix[sample, :lengths[row]] = flat[offsets[row]:offsets[row + 1]]
+                present[sample, :lengths[row]] = True
         called = ~np.isnan(matrix)
-        base = int(pdf["block"].iloc[0]) * block
-        return pd.DataFrame({
-            "chrom": pdf["chrom"].iloc[0],
-            "array_index": np.arange(base, base + width, dtype=np.int32),
-            "dosages": list(matrix.T),
-            "n_called": called.sum(axis=0).astype(np.int64),
-            "n_missing": (present & ~called).sum(axis=0).astype(np.int64),
-            "dosage_sum": np.where(called, matrix, 0.0).astype(np.float64).sum(axis=0),
+        base = int(table.column("block")[0].as_py()) * block
+        return pa.table({
+            "chrom": pa.array([table.column("chrom")[0].as_py()] * width, pa.string()),
+            "array_index": pa.array(np.arange(base, base + width, dtype=np.int32)),
+            "dosages": pa.FixedSizeListArray.from_arrays(pa.array(matrix.T.reshape(-1)), n_samples).cast(
+                pa.list_(pa.float32())),
+            "n_called": pa.array(called.sum(axis=0).astype(np.int64)),
+            "n_missing": pa.array((present & ~called).sum(axis=0).astype(np.int64)),
+            "dosage_sum": pa.array(np.where(called, matrix, 0.0).astype(np.float64).sum(axis=0)),
         })
 
-    return sliced.groupBy("chrom", "block").applyInPandas(transpose, STORE_SCHEMA)
+    return sliced.groupBy("chrom", "block").applyInArrow(transpose, STORE_SCHEMA)
 
 
 def variant_store(genotypes: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
