@@ -1,7 +1,9 @@
 """Named phenotyping queries: cases, vocabularies, exposures and severity.
 
 Every function takes ``(spark, root)``, where ``root`` is a folder holding
-the cohort tables as ``<name>.parquet``, and returns a DataFrame plan.
+the cohort tables as ``<name>.parquet``, and returns a DataFrame plan. The
+report functions also accept ``data``, an existing ``StudyData`` whose
+persisted intermediates they then reuse, as the batch jobs do.
 """
 
 from __future__ import annotations
@@ -87,9 +89,9 @@ def unnamed_prescriptions(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary.naming_by_provider(StudyData(spark, root).case_rx)
 
 
-def self_report_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+def self_report_vocabulary(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Self-reported medication codes of cases with people counts and meanings."""
-    sd = StudyData(spark, root)
+    sd = data or StudyData(spark, root)
     dictionary = codes_ops.system_dictionary(sd.tables.codings, "self_report_medication")
     return vocabulary.code_vocabulary(sd.case_medication_slots, dictionary)
 
@@ -133,10 +135,10 @@ def sr_repeat_exposure(spark: SparkSession, root: str) -> DataFrame:
     return StudyData(spark, root).sr_repeat
 
 
-def gp_class_drug_report(spark: SparkSession, root: str) -> DataFrame:
+def gp_class_drug_report(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Per class, raw names with the people count of their masked name, a class
     total, then the two repeat totals."""
-    sd = StudyData(spark, root)
+    sd = data or StudyData(spark, root)
     rx = sd.gp_class_extract
     by_masked = rx.groupBy("drug_class", "drug").agg(F.count_distinct("eid").alias("n"))
     detail = (rx.select("drug_class", "drug", "drug_name").distinct()
@@ -148,16 +150,16 @@ def gp_class_drug_report(spark: SparkSession, root: str) -> DataFrame:
                                    study.class_report_label, study.REPEAT_REPORT_LABELS)
 
 
-def gp_class_codelist(spark: SparkSession, root: str) -> DataFrame:
+def gp_class_codelist(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Per class, distinct raw names and code combinations that fall in it."""
-    rx = StudyData(spark, root).gp_class_extract
+    rx = (data or StudyData(spark, root)).gp_class_extract
     return rx.select("drug_class", F.col("drug_name").alias("drug"), "read_2", "bnf_code", "dmd_code").distinct()
 
 
-def sr_class_code_report(spark: SparkSession, root: str) -> DataFrame:
+def sr_class_code_report(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Per class, each self-report key with its people count (zeros kept), a
     class total, then the two repeat totals."""
-    sd = StudyData(spark, root)
+    sd = data or StudyData(spark, root)
     keys = sd.class_pairs.where(F.col("source") == "sr").select("drug_class", F.col("drug_key").alias("code"), "drug")
     detail = (keys.join(sd.sr_code_people(), "code", "left")
               .select("drug_class", "code", "drug", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -192,16 +194,16 @@ def severity_counts(spark: SparkSession, root: str) -> DataFrame:
     return definitions.flag_counts(StudyData(spark, root).severity, list(study.DEFINITIONS))
 
 
-def definition_report(spark: SparkSession, root: str) -> DataFrame:
+def definition_report(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Per definition, people meeting each criterion by source, with totals."""
-    sd = StudyData(spark, root)
+    sd = data or StudyData(spark, root)
     return definitions.definition_report(sd.flags, sd.severity, sd.rules, study.evidence_variables(),
                                          list(study.DEFINITIONS))
 
 
-def orphan_class_keys(spark: SparkSession, root: str) -> DataFrame:
+def orphan_class_keys(spark: SparkSession, root: str, data: StudyData | None = None) -> DataFrame:
     """Curated keys that occur nowhere in the cases' data they classify."""
-    sd = StudyData(spark, root)
+    sd = data or StudyData(spark, root)
     gp = exposure.sheet_keys(sd.tables.class_sheet, study.DRUG_CLASSES, "gp")
     sr = exposure.sheet_keys(sd.tables.class_sheet, study.DRUG_CLASSES, "sr")
     gp_orphans = gp.join(sd.masked_rx.select(F.col("drug").alias("drug_key")), "drug_key", "left_anti")

@@ -80,6 +80,8 @@ def write_cohort(spark: SparkSession, folder: str) -> str:
         "linker": [(e, f"S{e}") for e in PEOPLE if e != 1010],
         "withdrawals": [(1002,), (1002,)],
         "exclusions": [("sex_mismatch", "S1003"), ("minimal_relateds", "S1004"), ("sex_mismatch", "S9999")],
+        "pcs": [(f"S{e}", f"S{e}", *[round(0.01 * e * k % 1, 4) for k in range(1, 11)])
+                for e in PEOPLE if e not in (1005, 1010)],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
