@@ -51,13 +51,19 @@ def tagged_rows(df: DataFrame, source: str, variable: Column | None, value: Colu
         (value if value is not None else F.lit(None)).cast("string").alias("value"))
 
 
-def _at_least_two_distinct(cond: Column, value: Column) -> Column:
-    """Aggregate: rows meeting ``cond`` show at least two distinct ``value``s,
-    a null value counting as one further value. Min, max and counts combine
-    partially before the shuffle, unlike an exact distinct count."""
-    v = F.when(cond, value)
-    has_null = F.max(F.when(cond, value.isNull()))
-    return F.coalesce((F.min(v) < F.max(v)) | (has_null & (F.count(v) > 0)), F.lit(False))
+def sql_literal(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _at_least_two_distinct(cond: str, value: str) -> str:
+    """Aggregate (SQL): rows meeting ``cond`` show at least two distinct
+    ``value``s, a null value counting as one further value. Min, max and
+    counts combine partially before the shuffle, unlike an exact distinct
+    count."""
+    v = f"CASE WHEN {cond} THEN {value} END"
+    has_null = f"max(CASE WHEN {cond} THEN {value} IS NULL END)"
+    return f"coalesce((min({v}) < max({v})) OR ({has_null} AND count({v}) > 0), false)"
 
 
 def person_flags(tagged: DataFrame, presence_source: str, class_variables: Sequence[tuple[str, str]],
@@ -70,39 +76,38 @@ def person_flags(tagged: DataFrame, presence_source: str, class_variables: Seque
     carries them; each repeat criterion ``label -> member variables`` is
     flagged per source of ``repeat_sources`` when that source's rows in the
     members hold two or more distinct values.
+
+    The aggregates are written as SQL expressions: one parsed expression per
+    flag keeps plan building cheap however many criteria there are.
     """
-    src, var, val = F.col("source"), F.col("variable"), F.col("value")
-    aggs = [F.max((src == F.lit(presence_source)).cast("int")).alias(PRESENT)]
+    aggs = [f"max(CAST(source = {sql_literal(presence_source)} AS INT)) AS {PRESENT}"]
     for s, v in class_variables:
-        aggs.append(F.coalesce(F.max(((src == F.lit(s)) & (var == F.lit(v))).cast("int")), F.lit(0))
-                    .alias(flag_column(s, v)))
+        cond = f"source = {sql_literal(s)} AND variable = {sql_literal(v)}"
+        aggs.append(f"coalesce(max(CAST({cond} AS INT)), 0) AS {flag_column(s, v)}")
     for s in repeat_sources:
         for label, members in repeat_criteria.items():
-            cond = (src == F.lit(s)) & var.isin(list(members))
-            aggs.append(_at_least_two_distinct(cond, val).cast("int").alias(flag_column(s, label)))
-    return tagged.groupBy("eid").agg(*aggs)
+            cond = f"(source = {sql_literal(s)} AND variable IN ({', '.join(sql_literal(m) for m in members)}))"
+            aggs.append(f"CAST({_at_least_two_distinct(cond, 'value')} AS INT) AS {flag_column(s, label)}")
+    return tagged.groupBy("eid").agg(*[F.expr(a) for a in aggs])
 
 
 def expand_flags(flags: DataFrame, variables: Sequence[tuple[str, str]], out: str, as_boolean: bool,
                  with_source: bool = True) -> DataFrame:
     """Dense ``(eid, [source,] variable, out)`` rows: one per person and
     listed ``(source, variable)``, read from the per-person flag columns."""
-    def value(s: str, v: str) -> Column:
-        c = F.col(flag_column(s, v))
-        return (c == 1) if as_boolean else c.cast("int")
-    def fields(s: str, v: str) -> list[Column]:
-        head = [F.lit(s).alias("source")] if with_source else []
-        return head + [F.lit(v).alias("variable"), value(s, v).alias(out)]
-
-    cells = F.explode(F.array(*[F.struct(*fields(s, v)) for s, v in variables])).alias("c")
-    return flags.select("eid", cells).select("eid", "c.*")
+    def cell(s: str, v: str) -> str:
+        value = f"{flag_column(s, v)} = 1" if as_boolean else f"CAST({flag_column(s, v)} AS INT)"
+        head = f"{sql_literal(s)} AS source, " if with_source else ""
+        return f"struct({head}{sql_literal(v)} AS variable, {value} AS {out})"
+    cells = f"explode(array({', '.join(cell(s, v) for s, v in variables)})) AS c"
+    return flags.selectExpr("eid", cells).select("eid", "c.*")
 
 
 def evaluate_definitions(flags: DataFrame, criteria: Mapping[str, Sequence[tuple[str, str]]]) -> DataFrame:
     """``eid, <definition>...``: 1 when any of the definition's
     ``(source, variable)`` criteria is flagged, else 0."""
-    return flags.select("eid", *[
-        F.greatest(*[F.col(flag_column(s, v)) for s, v in pairs], F.lit(0)).cast("int").alias(name)
+    return flags.selectExpr("eid", *[
+        f"CAST(greatest({', '.join(flag_column(s, v) for s, v in pairs)}, 0) AS INT) AS {name}"
         for name, pairs in criteria.items()
     ])
 
@@ -133,12 +138,10 @@ def rules_table(spark: SparkSession, definitions: Sequence[str], expand, phenoty
 
 def flag_counts(flags: DataFrame, names: Sequence[str], total_label: str = "universe") -> DataFrame:
     """One row with the number of people, then one per flag with its count."""
-    agg = flags.agg(F.count("*").alias(total_label), *[F.sum(n).alias(n) for n in names])
-    labels = [total_label, *names]
-    return agg.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("definition"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("n"))
-        for n in labels
-    ])).alias("r")).select("r.definition", "r.n")
+    agg = flags.selectExpr(f"count(*) AS {total_label}", *[f"sum({n}) AS {n}" for n in names])
+    cells = ", ".join(f"struct({sql_literal(n)} AS definition, CAST(coalesce({n}, 0) AS BIGINT) AS n)"
+                      for n in [total_label, *names])
+    return agg.selectExpr(f"explode(array({cells})) AS r").select("r.definition", "r.n")
 
 
 def definition_report(flags: DataFrame, severity: DataFrame, rules: DataFrame, variables: Sequence[tuple[str, str]],
@@ -151,12 +154,11 @@ def definition_report(flags: DataFrame, severity: DataFrame, rules: DataFrame, v
     counts column sums of the severity table: two single-row aggregates,
     joined to the small rule table.
     """
-    sums = flags.agg(*[F.sum(flag_column(s, v)).alias(flag_column(s, v)) for s, v in variables])
-    per_variable = sums.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("source"), F.lit(v).alias("variable"),
-                 F.coalesce(F.col(flag_column(s, v)), F.lit(0)).cast("long").alias("n"))
-        for s, v in variables
-    ])).alias("x")).select("x.*")
+    sums = flags.selectExpr(*[f"sum({flag_column(s, v)}) AS {flag_column(s, v)}" for s, v in variables])
+    cells = ", ".join(
+        f"struct({sql_literal(s)} AS source, {sql_literal(v)} AS variable, "
+        f"CAST(coalesce({flag_column(s, v)}, 0) AS BIGINT) AS n)" for s, v in variables)
+    per_variable = sums.selectExpr(f"explode(array({cells})) AS x").select("x.*")
     detail = (F.broadcast(rules).join(per_variable, ["source", "variable"], "left")
               .select("definition", "def_ord", "ord", "general_phenotype", "variable", "data_type",
                       F.coalesce("n", F.lit(0)).cast("long").alias("n")))
@@ -181,11 +183,9 @@ def source_concordance(flags: DataFrame, classes: Sequence[str], first: str = "g
     one single-row aggregate over the per-person flags."""
     aggs = []
     for c in classes:
-        a, b = F.col(flag_column(first, c)) == 1, F.col(flag_column(second, c)) == 1
-        aggs += [F.count_if(a).alias(f"{c}__a"), F.count_if(b).alias(f"{c}__b"), F.count_if(a & b).alias(f"{c}__ab")]
-    row = flags.agg(*aggs)
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("drug_class"), F.col(f"{c}__a").cast("long").alias("n_gp"),
-                 F.col(f"{c}__b").cast("long").alias("n_sr"), F.col(f"{c}__ab").cast("long").alias("n_both"))
-        for c in classes
-    ])).alias("r")).select("r.*")
+        a, b = f"{flag_column(first, c)} = 1", f"{flag_column(second, c)} = 1"
+        aggs += [f"count_if({a}) AS {c}__a", f"count_if({b}) AS {c}__b", f"count_if({a} AND {b}) AS {c}__ab"]
+    cells = ", ".join(
+        f"struct({sql_literal(c)} AS drug_class, CAST({c}__a AS BIGINT) AS n_gp, CAST({c}__b AS BIGINT) AS n_sr, "
+        f"CAST({c}__ab AS BIGINT) AS n_both)" for c in classes)
+    return flags.selectExpr(*aggs).selectExpr(f"explode(array({cells})) AS r").select("r.*")
