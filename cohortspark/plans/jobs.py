@@ -2,7 +2,8 @@
 
 ``phenotyping_job`` goes from raw records to case lists, review vocabularies,
 per-class reports and the severity table; ``analysis_job`` from the
-severity table to eligibility lists, phenotype and covariate files. Both
+severity table to eligibility lists, phenotype and covariate files;
+``association_job`` writes the genotype store and the scan results. Both
 read ``spark.checkpoint.dir`` (a folder shared by all executors) to persist
 the merged evidence that several reports reuse.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortspark import study
 from cohortspark.operators import analysis as analysis_ops
 from cohortspark.operators import quality, vocabulary
-from cohortspark.plans import phenotyping
+from cohortspark.plans import association, phenotyping
 from cohortspark.plans.analysis import AnalysisData
 from cohortspark.session import materialize
 from cohortspark.sources import writers
@@ -118,3 +119,21 @@ def analysis_job(spark: SparkSession, root: str, out: str,
     written["covariates_coded"] = writers.write_delimited_once(analysis_ops.recode_binary(covariates),
                                                                os.path.join(out, "covariates_coded.txt"))
     return written
+
+
+def association_job(spark: SparkSession, root: str, out: str, chroms: list[str],
+                    as_of_year: int = study.DEFAULT_AS_OF_YEAR,
+                    min_maf: float = study.DEFAULT_MIN_MAF) -> list[str]:
+    """Write the variant-major genotype store (partitioned by chromosome, with
+    its sample order), the logistic scan one chromosome at a time (resuming
+    at the first chromosome without results) and the compressed linear-scan
+    results. Returns the chromosomes scanned in this run."""
+    store_path = os.path.join(out, "genotype_store")
+    if not writers.path_exists(spark, os.path.join(store_path, "samples", "_SUCCESS")):
+        association.write_genotype_store(spark, root, store_path)
+    done = association.write_scan_by_chromosome(spark, root, os.path.join(out, "logistic"), chroms,
+                                                as_of_year, min_maf)
+    linear_path = os.path.join(out, "linear")
+    if not writers.path_exists(spark, os.path.join(linear_path, "phenotype=mod_severe", "_SUCCESS")):
+        association.write_linear_results(spark, root, linear_path, as_of_year, min_maf)
+    return done

@@ -26,3 +26,13 @@ def test_jobs_write_their_files(spark):
     assert not any(again.values())
     lines = [r.value for r in spark.read.text(os.path.join(out, "severe.pheno")).collect()]
     assert "NA NA 0" in lines and "S1001 S1001 1" in lines
+
+
+def test_association_job_resumes(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="assoc-out-")
+    first = jobs.association_job(spark, small_dir, out, ["1", "2"])
+    assert first == ["1", "2"]
+    assert os.path.isdir(os.path.join(out, "genotype_store", "variants"))
+    assert jobs.association_job(spark, small_dir, out, ["1", "2", "3"]) == ["3"]
+    gz = [f for f in os.listdir(os.path.join(out, "linear", "phenotype=mod_severe")) if f.endswith(".gz")]
+    assert gz
