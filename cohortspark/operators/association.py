@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +56,9 @@ def sample_order(genotypes: DataFrame) -> DataFrame:
     ids = genotypes.select("sample_id").distinct().orderBy("sample_id")
     spark = genotypes.sparkSession
     indexed = ids.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return spark.createDataFrame(indexed, "sample_id string, sample_idx int")
+    # Persisted: the numbering is read by the transpose and by every design
+    # built against it, and must not be recomputed in between.
+    return spark.createDataFrame(indexed, "sample_id string, sample_idx int").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _block_size(n_samples: int, target_bytes: int) -> int:
@@ -169,13 +172,15 @@ def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame,
     count is checked first; the design grows with samples (not variants) and
     is refused beyond ``max_samples``.
     """
-    rows = design.join(trait, "sample_id").join(order, "sample_id")
+    rows = design.join(trait, "sample_id").join(order, "sample_id").persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
     if n > max_samples:
+        rows.unpersist()
         raise ValueError(f"{n} analysed samples exceed the broadcast bound of {max_samples}")
     cols = [c for c in design.columns if c not in ("sample_id", "intercept")]
     trait = trait.select("sample_id", *[c for c in trait.columns if c != "sample_id" and c not in cols])
     pdf = rows.orderBy("sample_idx").toPandas()
+    rows.unpersist()
     covariates = pdf[cols].to_numpy(dtype=float)
     # Centre and scale continuous covariates: the dosage coefficient and its
     # standard error are unchanged (an intercept is present), and the Newton
