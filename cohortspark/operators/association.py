@@ -119,13 +119,16 @@ def variant_major(genotypes: DataFrame, order: DataFrame, n_samples: int,
     return sliced.groupBy("chrom", "block").applyInArrow(transpose, STORE_SCHEMA)
 
 
-def variant_store(genotypes: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
+def variant_store(genotypes: DataFrame, variants: DataFrame,
+                  order: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The variant-major store joined to variant annotations, and its sample order.
 
     Every variant of ``variants`` gets a row; one that no array covers has a
-    null dosage vector and zero counts.
+    null dosage vector and zero counts. ``order`` defaults to the numbering
+    of the samples of ``genotypes``; pass the numbering of the full table
+    when ``genotypes`` holds some chromosomes only.
     """
-    order = sample_order(genotypes)
+    order = order if order is not None else sample_order(genotypes)
     n_samples = order.count()
     store = variant_major(genotypes, order, n_samples)
     joined = (variants.join(store, ["chrom", "array_index"], "left")

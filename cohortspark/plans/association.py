@@ -33,7 +33,10 @@ class GeneticData(AnalysisData):
         variants = self.tables.variants
         if chroms:
             variants = variants.where(F.col("chrom").isin(list(chroms)))
-        return association.variant_store(self.genotypes(chroms), variants)
+        # Samples are numbered over the whole table, so a scan of some
+        # chromosomes sees the same samples as a genome-wide one.
+        order = association.sample_order(self.tables.genotypes)
+        return association.variant_store(self.genotypes(chroms), variants, order)
 
     def samples(self, phenotype: str = "severe", as_of_year: int = study.DEFAULT_AS_OF_YEAR) -> DataFrame:
         """Analysed samples with trait and covariates; persisted (one small row
