@@ -9,7 +9,8 @@ A turn is written as a header line with the role, the text, and a closing line:
 A text may hold such control strings itself. Every turn is written and parsed
 again; where the parser doesn't give back the source, the control strings in
 the text get a backslash in front. The parser takes it away again, so any text
-survives the round trip. All of it is built-in SQL functions.
+survives the round trip. All of it is built-in SQL functions, and every step
+goes over a conversation once, however long it is.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CLOSING = "\n</turn>\n"
+_HEADER = r"^### ([^\s:]*):\n"
 # A control string with the backslashes before it.
 _CONTROL = r"(\\*(?:### [^\s:]*:|</turn>))"
-_ESCAPED = r"\\" + _CONTROL
 
 
 def _escape(text: Column) -> Column:
@@ -28,50 +29,54 @@ def _escape(text: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, _ESCAPED, "$1")
+    return F.regexp_replace(text, r"\\" + _CONTROL, "$1")
 
 
-def _written(role: Column, text: Column) -> Column:
-    return F.concat(F.lit("### "), F.url_encode(role), F.lit(":\n"), text, F.lit(_CLOSING))
+def _header(role: Column) -> Column:
+    return F.concat(F.lit("### "), F.url_encode(role), F.lit(":\n"))
 
 
 def parsed_turns(formatted: Column) -> Column:
     """The turns (role, text) of a formatted conversation."""
     written = F.split(formatted, _CLOSING, -1)
-    return F.transform(F.slice(written, 1, F.greatest(F.size(written) - 1, F.lit(0))), lambda turn: F.struct(
-        F.url_decode(F.regexp_extract(turn, r"^### ([^\s:]*):\n", 1)).alias("role"),
-        _unescape(F.substr(turn, F.locate(":\n", turn) + 2) if False else F.regexp_replace(turn, r"^### [^\s:]*:\n", "")).alias("text")))
+    return F.transform(F.slice(written, 1, F.size(written) - 1), lambda turn: F.struct(
+        F.url_decode(F.regexp_extract(turn, _HEADER, 1)).alias("role"),
+        _unescape(F.regexp_replace(turn, _HEADER, "")).alias("text")))
 
 
-def learned_texts(formatted: Column, loss_spans: Column) -> Column:
+def formatted_text(segments: Column) -> Column:
+    """The whole text of a formatted conversation."""
+    return F.array_join(F.transform(segments, lambda s: s["text"]), "")
+
+
+def learned_texts(segments: Column) -> Column:
     """The texts under the loss mask, as they were before formatting."""
-    return F.transform(loss_spans, lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+    return F.transform(F.filter(segments, lambda s: s["learned"]), lambda s: _unescape(s["text"]))
 
 
 def formatted_conversations(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role",
                             text_column: str = "text", learned_role: str = "assistant") -> DataFrame:
-    """Format conversations: (id_column, formatted, loss_spans), one row each.
-
-    ``loss_spans`` are the places (start, length in characters) of the texts
-    that ``learned_role`` says. Turns stand in the order of ``turn_column``,
-    those without a number first; ties are ordered by role, then text, and
-    repeated rows are kept. Null roles and texts count as empty. Rows without
-    a conversation id form one conversation. Raises an error if a conversation
-    can't be read back. Other columns are ignored.
+    """Format conversations: (id_column, segments), one row each.
+
+    ``segments`` are consecutive pieces (text, learned) of the formatted
+    conversation; ``learned`` is the loss mask, set on what ``learned_role``
+    says. Turns stand in the order of ``turn_column``, those without a number
+    first; ties are ordered by role, then text, and repeated rows are kept.
+    Null roles and texts count as empty. Rows without a conversation id form
+    one conversation; an empty table gives no rows. Raises an error if a
+    conversation can't be read back. Other columns are ignored.
+
+    A conversation is one row of the result, so its turns meet in one task.
     """
     role, text = F.coalesce(F.col(role_column), F.lit("")), F.coalesce(F.col(text_column), F.lit(""))
     source = F.array(F.struct(role.alias("role"), text.alias("text")))
-    plain = _written(role, text)
-    safe = F.when(parsed_turns(plain) == source, text).otherwise(_escape(text))
-    each = turns.select(F.col(id_column), F.struct(F.col(turn_column).alias("turn"), role.alias("role"), text.alias("text"), safe.alias("safe")).alias("said"))
-    whole = each.groupBy(id_column).agg(F.array_sort(F.collect_list("said")).alias("said")) \
-        .withColumn("formatted", F.array_join(F.transform("said", lambda s: _written(s["role"], s["safe"])), ""))
-    # Running length of what is written before each text.
-    spans = F.aggregate("said", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")), lambda done, s: F.struct(
-        (done["at"] + F.length(_written(s["role"], s["safe"]))).alias("at"),
-        F.when(s["role"] == learned_role, F.array_append(done["spans"], F.struct(
-            (done["at"] + F.length(F.url_encode(s["role"])) + 6).alias("start"), F.length(s["safe"]).alias("length"))))
-        .otherwise(done["spans"]).alias("spans")), lambda done: done["spans"])
-    same = parsed_turns(F.col("formatted")) == F.transform("said", lambda s: F.struct(s["role"], s["text"]))
-    return whole.select(id_column, F.when(same, F.col("formatted")).otherwise(
-        F.raise_error(F.lit("a conversation doesn't survive formatting"))).alias("formatted"), spans.alias("loss_spans"))
+    safe = F.when(parsed_turns(F.concat(_header(role), text, F.lit(_CLOSING))) == source, text).otherwise(_escape(text))
+    said = F.struct(F.col(turn_column).alias("turn"), role.alias("role"), text.alias("text"), safe.alias("safe"))
+    piece = lambda content, learned: F.struct(content.alias("text"), learned.alias("learned"))
+    segments = F.flatten(F.transform("said", lambda s: F.array(
+        piece(_header(s["role"]), F.lit(False)), piece(s["safe"], s["role"] == learned_role), piece(F.lit(_CLOSING), F.lit(False)))))
+    same = parsed_turns(formatted_text(F.col("segments"))) == F.transform("said", lambda s: F.struct(s["role"].alias("role"), s["text"].alias("text")))
+    return turns.select(F.col(id_column), said.alias("said")).groupBy(id_column).agg(F.array_sort(F.collect_list("said")).alias("said")) \
+        .withColumn("segments", segments) \
+        .select(id_column, F.when(same, F.col("segments")).otherwise(
+            F.raise_error(F.lit("a conversation doesn't survive formatting"))).alias("segments"))

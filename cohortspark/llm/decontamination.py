@@ -8,6 +8,7 @@ mapped back to places in the original text.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -89,7 +90,7 @@ def passage_finder(items: DataFrame, id_column: str = "item_id", text_column: st
     item without an id is found under the name ``None``. Without items there
     are no hits.
     """
-    ship_by_value(__import__(__name__, fromlist=["_"]))
+    ship_by_value(sys.modules[__name__])
     context = items.sparkSession.sparkContext
     parts = [context.broadcast(part) for part in _automata(items.select(id_column, text_column), width)]
 

@@ -16,6 +16,7 @@ different groups after that are compared with each other.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -144,7 +145,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     as one document that has all their texts. A row without an id gets its
     size and no component. Other columns are ignored.
     """
-    ship_by_value(token_blocks, __import__(__name__, fromlist=["_"]))
+    ship_by_value(token_blocks, sys.modules[__name__])
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prefixes = materialize(_prefixes(documents, width, percent), "prefixes")
     known = prefixes.where("id is not null and n > 0")

@@ -8,6 +8,7 @@ each reference text finds the phrases in one pass.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -130,7 +131,7 @@ def language_detector(labelled: DataFrame, text_column: str = "text", lang_colum
     Learning reads a bounded sample: at most 2 * ``SAMPLE_TEXTS`` texts a
     language, on average, and ``SAMPLE_CHARS`` characters of each.
     """
-    ship_by_value(token_blocks, __import__(__name__, fromlist=["_"]))
+    ship_by_value(token_blocks, sys.modules[__name__])
     references = _references(labelled.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")))
     names = list(references)
 

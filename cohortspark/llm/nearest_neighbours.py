@@ -11,6 +11,8 @@ Queries and vectors meet in blocks of bounded size.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -69,7 +71,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     and rows without an id take no part. Rows that repeat an id count as one,
     as near as the nearest of them. Other columns are ignored.
     """
-    ship_by_value(__import__(__name__, fromlist=["_"]))
+    ship_by_value(sys.modules[__name__])
     valid = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query")) \
         .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & valid)

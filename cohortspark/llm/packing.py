@@ -12,6 +12,7 @@ each length and joins them with the plan.
 from __future__ import annotations
 
 import json
+import sys
 from collections import deque
 from collections.abc import Iterator
 
@@ -153,7 +154,7 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, capacity: int =
     an id are packed like all others; an empty table gives no pieces. Other
     columns are ignored.
     """
-    ship_by_value(__import__(__name__, fromlist=["_"]))
+    ship_by_value(sys.modules[__name__])
     spark = documents.sparkSession
     pieces = materialize(tokenized_pieces(documents, tokenizer_file, capacity, end_token, id_column, text_column), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))

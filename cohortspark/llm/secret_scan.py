@@ -11,6 +11,7 @@ with the endpoint it belongs to where there is one.
 from __future__ import annotations
 
 import re
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     no spans; rows without an id and repeated rows are scanned like all others.
     Other columns are ignored.
     """
-    ship_by_value(__import__(__name__, fromlist=["_"]))
+    ship_by_value(sys.modules[__name__])
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def parts(texts: pa.Array) -> pa.Array:

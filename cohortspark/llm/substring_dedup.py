@@ -13,6 +13,7 @@ very many documents share thus arrives once per task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import compress
 
@@ -115,7 +116,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     come after all others and count as one document too. Other columns are
     ignored.
     """
-    ship_by_value(token_blocks, __import__(__name__, fromlist=["_"]))
+    ship_by_value(token_blocks, sys.modules[__name__])
     spark = documents.sparkSession
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = (1 << 63) - 1

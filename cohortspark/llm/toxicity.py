@@ -10,6 +10,7 @@ group that happens to stand in many toxic texts thus gains no weight of its own.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -122,7 +123,7 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, id_column: str = "d
     and equal texts count once. Without labels every score is 0.5. The model is
     fitted on a sample of about ``SAMPLE_TEXTS`` labelled documents.
     """
-    ship_by_value(token_blocks, __import__(__name__, fromlist=["_"]))
+    ship_by_value(token_blocks, sys.modules[__name__])
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).where("id is not null and label is not null")
     share = SAMPLE_TEXTS / max(1, labels.count())
     sample = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).groupBy("id").agg(F.max("label").alias("label"))

@@ -7,6 +7,7 @@ rules need, for a whole batch of URLs side by side.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -90,7 +91,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_column: s
     and strings that are none, the rule is null and the verdict ``default``.
     One row per input row; other columns are ignored.
     """
-    ship_by_value(token_blocks, __import__(__name__, fromlist=["_"]))
+    ship_by_value(token_blocks, sys.modules[__name__])
     ranked = sorted(rules, key=lambda rule: -len(rule[1]))
     masks = glob_masks([f"*.{rule}**" for _, rule in ranked])
 
