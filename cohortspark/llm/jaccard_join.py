@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from cohortspark.session import materialize, ship_by_value
 # the table of them is what is broadcast. It decides speed, never results.
 FREQUENT_SHINGLES = 1 << 19
 ORDERS = 3
+# Up to this many ids are broadcast to the documents; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -81,42 +84,47 @@ def _frequent(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[order], n[order]
 
 
-def _prefixes(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size, fingerprint of the set, and its prefix in each order."""
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, width))
+def _prefix(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int, order: int) -> np.ndarray:
+    """The tokens of a set that are first in one of the global orders."""
+    shingles, counts = frequent
+    weight = np.zeros(len(tokens), np.int64)
+    if len(shingles):
+        at = np.minimum(np.searchsorted(shingles, tokens), len(shingles) - 1)
+        weight = np.where(shingles[at] == tokens, counts[at], 0)
+    length = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
+    return tokens[np.lexsort((token_blocks.mixed(tokens + np.uint64(order)), weight))[:length]]
+
 
+def _prefixes(documents: DataFrame, frequent: Broadcast, width: int, percent: int) -> DataFrame:
+    """Per document: set size, fingerprint of the set, and its prefix in the first order."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = frequent.value
         for batch in batches:
-            sizes, prints, firsts, others = [], [], [], []
+            sizes, prints, found = [], [], []
             for tokens in shingle_sets(batch.column(1), width):
-                weight = np.zeros(len(tokens), np.int64)
-                if len(shingles):
-                    at = np.minimum(np.searchsorted(shingles, tokens), len(shingles) - 1)
-                    weight = np.where(shingles[at] == tokens, counts[at], 0)
-                length = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
-                orders = [tokens[np.lexsort((token_blocks.mixed(tokens + np.uint64(k)), weight))[:length]] for k in range(ORDERS)]
                 sizes.append(len(tokens))
                 prints.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-                firsts.append(orders[0].view(np.int64))
-                # Half the bits are enough to rule pairs out.
-                others.append([order.astype(np.uint32).view(np.int32) for order in orders[1:]])
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int32()), pa.array(prints, pa.binary()),
-                pa.array(firsts, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.list_(pa.int32())))],
-                ["id", "n", "fingerprint", "prefix", "others"])
+                found.append(_prefix(tokens, frequent.value, percent, 0).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), pa.array(prints, pa.binary()),
+                                              pa.array(found, pa.list_(pa.int64()))], ["id", "n", "fingerprint", "prefix"])
+
+    return documents.mapInArrow(prefixes, "id long, n int, fingerprint binary, prefix array<long>")
+
 
-    return documents.mapInArrow(prefixes, "id long, n int, fingerprint binary, prefix array<long>, others array<array<int>>")
+def _few(ids: DataFrame) -> DataFrame:
+    """Send ids to where the documents are, unless they are too many for that."""
+    ids = materialize(ids.distinct(), "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _linked(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, frequent: Broadcast, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose prefixes meet in every order and whose sets are similar."""
-    orders = prefixes.select("id", "others")
-    for end in "ab":
-        pairs = pairs.join(orders.select(F.col("id").alias(end), F.col("others").alias(f"others_{end}")), end)
-    for k in range(ORDERS - 1):
-        pairs = pairs.where(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
-    pairs = materialize(pairs.select("a", "b").distinct(), "candidates")
+    pairs = materialize(pairs, "pairs")
+
+    @F.arrow_udf("array<array<int>>")
+    def other_prefixes(texts: pa.Array) -> pa.Array:
+        # Half the bits are enough to rule pairs out.
+        return pa.array([[_prefix(tokens, frequent.value, percent, order).astype(np.uint32).view(np.int32) for order in range(1, ORDERS)]
+                         for tokens in shingle_sets(texts, width)], pa.list_(pa.list_(pa.int32())))
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -126,8 +134,15 @@ def _linked(pairs: DataFrame, prefixes: DataFrame, documents: DataFrame, width:
             found.append(shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared))
         return pa.array(found, pa.bool_())
 
+    involved = _few(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = materialize(documents.join(involved, "id", "left_semi").withColumn("others", other_prefixes("text")), "texts")
     for end in "ab":
-        pairs = pairs.join(documents.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("others").alias(f"others_{end}")), end)
+    for k in range(ORDERS - 1):
+        pairs = pairs.where(F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]))
+    pairs = materialize(pairs.select("a", "b").distinct(), "candidates")
+    for end in "ab":
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
     return materialize(pairs.where(similar("text_a", "text_b")).select("a", "b").distinct(), "links")
 
 
@@ -147,34 +162,40 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     ship_by_value(token_blocks, sys.modules[__name__])
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    prefixes = materialize(_prefixes(documents, width, percent), "prefixes")
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, width))
+    prefixes = materialize(_prefixes(documents, frequent, width, percent), "prefixes")
     known = prefixes.where("id is not null and n > 0")
-    first = known.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    equal = known.join(first.where("first < last"), "fingerprint").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    first = known.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    equal = materialize(known.select("id", "fingerprint").join(first, "fingerprint").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")), "equal")
     # An id whose set equals that of a smaller id needs no comparison of its own.
-    distinct = known.join(equal.select(F.col("b").alias("id"), "a").distinct(), "id", "left_anti")
+    distinct = known.join(_few(equal.select(F.col("b").alias("id"))), "id", "left_anti")
     tokens = distinct.select("id", "n", F.posexplode("prefix").alias("at", "token"))
-    earliest = tokens.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    shared = materialize(tokens.join(earliest, "token").select("token", "id", "n", "at", "first"), "shared")
+    # Sorts by place, then id; one number is cheaper to compare than two.
+    place = F.shiftleft(F.col("at").cast("long"), 40) + F.pmod("id", F.lit(1 << 40))
+    earliest = materialize(tokens.groupBy("token").agg(F.min_by("id", place).alias("first_id"), F.min_by("n", place).alias("first_n"), F.min("at").alias("first_at"),
+                                                       F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies"), "earliest")
+    shared = materialize(tokens.join(earliest, "token"), "shared")
 
     def may_link(n, at, other_n, other_at):
-        return (100 + percent) * F.least(n - at, other_n - other_at) >= percent * (n + other_n)
+        return (100 + percent) * F.least(F.col(n) - F.col(at), F.col(other_n) - F.col(other_at)) >= percent * (F.col(n) + F.col(other_n))
 
-    starred = shared.where((F.col("id") != F.col("first.id")) & may_link(F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at"))) \
-        .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
-    links = equal.unionByName(_linked(starred, distinct, documents, width, percent))
+    starred = materialize(shared.where((F.col("id") != F.col("first_id")) & may_link("n", "at", "first_n", "first_at"))
+                          .select(F.least("id", "first_id").alias("a"), F.greatest("id", "first_id").alias("b")).distinct(), "starred")
+    links = equal.unionByName(_linked(starred, documents, frequent, width, percent))
     groups = materialize(connected_components(links), "groups")
 
-    labelled = shared.select("token", "id", "n", "at").join(groups.withColumnRenamed("vertex", "id"), "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
+    # Tokens of documents that are in different groups still.
+    labelled = shared.select("token", "id", "n", "at").join(groups.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
     labelled = materialize(labelled.join(mixed, "token"), "mixed")
     other = labelled.select("token", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "at", "component")))
-    rest = labelled.join(other, "token").where((F.col("component") < F.col("other_component"))
-                                               & may_link(F.col("n"), F.col("at"), F.col("other_n"), F.col("other_at"))) \
+    rest = labelled.join(other, "token").where((F.col("component") < F.col("other_component")) & may_link("n", "at", "other_n", "other_at")) \
         .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-    late = _linked(rest.join(starred, ["a", "b"], "left_anti"), distinct, documents, width, percent)
-    if not late.isEmpty():
-        groups = connected_components(late.unionByName(groups.select(F.col("component").alias("a"), F.col("vertex").alias("b"))))
-    return prefixes.select("id", "n").join(groups.withColumnRenamed("vertex", "id"), "id", "left") \
-        .select(F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    late = _linked(rest.join(starred, ["a", "b"], "left_anti"), documents, frequent, width, percent)
+    labels = prefixes.select("id", "n").join(groups.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Late links join whole groups, so only the groups' own ids have to be followed up.
+    for end in "ab":
+        late = late.join(groups.select(F.col("vertex").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+    merged = connected_components(late.select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
+    return labels.join(merged.select(F.col("vertex").alias("component"), F.col("component").alias("merged")), "component", "left") \
+        .select(F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"), F.coalesce("merged", "component").alias("component_id"))
