@@ -28,7 +28,8 @@ SAMPLE_CHARS = 400
 REFERENCE_BYTES = 40_000
 UNKNOWN = "und"
 
-# Texts are parsed in pieces of this many bytes, all pieces of a block side by side.
+# Texts are parsed in pieces of ``_PIECE`` bytes, all pieces of a block side by side.
+BLOCK_BYTES = 1 << 21
 _PIECE = 256
 # Letters keep their bytes (A-Z as a-z); everything else in ASCII is one blank.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -69,7 +70,7 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 
 def phrase_counts(column: pa.Array, tables: list[np.ndarray]) -> Iterator[np.ndarray]:
     """For each block of texts: phrases needed, [text, language]."""
-    for low, high, data, offsets in text_blocks(column):
+    for low, high, data, offsets in text_blocks(column, BLOCK_BYTES):
         # Runs of blanks count once, so that layout has no say.
         data = _FOLD[data]
         keep = np.ones(len(data), bool)

@@ -23,9 +23,11 @@ from cohortspark.llm.token_blocks import lower_ascii, span_hashes, text_blocks,
 from cohortspark.session import ship_by_value
 
 # Bound of the labelled sample that the model is fitted on, on average.
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
 # Words and their beginnings share so many slots.
 SLOTS = 1 << 20
+# So many slots can have a weight.
+TELLING_SLOTS = 2_000
 # Lengths of the beginnings, in bytes.
 BEGINNINGS = (3, 4, 5, 6)
 
@@ -74,41 +76,41 @@ def _distinct(column: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def fit(texts: list[np.ndarray], swaps: list[np.ndarray], labels: np.ndarray, fairness: float = 1.0,
-        sparsity: float = 2.0, rounds: int = 300) -> tuple[float, np.ndarray]:
+def fit(rows: np.ndarray, slots: np.ndarray, swaps: tuple[np.ndarray, np.ndarray, np.ndarray], labels: np.ndarray,
+        fairness: float = 1.0, sparsity: float = 1.0, rounds: int = 300) -> tuple[float, np.ndarray]:
     """Bias and weights of the slots.
 
-    ``texts`` and ``swaps`` hold the slots of each text before and after the
-    swap of terms. Minimises the log loss, ``fairness`` times the squared
-    changes of score, and ``sparsity`` times the absolute weights, by proximal
-    gradient steps with a step size per weight. Words in a single text have no say.
+    ``rows`` and ``slots`` list what each text holds; ``swaps`` lists text,
+    slot and 1 or -1 for what the swap of terms takes from and adds to it.
+    Minimises the log loss, ``fairness`` times the squared changes of score, and
+    ``sparsity`` times the absolute weights, by proximal gradient steps with a
+    step size per weight. Only the ``TELLING_SLOTS`` slots that go most clearly
+    with one label get a weight.
     """
-    spread = np.bincount(np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64), minlength=SLOTS)
-    rows, slots = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
-    keep = spread[slots] > 1
-    rows, slots = rows[keep], slots[keep]
-    changed = [i for i, (one, other) in enumerate(zip(texts, swaps)) if not np.array_equal(one, other)]
-    gone = [np.setdiff1d(texts[i], swaps[i]) for i in changed]
-    come = [np.setdiff1d(swaps[i], texts[i]) for i in changed]
-    pair_rows = np.repeat(np.arange(2 * len(changed)) % max(1, len(changed)), [len(x) for x in gone + come]).astype(np.int64)
-    pair_slots = np.concatenate([*gone, *come, np.zeros(0, np.int64)]).astype(np.int64)
-    signs = np.repeat([1.0, -1.0], [sum(map(len, gone)), sum(map(len, come))])
-    weights, squares = np.zeros(SLOTS), np.full(SLOTS, 1e-8)
-    share = min(max(labels.mean() if len(labels) else 0.5, 0.01), 0.99)
+    weights, share = np.zeros(SLOTS), min(max(labels.mean() if len(labels) else 0.5, 0.01), 0.99)
+    spread = np.bincount(slots, minlength=SLOTS)
+    surplus = np.bincount(slots, labels[rows], SLOTS) - share * spread
+    clarity = surplus ** 2 / (share * (1 - share) * spread + 1)
+    telling = np.sort(np.argsort(-clarity, kind="stable")[:TELLING_SLOTS])
+    column = np.full(SLOTS, -1)
+    column[telling] = np.arange(len(telling))
+    rows, slots = rows[column[slots] >= 0], column[slots[column[slots] >= 0]]
+    swap_rows, swap_slots, signs = (part[column[swaps[1]] >= 0] for part in swaps)
+    swap_slots = column[swap_slots]
+    found, squares = np.zeros(len(telling)), np.full(len(telling), 1e-8)
     bias, bias_square = float(np.log(share / (1 - share))), 1e-8
     for _ in range(rounds if len(labels) else 0):
-        scores = bias + np.bincount(rows, weights[slots], len(texts))
+        scores = bias + np.bincount(rows, found[slots], len(labels))
         errors = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels
-        gradient = np.bincount(slots, errors[rows], SLOTS)
-        if changed:
-            change = np.bincount(pair_rows, signs * weights[pair_slots], len(changed))
-            gradient += 2 * fairness * np.bincount(pair_slots, signs * change[pair_rows], SLOTS)
+        change = np.bincount(swap_rows, signs * found[swap_slots], len(labels))
+        gradient = np.bincount(slots, errors[rows], len(telling)) + 2 * fairness * np.bincount(swap_slots, signs * change[swap_rows], len(telling))
         squares += gradient ** 2
         step = 0.5 / np.sqrt(squares)
-        weights -= step * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparsity, 0)
+        found -= step * gradient
+        found = np.sign(found) * np.maximum(np.abs(found) - step * sparsity, 0)
         bias_square += errors.sum() ** 2
         bias -= 0.5 * errors.sum() / np.sqrt(bias_square)
+    weights[telling] = found
     return bias, weights
 
 
@@ -128,22 +130,28 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, id_column: str = "d
     share = SAMPLE_TEXTS / max(1, labels.count())
     sample = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).groupBy("id").agg(F.max("label").alias("label"))
 
-    @F.arrow_udf("array<int>")
-    def slots(texts: pa.Array) -> pa.Array:
-        return pa.array(_distinct(texts), pa.list_(pa.int32()))
-
-    @F.arrow_udf("array<int>")
-    def swapped_slots(texts: pa.Array) -> pa.Array:
-        return pa.array(_distinct(pa.array([swapped(text or "") for text in texts.to_pylist()], pa.string())), pa.list_(pa.int32()))
+    @F.arrow_udf("struct<slots:array<int>,gone:array<int>,come:array<int>>")
+    def features(texts: pa.Array) -> pa.Array:
+        plain = _distinct(texts)
+        others = _distinct(pa.array([swapped(text or "") for text in texts.to_pylist()], pa.string()))
+        kinds = plain, list(map(np.setdiff1d, plain, others)), list(map(np.setdiff1d, others, plain))
+        return pa.StructArray.from_arrays([pa.array(kind, pa.list_(pa.int32())) for kind in kinds], ["slots", "gone", "come"])
 
     # The sample is bounded, so it can go to where the documents are.
     learned = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null") \
-        .join(F.broadcast(sample), "id").select(F.xxhash64("text").alias("text_hash"), "label", slots("text").alias("slots"),
-                                                swapped_slots("text").alias("swapped")).toArrow()
-    hashes, first = np.unique(learned["text_hash"].to_numpy(), return_index=True)
-    learned = learned.take(pa.array(first))
-    model = fit(*([np.asarray(x.values, np.int64) for x in learned[name]] for name in ("slots", "swapped")), learned["label"].to_numpy())
-    bias, weights = model if len(learned) else (0.0, model[1])
+        .join(F.broadcast(sample), "id").select(F.xxhash64("text").alias("text_hash"), "label", features("text").alias("f")) \
+        .select("text_hash", "label", "f.*").toArrow().combine_chunks()
+    learned = learned.take(pa.array(np.unique(learned["text_hash"].to_numpy(), return_index=True)[1]))
+
+    def listed(name: str) -> tuple[np.ndarray, np.ndarray]:
+        lists = learned[name].combine_chunks()
+        return np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets)), lists.flatten().to_numpy()
+
+    gone, come = listed("gone"), listed("come")
+    swaps = (*map(np.concatenate, zip(gone, come)), np.repeat([1.0, -1.0], [len(gone[0]), len(come[0])]))
+    bias, weights = fit(*listed("slots"), swaps, learned["label"].to_numpy())
+    if not len(learned):
+        bias = 0.0
     known = np.flatnonzero(weights)
     known_weights = weights[known]
 
