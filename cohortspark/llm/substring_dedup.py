@@ -27,7 +27,9 @@ from cohortspark.llm.token_blocks import blank_separated, text_blocks, windows,
 from cohortspark.session import ship_by_value
 
 # Windows that a task sorts at once.
-SORTED_WINDOWS = 3_000_000
+SORTED_WINDOWS = 1_000_000
+# Deals ids into parts alike in Spark and in NumPy, without overflow.
+_PRIME, _FACTOR = 1_000_003, 611_953
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -87,7 +89,7 @@ def _marked_rows(owners: np.ndarray, starts: np.ndarray, ranges: int) -> Iterato
 
 def _part(owners: np.ndarray, ranges: int) -> np.ndarray:
     """The part of the documents that each id belongs to."""
-    return ((token_blocks.mixed(owners.view(np.uint64)) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    return owners % _PRIME * _FACTOR % _PRIME * ranges // _PRIME
 
 
 _ROW = pa.schema([("place", pa.int32()), ("least", pa.int64()), ("steps", pa.binary()), ("hash", pa.int64()),
@@ -185,11 +187,9 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
         return _batch(out, pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
                                       ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("text", pa.string())]))
 
-    @F.arrow_udf("int")
-    def part(ids: pa.Array) -> pa.Array:
-        return pa.array(_part(ids.fill_null(last).to_numpy(), ranges), pa.int32())
-
+    # The same as _part, as a column.
+    part = F.floor(F.pmod(F.pmod(F.coalesce("id", F.lit(last)), F.lit(_PRIME)) * _FACTOR, F.lit(_PRIME)) * ranges / _PRIME).cast("int")
     marked = documents.mapInArrow(hashed, _ROW_SQL).groupBy("place").applyInArrow(compared, _ROW_SQL)
-    return documents.withColumn("place", part("id")).groupBy("place").cogroup(marked.groupBy("place")) \
+    return documents.withColumn("place", part).groupBy("place").cogroup(marked.groupBy("place")) \
         .applyInArrow(kept, "id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, text string") \
         .withColumnRenamed("id", id_column)

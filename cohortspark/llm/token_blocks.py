@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are taken together until a block has about this many bytes; a longer
 # text forms a block of its own.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
