@@ -34,9 +34,13 @@ def _padded(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _search(automaton: ahocorasick.Automaton, words: list[bytes], hits: set, items: set) -> None:
-    """Add the windows found in one text: their word intervals and items."""
-    text, words_before, at = _padded(words), 0, 0
+def _normalised(text: str | None) -> str:
+    return _padded((text or "").encode().translate(_FOLD).split())
+
+
+def _search(automaton: ahocorasick.Automaton, text: str, hits: set, items: set) -> None:
+    """Add the windows found in one normalised text: their word intervals and items."""
+    words_before, at = 0, 0
     for end, (length, owners) in automaton.iter(text) if len(automaton) else ():
         words_before += text.count(" ", at, end)
         at = end
@@ -44,7 +48,7 @@ def _search(automaton: ahocorasick.Automaton, words: list[bytes], hits: set, ite
         items.update(owners)
 
 
-def _result(raw: bytes, words: list[bytes], found: tuple[set, set]) -> dict:
+def _result(text: str | None, n_words: int, found: tuple[set, set]) -> dict:
     """Unite the intervals of one text and map them to the original text."""
     hits, items = found
     runs: list[list[int]] = []
@@ -53,12 +57,13 @@ def _result(raw: bytes, words: list[bytes], found: tuple[set, set]) -> dict:
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([start, end])
-    places = [match.span() for match in _WORD.finditer(raw)] if runs else []
+    raw = text.encode() if runs else b""
+    places = [match.span() for match in _WORD.finditer(raw)]
     spans = []
     for start, end in runs:
         first = len(raw[:places[start][0]].decode())
         spans.append({"start": first, "end": first + len(raw[places[start][0]:places[end - 1][1]].decode())})
-    return {"n_words": len(words), "n_hit": sum(end - start for start, end in runs), "items": sorted(items), "spans": spans}
+    return {"n_words": n_words, "n_hit": sum(end - start for start, end in runs), "items": sorted(items), "spans": spans}
 
 
 def _automata(items: DataFrame, width: int) -> Iterator[dict[str, list[str]]]:
@@ -105,14 +110,14 @@ def passage_finder(items: DataFrame, id_column: str = "item_id", text_column: st
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         only = build(parts[0].value) if len(parts) == 1 else None
         for texts in batches:
-            raws = [(text or "").encode() for text in texts.to_pylist()]
-            folded = [raw.translate(_FOLD).split() for raw in raws]
-            found = [(set(), set()) for _ in raws]
+            texts = texts.to_pylist()
+            found, sizes = [(set(), set()) for _ in texts], [0] * len(texts)
             for part in parts:
                 # Several automata are built anew for each batch, so that one is in memory at a time.
                 automaton = only or build(part.value)
-                for words, (hits, items) in zip(folded, found):
-                    _search(automaton, words, hits, items)
-            yield pa.array([_result(*row) for row in zip(raws, folded, found)], _KIND)
+                for row, text in enumerate(map(_normalised, texts)):
+                    sizes[row] = text.count(" ") - 1
+                    _search(automaton, text, *found[row])
+            yield pa.array(list(map(_result, texts, sizes, found)), _KIND)
 
     return find
