@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.session import materialize, ship_by_value
 
-# Split of text before byte pairs are merged, as byte-level vocabularies of this kind use it.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Split of text before byte pairs are merged, as byte-level vocabularies of this
+# kind use it; possessive repeats save the search from going back.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class Capacities:
