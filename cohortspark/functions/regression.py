@@ -16,13 +16,14 @@ from cohortspark.functions.stats import normal_two_sided_p, student_t_two_sided_
 Z_95 = 1.959964
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 50, tol: float = 1e-10,
+def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 50, tol: float = 1e-7,
                  start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray] | None:
     """Maximum-likelihood logistic regression by Newton-Raphson with step halving.
 
     Returns ``(beta, inverse Fisher information)`` at the fit, or ``None`` when
     no finite maximum is found (separation, singular information or no
-    convergence).
+    convergence). Only small steps end the search: where the outcomes are
+    separated the likelihood settles, but the coefficients keep growing.
     """
     n, p = x.shape
     beta = np.zeros(p) if start is None else start.astype(float).copy()
@@ -49,8 +50,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 50, tol: float =
             if value >= current - 1e-12 or scale < 1e-6:
                 break
             scale /= 2.0
-        beta, previous, current = candidate, current, value
-        if np.max(np.abs(scale * step)) < tol or abs(current - previous) < tol * (abs(current) + tol):
+        beta, current = candidate, value
+        if np.max(np.abs(scale * step)) < tol * max(1.0, np.max(np.abs(beta))):
             prob = 1.0 / (1.0 + np.exp(-(x @ beta)))
             w = prob * (1.0 - prob)
             info = x.T @ (x * w[:, None])

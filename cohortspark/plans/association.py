@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +38,9 @@ class GeneticData(AnalysisData):
         return association.variant_store(self.genotypes(chroms), variants, order)
 
     def samples(self, phenotype: str = "severe", as_of_year: int = study.DEFAULT_AS_OF_YEAR) -> DataFrame:
-        """Analysed samples with trait and covariates; persisted (one small row
-        per sample) because the design, the trait and the checks read it."""
+        """Analysed samples with trait and covariates, one small row each."""
         return association.analysed_samples(self.tables.genotypes, self.phenotype(phenotype),
-                                            self.covariates(as_of_year), COVARIATE_COLUMNS) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+                                            self.covariates(as_of_year), COVARIATE_COLUMNS)
 
 
 def genotype_ingest(spark: SparkSession, root: str) -> DataFrame:

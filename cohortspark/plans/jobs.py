@@ -56,6 +56,7 @@ def phenotyping_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     reports, the merged evidence and the severity table under ``out``.
     Returns the written paths by name."""
     sd = AnalysisData(spark, root)
+    sd.write_shared()
     paths = {name: os.path.join(out, name) for name in (
         "gp_diagnosis_ids", "case_ids", "case_prescriptions", "prescription_data_ids", "unnamed_prescriptions",
         "prescription_vocabulary", "self_report_vocabulary", "gp_class_reports", "gp_class_codelists",
@@ -101,6 +102,7 @@ def analysis_job(spark: SparkSession, root: str, out: str,
     recoded to 1/2) under ``out``. Phenotype files identical to existing ones
     are not rewritten. Returns, per file, whether it was written."""
     ad = AnalysisData(spark, root)
+    ad.write_shared()
     t = ad.tables
     status = analysis_ops.eligibility(t.linker, t.withdrawals, t.exclusions, study.DEFAULT_EXCLUSIONS)
     for name in ("excluded", "included"):

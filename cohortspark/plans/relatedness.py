@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortspark import study
 from cohortspark.operators import association, ld_scores, mixed_model
 from cohortspark.plans.association import GeneticData
+from cohortspark.session import materialize
 from cohortspark.sources.tables import PC_COLUMNS
 
 
@@ -30,12 +31,13 @@ def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float):
              .join(mod.dropDuplicates(["sample_id"]), "sample_id", "left")
              .select("sample_id", "severe", F.col("mod").cast("double").alias("mod_severe")))
     store, order = gd.store()
-    store = store.persist()
+    store = materialize(store, "variants")
     design = association.collect_design(design_df, trait, order)
     keep = association.allele_frequencies(store, min_maf).where("keep").select("variant_id")
     rows = mixed_model.model_rows(store.where("genotyped").join(keep, "variant_id", "left_semi"), design)
     models = {name: mixed_model.fit_null_model(rows, design["traits"][name], design["covariates"])
               for name in study.ANALYSED_PHENOTYPES}
+    rows.unpersist()
     return store, design, models
 
 

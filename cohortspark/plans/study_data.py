@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from cohortspark import study
 from cohortspark.functions.joins import reference_table
 from cohortspark.operators import codes as codes_ops
 from cohortspark.operators import cohort, definitions, exposure, vocabulary
+from cohortspark.session import materialize
 from cohortspark.sources.tables import CohortTables
 
 
@@ -50,10 +50,10 @@ class StudyData:
     def cases(self) -> DataFrame:
         """``(eid, icd10, self_report, gp_diagnosis)`` per case.
 
-        Persisted: every later table starts from the cases, and the set holds
-        one small row per case. Lost blocks are rebuilt from the lineage.
+        Not cached: Spark would answer later queries on the same folder from
+        the cache, even after new records have arrived.
         """
-        return cohort.ascertain_cases(self.case_evidence, study.CASE_FIELD_FLAGS).persist(StorageLevel.MEMORY_AND_DISK)
+        return cohort.ascertain_cases(self.case_evidence, study.CASE_FIELD_FLAGS)
 
     @cached_property
     def case_ids(self) -> DataFrame:
@@ -67,12 +67,8 @@ class StudyData:
 
     @cached_property
     def universe(self) -> DataFrame:
-        """Cases with at least one prescription row, whatever its content.
-
-        Persisted for the same reason as the cases: it is the spine of every
-        exposure, evidence and severity table.
-        """
-        return self.case_rx.select("eid").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        """Cases with at least one prescription row, whatever its content."""
+        return self.case_rx.select("eid").distinct()
 
     @cached_property
     def universe_ids(self) -> DataFrame:
@@ -161,14 +157,19 @@ class StudyData:
     def flags(self) -> DataFrame:
         """One row per universe person with a 0/1 column per criterion.
 
-        Persisted: the evidence, severity, exposure and report tables are all
-        projections of it. Lost blocks are rebuilt from the lineage.
+        The evidence, severity, exposure and report tables are all projections
+        of it; jobs that write several of them call ``write_shared`` first.
         """
         class_variables = [(s, v) for s, v in study.evidence_variables() if v not in study.REPEAT_CRITERIA]
         flags = definitions.person_flags(self.tagged_evidence, "gp", class_variables, study.REPEAT_CRITERIA,
                                          list(study.SOURCE_LABELS))
-        return flags.where(F.col(definitions.PRESENT) == 1).drop(definitions.PRESENT) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return flags.where(F.col(definitions.PRESENT) == 1).drop(definitions.PRESENT)
+
+    def write_shared(self) -> None:
+        """Write the cases, the universe and the flags once, for a job that
+        makes several tables from them."""
+        for name in ("cases", "universe", "flags"):
+            setattr(self, name, materialize(getattr(self, name), name))
 
     def flag_table(self, source: str, variables, out: str) -> DataFrame:
         """Dense ``(eid, drug_class, <out>)`` for one source's variables."""

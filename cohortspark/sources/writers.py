@@ -36,22 +36,25 @@ def write_id_list(df: DataFrame, column: str, path: str, mode: str = "overwrite"
 
 
 def write_by_group(df: DataFrame, group: str | Column, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """One delimited report per group, in a folder named by the group's slug
+    """One delimited report, a single sorted file, per group, in a folder named by the group's slug
     (lower case, ``_`` for spaces)."""
     group_col = F.col(group) if isinstance(group, str) else group
-    (df.withColumn("group", slug(group_col)).write.mode(mode).partitionBy("group")
+    grouped = df.withColumn("group", slug(group_col)).repartition("group").sortWithinPartitions("group", *df.columns)
+    (grouped.write.mode(mode).partitionBy("group")
      .option("sep", sep).option("header", "true").option("nullValue", "NA")
      .option("quote", "\u0000").option("escape", "\u0000")
      .csv(path))
 
 
 def content_fingerprint(df: DataFrame) -> str:
-    """Order-independent fingerprint of a table's rows: row count and the sum
-    of 64-bit row hashes, computed in one distributed aggregate."""
+    """Order-independent fingerprint of a table: column names, row count and the
+    sum of 64-bit row hashes, computed in one distributed aggregate. Hashing
+    skips nulls, so each column also says whether it is null."""
+    values = [value for c in df.columns for value in (F.col(c).isNull(), F.col(c))]
     row = df.agg(F.count("*").alias("n"),
-                 F.coalesce(F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")),
+                 F.coalesce(F.sum(F.xxhash64(*values).cast("decimal(38,0)")),
                             F.lit(0)).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
+    return f"{','.join(df.columns)}:{row['n']}:{row['h']}"
 
 
 def write_delimited_once(df: DataFrame, path: str, sep: str = " ", null_value: str = "NA") -> bool:
@@ -64,7 +67,7 @@ def write_delimited_once(df: DataFrame, path: str, sep: str = " ", null_value: s
     """
     spark = df.sparkSession
     marker = f"{path}.fingerprint"
-    fingerprint = content_fingerprint(df)
+    fingerprint = f"{content_fingerprint(df)}:{sep!r}:{null_value!r}"
     if path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, marker):
         previous = spark.read.text(marker).first()
         if previous is not None and previous[0] == fingerprint:

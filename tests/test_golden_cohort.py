@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.plans import analysis, phenotyping
@@ -56,3 +58,18 @@ def test_merged_evidence_has_every_criterion(spark, cohort_dir):
         per_person[r.eid] = per_person.get(r.eid, 0) + 1
         assert r.positive in (0, 1)
     assert set(per_person.values()) == {46}
+
+
+def test_new_records_show_in_the_same_session(spark):
+    folder = write_cohort(spark, tempfile.mkdtemp(prefix="golden-cohort-"))
+    before = {r.eid for r in phenotyping.case_ascertainment(spark, folder).collect()}
+    phenotyping.severity_definitions(spark, folder).collect()
+    # A case's slot record again, for a person who isn't in the cohort yet.
+    path = f"{folder}/coded_slots.parquet"
+    records = pq.read_table(path)
+    record = records.filter(pc.and_(pc.equal(records["field_id"], 20002), pc.equal(records["code"], "1452"))).slice(0, 1)
+    pq.write_table(record.set_column(record.schema.get_field_index("eid"), record.schema.field("eid"), [[9999]]), f"{path}/part-new.parquet")
+    people = pq.read_table(f"{folder}/participants.parquet").slice(0, 1)
+    pq.write_table(people.set_column(people.schema.get_field_index("eid"), people.schema.field("eid"), [[9999]]),
+                   f"{folder}/participants.parquet/part-new.parquet")
+    assert {r.eid for r in phenotyping.case_ascertainment(spark, folder).collect()} == before | {9999}

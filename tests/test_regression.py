@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from cohortspark.functions import regression
 from cohortspark.functions.stats import normal_two_sided_p, student_t_two_sided_p
@@ -35,6 +36,17 @@ def test_logistic_separation_fails():
     assert regression.fit_logistic(np.column_stack([np.ones_like(g), g]), y) is None
 
 
+@pytest.mark.parametrize("n", [1_000, 20_000])
+def test_logistic_without_cases_among_carriers_fails(n):
+    rng = np.random.default_rng(n)
+    carrier = rng.random(n) < 0.01
+    x = np.column_stack([np.ones(n), carrier, rng.normal(size=(n, 12))])
+    y = ((rng.random(n) < 0.3) & ~carrier).astype(float)
+    assert regression.fit_logistic(x, y) is None
+    y[np.flatnonzero(carrier)[0]] = 1
+    assert regression.fit_logistic(x, y) is not None
+
+
 def test_logistic_matches_gradient_zero_with_covariates():
     rng = np.random.default_rng(7)
     n = 400

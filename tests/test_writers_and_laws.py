@@ -35,6 +35,21 @@ def test_write_once_skips_identical_output(spark):
     assert writers.write_delimited_once(changed, target) is True
 
 
+def test_write_once_sees_a_value_that_moved_to_another_column(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="writers-"), "moved")
+    assert writers.write_delimited_once(spark.createDataFrame([(None, 1)], "a int, b int"), target)
+    assert writers.write_delimited_once(spark.createDataFrame([(1, None)], "a int, b int"), target)
+    assert writers.write_delimited_once(spark.createDataFrame([(1, None)], "a int, c int"), target)
+
+
+def test_each_group_gets_one_file(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="writers-"), "groups")
+    rows = spark.range(100).selectExpr("concat('Class ', id % 3) as drug_class", "id").repartition(4)
+    writers.write_by_group(rows, "drug_class", target)
+    for group in ("class_0", "class_1", "class_2"):
+        assert len([f for f in os.listdir(os.path.join(target, f"group={group}")) if f.startswith("part-")]) == 1
+
+
 def test_id_list_and_groups(spark):
     folder = tempfile.mkdtemp(prefix="writers-")
     ids = spark.createDataFrame([(3,), (1,), (None,)], "eid long")
