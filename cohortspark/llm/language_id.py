@@ -35,9 +35,10 @@ _PIECE = 256
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
 
-def suffix_automaton(text: bytes) -> np.ndarray:
-    """Transitions of the suffix automaton of ``text``: [state, byte] -> state,
-    -1 where no such substring exists."""
+def suffix_automaton(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix automaton of ``text``: each byte's column, and transitions
+    [state, column] -> state, -1 where no such substring exists. Bytes that
+    don't occur in the text share the last column."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for byte in text:
@@ -62,13 +63,16 @@ def suffix_automaton(text: bytes) -> np.ndarray:
             link[target] = copy
             target = copy
         link[new] = target
-    table = np.full((len(moves), 256), -1, np.int32)
+    letters = sorted(moves[0])
+    columns = np.full(256, len(letters), np.int32)
+    columns[letters] = np.arange(len(letters))
+    table = np.full((len(moves), len(letters) + 1), -1, np.int32)
     for state, out in enumerate(moves):
-        table[state, list(out)] = list(out.values())
-    return table
+        table[state, columns[list(out)]] = list(out.values())
+    return columns, table
 
 
-def phrase_counts(column: pa.Array, tables: list[np.ndarray]) -> Iterator[np.ndarray]:
+def phrase_counts(column: pa.Array, automata: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
     """For each block of texts: phrases needed, [text, language]."""
     for low, high, data, offsets in text_blocks(column, BLOCK_BYTES):
         # Runs of blanks count once, so that layout has no say.
@@ -86,18 +90,19 @@ def phrase_counts(column: pa.Array, tables: list[np.ndarray]) -> Iterator[np.nda
         order = np.argsort(-sizes, kind="stable")
         owner, starts, sizes = owner[order], starts[order], sizes[order]
         open_pieces = np.searchsorted(-sizes, -np.arange(_PIECE), "left")
-        counts = np.zeros((high - low, len(tables)))
-        for language, table in enumerate(tables):
-            flat, first = table.reshape(-1), np.maximum(table[0], 0)
+        counts = np.zeros((high - low, len(automata)))
+        for language, (columns, table) in enumerate(automata):
+            flat, first, width = table.reshape(-1), np.maximum(table[0], 0), table.shape[1]
+            letters = columns[data]
             state = np.zeros(len(owner), np.int32)
             phrases = np.ones(len(owner), np.int32)
             for at in range(int(sizes[0]) if len(sizes) else 0):
                 n = open_pieces[at]
-                byte = data[starts[:n] + at]
-                then = flat[state[:n] * 256 + byte]
+                letter = letters[starts[:n] + at]
+                then = flat[state[:n] * width + letter]
                 ends = then < 0
                 phrases[:n] += ends
-                state[:n] = np.where(ends, first[byte], then)
+                state[:n] = np.where(ends, first[letter], then)
             counts[:, language] = np.bincount(owner, phrases, high - low)
         yield counts
 
@@ -138,10 +143,10 @@ def language_detector(labelled: DataFrame, text_column: str = "text", lang_colum
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = [suffix_automaton(text) for text in references.values()]
+        automata = [suffix_automaton(text) for text in references.values()]
         for texts in batches:
             letters = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
-            counts = np.concatenate([np.zeros((0, len(names))), *phrase_counts(texts, tables)])
+            counts = np.concatenate([np.zeros((0, len(names))), *phrase_counts(texts, automata)])
             if not names:
                 best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             else:
