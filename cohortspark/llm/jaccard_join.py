@@ -62,10 +62,12 @@ def _frequent(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
     """
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), width))
-            found, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            keep = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(counts[keep].astype(np.int64))], ["shingle", "n"])
+            # Sorted in place, and only what repeats is counted: a batch holds millions of shingles.
+            shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), width)])
+            shingles.sort()
+            equal = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
+            found, counts = np.unique(shingles[equal[1:len(shingles) + 1] | equal[:len(shingles)]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["shingle", "n"])
 
     counts = materialize(documents.select("text").mapInArrow(repeated, "shingle long, n long")
                          .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 7"), "frequent")

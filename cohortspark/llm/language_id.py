@@ -145,7 +145,7 @@ def language_detector(labelled: DataFrame, text_column: str = "text", lang_colum
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automata = [suffix_automaton(text) for text in references.values()]
         for texts in batches:
-            letters = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
+            letters = np.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], bool)
             counts = np.concatenate([np.zeros((0, len(names))), *phrase_counts(texts, automata)])
             if not names:
                 best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
