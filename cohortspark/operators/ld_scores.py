@@ -1,15 +1,10 @@
-"""Linkage-disequilibrium scores and LD-score regression.
+"""Calibration of association statistics against linkage-disequilibrium scores.
 
-An LD score is the sum of squared correlations between a variant and every
-variant within a window on its chromosome (itself included). Pairs are
-formed by a band join on (chromosome, position window): the window is part
-of the definition, and the number of partners of a variant is fixed by
-marker density, not by the number of samples. Correlations are computed in
-Arrow batches from the two dosage vectors of each pair.
-
-The regression of association chi-square statistics on LD scores
-(intercept and slope by weighted least squares) is a single aggregate of
-sums.
+A variant's LD score says how much of its neighbourhood it speaks for. Where
+a trait has many small causes, chi-square statistics rise with the LD score;
+inflation by population structure does not. The intercept of the regression
+of one on the other measures that inflation, and dividing by it removes it.
+The scores come from a reference panel, matched by chromosome and position.
 """
 
 from __future__ import annotations
@@ -22,58 +17,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.functions import stats
 from cohortspark.session import ship_by_value
 
-ship_by_value(sys.modules[__name__])
+ship_by_value(stats, sys.modules[__name__])
+
+# Median of the chi-square distribution with one degree of freedom.
+CHI2_MEDIAN = 0.454936
 
 
-def _r2(a, b) -> float:
-    x, y = np.asarray(a, dtype=float), np.asarray(b, dtype=float)
-    ok = ~(np.isnan(x) | np.isnan(y))
-    if ok.sum() < 3:
-        return 0.0
-    x, y = x[ok] - x[ok].mean(), y[ok] - y[ok].mean()
-    denom = float(np.sqrt((x @ x) * (y @ y)))
-    return float((x @ y) / denom) ** 2 if denom > 0 else 0.0
+def with_ld_scores(results: DataFrame, scores: DataFrame) -> DataFrame:
+    """``results`` with the ``ld_score`` of their position, null without one.
+    Variants that share a position share its score."""
+    return results.join(scores.select("chrom", "pos", "ld_score").dropDuplicates(["chrom", "pos"]), ["chrom", "pos"], "left")
 
 
-def ld_scores(store: DataFrame, window_bp: int) -> DataFrame:
-    """``chrom, pos, variant_id, ld_score`` for every variant with dosages."""
-    left = store.select("variant_id", "chrom", "pos", F.col("dosages").alias("a"),
-                        F.floor(F.col("pos") / F.lit(window_bp)).alias("bin"))
-    # Partners lie in the same or the neighbouring position bin, so the band
-    # join is an equi-join on (chrom, bin) after a three-way fan-out.
-    right = store.select(F.col("variant_id").alias("other"), "chrom", F.col("pos").alias("other_pos"),
-                         F.col("dosages").alias("b"),
-                         F.explode(F.array(*[F.floor(F.col("pos") / F.lit(window_bp)) + F.lit(k)
-                                             for k in (-1, 0, 1)])).alias("bin"))
-    pairs = left.join(right, ["chrom", "bin"]).where(F.abs(F.col("pos") - F.col("other_pos")) <= F.lit(window_bp))
+def ld_regression(scored: DataFrame, *by: str) -> DataFrame:
+    """Per group: variants with both values, mean ``chi2``, genomic-control
+    lambda, and the weighted least-squares line of ``chi2`` on ``ld_score``
+    (weights ``1 / max(ld_score, 1)``). Intercept and slope are null with
+    fewer than two distinct scores."""
+    weight, score, chi2 = F.lit(1.0) / F.greatest("ld_score", F.lit(1.0)), F.col("ld_score"), F.col("chi2")
+    sums = scored.where("chi2 is not null and ld_score is not null").groupBy(*by).agg(
+        F.count("*").alias("n_variants"), F.avg("chi2").alias("mean_chi2"),
+        (F.percentile_approx("chi2", 0.5, 100000) / F.lit(CHI2_MEDIAN)).alias("lambda_gc"),
+        (F.min("ld_score") < F.max("ld_score")).alias("varied"), F.sum(weight).alias("w"),
+        F.sum(weight * score).alias("x"), F.sum(weight * score * score).alias("xx"),
+        F.sum(weight * chi2).alias("y"), F.sum(weight * score * chi2).alias("xy"))
+    slope = F.when(F.col("varied"), F.expr("(w * xy - x * y) / (w * xx - x * x)"))
+    return sums.withColumn("slope", slope).select(*by, "n_variants", "mean_chi2", "lambda_gc",
+                                                  F.expr("(y - slope * x) / w").alias("intercept"), "slope")
 
-    def correlate(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"variant_id": pdf["variant_id"], "chrom": pdf["chrom"], "pos": pdf["pos"],
-                                "r2": [_r2(a, b) for a, b in zip(pdf["a"], pdf["b"])]})
 
-    schema = T.StructType([T.StructField("variant_id", T.StringType()), T.StructField("chrom", T.StringType()),
-                           T.StructField("pos", T.LongType()), T.StructField("r2", T.DoubleType())])
-    return (pairs.select("variant_id", "chrom", "pos", "a", "b").mapInPandas(correlate, schema)
-            .groupBy("variant_id", "chrom", "pos").agg(F.sum("r2").alias("ld_score")))
+@F.pandas_udf(T.DoubleType())
+def chi2_p(chi2: pd.Series) -> pd.Series:
+    """Upper tail of the chi-square distribution with one degree of freedom."""
+    return pd.Series(stats.normal_two_sided_p(np.sqrt(chi2.to_numpy(dtype=float))))
 
 
-def calibrate(stats: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row: variants matched, mean chi-square, genomic-control lambda and
-    the LD-score regression intercept and slope (weights ``1 / ld_score``)."""
-    chi2 = (F.col("z") * F.col("z")).alias("chi2")
-    matched = (stats.select("chrom", "pos", chi2)
-               .join(scores.select("chrom", "pos", "ld_score"), ["chrom", "pos"])
-               .withColumn("w", F.lit(1.0) / F.greatest(F.col("ld_score"), F.lit(1.0))))
-    s = matched.agg(
-        F.count("*").alias("n_variants"), F.avg("chi2").alias("mean_chi2"),
-        (F.percentile_approx("chi2", 0.5, 100000) / F.lit(0.454936)).alias("lambda_gc"),
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("ld_score")).alias("swl"),
-        F.sum(F.col("w") * F.col("ld_score") * F.col("ld_score")).alias("swll"),
-        F.sum(F.col("w") * F.col("chi2")).alias("swc"), F.sum(F.col("w") * F.col("ld_score") * F.col("chi2")).alias("swlc"))
-    det = F.col("sw") * F.col("swll") - F.col("swl") * F.col("swl")
-    slope = F.when(det != 0, (F.col("sw") * F.col("swlc") - F.col("swl") * F.col("swc")) / det)
-    intercept = F.when(det != 0, (F.col("swc") * F.col("swll") - F.col("swl") * F.col("swlc")) / det)
-    return s.select("n_variants", "mean_chi2", "lambda_gc", intercept.alias("intercept"), slope.alias("slope"))
+def calibrated(results: DataFrame, scores: DataFrame, group: str) -> DataFrame:
+    """Results with ``ld_score``, the ``intercept`` of their group, ``chi2``
+    divided by it and its p-value; both are null unless the intercept is
+    positive. ``results`` is read twice and should be a written table."""
+    scored = with_ld_scores(results, scores)
+    # One row per group, that is, per analysed trait.
+    intercepts = F.broadcast(ld_regression(scored, group).select(group, "intercept"))
+    fixed = F.when(F.col("intercept") > 0, F.col("chi2") / F.col("intercept"))
+    return scored.join(intercepts, group, "left").withColumn("chi2_calibrated", fixed) \
+        .withColumn("p_calibrated", F.when(F.col("chi2_calibrated").isNotNull(), chi2_p("chi2_calibrated")))

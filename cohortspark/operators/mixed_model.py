@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import sys
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -94,11 +95,14 @@ def kernel_products(rows: DataFrame, u: np.ndarray, n_variants: int, by_chrom: b
         v = shared.value
         acc: dict[str, np.ndarray] = {}
         trace = 0.0
-        for row in it:
-            z = np.asarray(row.z)
-            key = row.chrom if by_chrom else ""
-            acc[key] = acc.get(key, 0.0) + np.outer(z, z @ v)
-            trace += float(z @ z)
+        # Few rows at a time: one matrix product each, in about 32 MB.
+        for lot in batched(it, max(1, (4 << 20) // len(v))):
+            keys = [row.chrom if by_chrom else "" for row in lot]
+            z = np.array([row.z for row in lot])
+            for key in set(keys):
+                own = z[[k == key for k in keys]]
+                acc[key] = acc.get(key, 0.0) + own.T @ (own @ v)
+            trace += float(np.sum(z * z))
         yield acc, trace
 
     def merge(a, b):
@@ -108,13 +112,18 @@ def kernel_products(rows: DataFrame, u: np.ndarray, n_variants: int, by_chrom: b
         return out, a[1] + b[1]
 
     sums, trace = rows.rdd.mapPartitions(partial).treeReduce(merge)
+    shared.destroy()
     scaled = {k: np.asarray(v) / n_variants for k, v in sums.items()}
     return (scaled if by_chrom else scaled.get("", np.zeros_like(u))), trace / n_variants
 
 
 def fit_null_model(rows: DataFrame, y: np.ndarray, covariates: np.ndarray, probes: int = 20, seed: int = 1,
-                   tol: float = 1e-8, max_iter: int = 200) -> dict:
-    """Variance components, ``V^-1 y`` and per-chromosome genetic predictions."""
+                   tol: float = 1e-8) -> dict:
+    """Variance components, ``V^-1 y`` and per-chromosome genetic predictions.
+
+    Raises an error where the conjugate gradients don't converge within as
+    many steps as there are samples, which suffice in exact arithmetic.
+    """
     project, q = covariate_projector(covariates)
     yr = project(np.asarray(y, dtype=float))
     n = yr.shape[0]
@@ -143,7 +152,9 @@ def fit_null_model(rows: DataFrame, y: np.ndarray, covariates: np.ndarray, probe
     rs = float(residual @ residual)
     iterations = 0
     norm_y = float(yr @ yr)
-    while rs > tol * tol * norm_y and iterations < max_iter:
+    while rs > tol * tol * norm_y:
+        if iterations >= n:
+            raise RuntimeError(f"the mixed model has not converged after {iterations} steps")
         vd = sigma_g * kernel_products(rows, direction[:, None], m)[0][:, 0] + sigma_e * direction
         step = rs / float(direction @ vd)
         alpha = alpha + step * direction

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortspark import study
 from cohortspark.operators import analysis as analysis_ops
 from cohortspark.operators import quality, vocabulary
-from cohortspark.plans import association, phenotyping
+from cohortspark.plans import association, phenotyping, relatedness
 from cohortspark.plans.analysis import AnalysisData
 from cohortspark.session import materialize
 from cohortspark.sources import writers
@@ -128,8 +128,8 @@ def association_job(spark: SparkSession, root: str, out: str, chroms: list[str],
                     min_maf: float = study.DEFAULT_MIN_MAF) -> list[str]:
     """Write the variant-major genotype store (partitioned by chromosome, with
     its sample order), the logistic scan one chromosome at a time (resuming
-    at the first chromosome without results) and the compressed linear-scan
-    results. Returns the chromosomes scanned in this run."""
+    at the first chromosome without results) and the compressed results of
+    the linear scan and, per phenotype, of the calibrated mixed model. Returns the chromosomes scanned in this run."""
     store_path = os.path.join(out, "genotype_store")
     if not writers.path_exists(spark, os.path.join(store_path, "samples", "_SUCCESS")):
         association.write_genotype_store(spark, root, store_path)
@@ -138,4 +138,7 @@ def association_job(spark: SparkSession, root: str, out: str, chroms: list[str],
     linear_path = os.path.join(out, "linear")
     if not writers.path_exists(spark, os.path.join(linear_path, "phenotype=mod_severe", "_SUCCESS")):
         association.write_linear_results(spark, root, linear_path, as_of_year, min_maf)
+    mixed_path = os.path.join(out, "mixed_model")
+    if not writers.path_exists(spark, os.path.join(mixed_path, "_SUCCESS")):
+        relatedness.write_mixed_model_results(spark, root, mixed_path, as_of_year, min_maf)
     return done

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import study
 from cohortspark.operators import association, ld_scores, mixed_model
-from cohortspark.plans.association import GeneticData
+from cohortspark.plans.association import GeneticData, logistic_scan
 from cohortspark.session import materialize
 from cohortspark.sources.tables import PC_COLUMNS
 
@@ -75,18 +75,27 @@ def lmm_scan(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_
     return out
 
 
-def ld_score_calibration(spark: SparkSession, root: str, window_bp: int = 1_000_000,
-                         as_of_year: int = study.DEFAULT_AS_OF_YEAR, min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
-    """LD-score regression of the logistic scan's chi-square statistics.
+def ld_score_calibration(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
+                         min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
+    """LD-score regression of the logistic scan's chi-square statistics: how
+    much of their inflation is due to population structure (intercept)."""
+    gd = GeneticData(spark, root)
+    results = logistic_scan(spark, root, as_of_year, min_maf).withColumn("chi2", F.col("z") * F.col("z"))
+    return ld_scores.ld_regression(ld_scores.with_ld_scores(results, gd.tables.ld_scores))
 
-    LD scores are computed in-sample from the genotype store (sum of r^2 with
-    every variant within ``window_bp`` on the same chromosome) and matched
-    to the statistics by chromosome and position.
-    """
-    from cohortspark.plans.association import logistic_scan
 
-    gd = GeneticData(spark, root)
-    store, order = gd.store()
-    scores = ld_scores.ld_scores(store.where(F.col("dosages").isNotNull()), window_bp)
-    stats = logistic_scan(spark, root, as_of_year, min_maf).where(F.col("status") == "ok")
-    return ld_scores.calibrate(stats, scores)
+def lmm_calibrated_results(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
+                           min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
+    """Mixed-model statistics of both phenotypes, corrected for the inflation
+    that their regression on reference LD scores shows."""
+    results = materialize(lmm_scan(spark, root, as_of_year, min_maf), "mixed_model_results")
+    return ld_scores.calibrated(results, GeneticData(spark, root).tables.ld_scores, "phenotype").select(
+        "phenotype", "variant_id", F.col("chi2").alias("chisq"), "ld_score", "intercept",
+        F.col("chi2_calibrated").alias("chisq_calibrated"), "p_calibrated")
+
+
+def write_mixed_model_results(spark: SparkSession, root: str, out: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
+                              min_maf: float = study.DEFAULT_MIN_MAF) -> None:
+    """Calibrated mixed-model results as gzip-compressed text, a folder per phenotype."""
+    (lmm_calibrated_results(spark, root, as_of_year, min_maf).write.mode("overwrite").partitionBy("phenotype")
+     .option("sep", "\t").option("header", "true").option("nullValue", "NA").option("compression", "gzip").csv(out))

@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pcs": _struct(("fid", _S), ("iid", _S), *[(c, _D) for c in PC_COLUMNS]),
     "variants": _struct(("variant_id", _S), ("chrom", _S), ("pos", _L), ("ref", _S), ("alt", _S),
                         ("array_index", _I), ("info", _D), ("genotyped", _B)),
+    "ld_scores": _struct(("chrom", _S), ("pos", _L), ("ld_score", _D)),
     "genotypes": _struct(("sample_id", _S), ("chrom", _S), ("dosages", T.ArrayType(T.FloatType(), True))),
 }
 

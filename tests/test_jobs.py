@@ -36,3 +36,4 @@ def test_association_job_resumes(spark, small_dir):
     assert jobs.association_job(spark, small_dir, out, ["1", "2", "3"]) == ["3"]
     gz = [f for f in os.listdir(os.path.join(out, "linear", "phenotype=mod_severe")) if f.endswith(".gz")]
     assert gz
+    assert {"phenotype=severe", "phenotype=mod_severe"} <= set(os.listdir(os.path.join(out, "mixed_model")))

@@ -1,4 +1,4 @@
-"""The distributed mixed-model fit agrees with a dense NumPy solution."""
+"""The distributed mixed-model fit and scan agree with dense NumPy solutions."""
 
 from __future__ import annotations
 
@@ -29,3 +29,23 @@ def test_null_fit_matches_dense_solution(spark):
     loco = mixed_model.loco_residual(model, "1")
     assert np.allclose(loco, yr - model["predictions"]["2"], atol=1e-9)
     assert 0.0 <= model["sigma_g"] and model["sigma_e"] > 0
+
+
+def test_scan_matches_least_squares_on_the_residual(spark):
+    rng = np.random.default_rng(7)
+    n = 60
+    covariates, y = rng.normal(size=(n, 2)), rng.normal(size=n)
+    project, _ = mixed_model.covariate_projector(covariates)
+    model = {"y": project(y), "predictions": {"1": project(rng.normal(size=n)), "2": project(rng.normal(size=n))}}
+    dosages = rng.integers(0, 3, size=(3, n)).astype(float)
+    dosages[2] = 0.0
+    rows = [(f"v{j}", str(j + 1), j, "A", [float(d) for d in dosages[j]]) for j in range(3)]
+    store = spark.createDataFrame(rows, "variant_id string, chrom string, pos long, alt string, dosages array<float>")
+    found = {r.variant_id: r for r in mixed_model.lmm_scan(store, {"idx": np.arange(n), "covariates": covariates}, model, 0.01).collect()}
+    assert set(found) == {"v0", "v1"}
+    for j, other in enumerate(("2", "1")):
+        x = np.column_stack([dosages[j], np.ones(n), covariates])
+        target = model["y"] - model["predictions"][other]
+        beta, rss, *_ = np.linalg.lstsq(x, target, rcond=None)
+        se = np.sqrt(rss[0] / (n - 4) * np.linalg.inv(x.T @ x)[0, 0])
+        assert np.isclose(found[f"v{j}"].beta, beta[0]) and np.isclose(found[f"v{j}"].se, se)
