@@ -29,20 +29,15 @@ from pyspark.sql import types as T
 # long form of the class sheet) stay within a small multiple of their inputs.
 REFERENCE_MAX_INPUT_BYTES = 64 << 20
 
-_FILE_BYTES: dict[str, int] = {}
-
 
 def _input_bytes(spark: SparkSession, files: Sequence[str]) -> int:
-    """Total size of ``files``, from file-system metadata (no Spark job);
-    sizes are remembered per file."""
+    """Total size of ``files`` now, from file-system metadata (no Spark job)."""
     total = 0
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in files:
-        if name not in _FILE_BYTES:
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            _FILE_BYTES[name] = int(path.getFileSystem(conf).getFileStatus(path).getLen())
-        total += _FILE_BYTES[name]
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
     return total
 
 
