@@ -156,4 +156,5 @@ def language_detector(labelled: DataFrame, text_column: str = "text", lang_colum
             yield pa.StructArray.from_arrays([pa.array(np.where(letters, best, UNKNOWN), pa.string()),
                                               pa.array(np.where(letters, score, 0.0), pa.float64())], ["lang", "score"])
 
-    return detect
+    # Marked so that Spark parses each text once, however often the result is used.
+    return detect.asNondeterministic()

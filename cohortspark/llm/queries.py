@@ -16,17 +16,22 @@ from cohortspark.llm.chat_format import formatted_conversations, formatted_text,
 from cohortspark.llm.decontamination import passage_finder
 from cohortspark.llm.jaccard_join import similar_documents
 from cohortspark.llm.language_id import language_detector
+from cohortspark.llm.merkle_manifest import merkle_manifest, root_of, row_digest
 from cohortspark.llm.nearest_neighbours import nearest
 from cohortspark.llm.packing import packed_sequences
+from cohortspark.llm.quality_rules import judged_documents
 from cohortspark.llm.secret_scan import STRONG, find_secrets
 from cohortspark.llm.substring_dedup import without_repeats
+from cohortspark.llm.token_alignment import token_alignments, with_link_counts
 from cohortspark.llm.toxicity import toxicity_scorer
 from cohortspark.llm.url_filter import judged_urls
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 # Verdicts by host and path; the longest that fits a URL decides.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 TOXIC_FROM = 0.3
+DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +123,38 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity_scorer(documents, _table(spark, folder, "labels").where(_fold(4) != 2))
     return documents.select("doc_id", (_fold(4) == 2).alias("held_out"), score("text").alias("score")) \
         .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def manifest_digests(documents: DataFrame) -> DataFrame:
+    """Digests and proofs of all documents, and whether a proof notices lost line ends.
+
+    Half of the documents, by id, are checked without their line ends; their
+    proofs must then lead elsewhere than to the root.
+    """
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = documents.select(*DOCUMENT_COLUMNS, row_digest(*DOCUMENT_COLUMNS[:-1], altered).alias("checked"))
+    siblings = F.array_join(F.transform("proof", lambda step: step["siblings"]), "")
+    return merkle_manifest(checked, DOCUMENT_COLUMNS, also=["checked"]) \
+        .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), root_of(F.col("checked"), F.col("proof")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents: one root, and a proof for each."""
+    return manifest_digests(_table(spark, folder, "documents"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, and how well they match."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignments(_table(spark, folder, "documents"), os.path.join(tokenizers, TOKENIZER_FILE), os.path.join(tokenizers, PIECE_FILE))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is worth keeping."""
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return judged_documents(_table(spark, folder, "documents"), trusted) \
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
