@@ -1,148 +1,42 @@
-"""Genotype store and per-variant association scans.
-
-Genotype dosages arrive sample-major: one row per sample and chromosome, an
-array with one dosage per variant of that chromosome. Association tests need
-them variant-major: one vector per variant over all samples. The transpose
-is one shuffle of array slices, keyed by ``(chrom, block)`` where a block is
-a fixed run of variants, so each group holds ``samples x block`` values and
-its memory is bounded by the block size rather than by the data.
-
-Scans then map over variant rows in Arrow batches. The covariate design of
-the analysed samples (``samples x 14`` doubles) is the only broadcast; its
-size is checked before it is shipped. No variant-by-sample row is ever
-materialised.
+"""Per-variant association scans over the stored genotype tiles.
+
+A tile meets the design of its own block of samples, and only sums over those
+samples leave the task. The sums of all blocks add up to a variant's fit, so no
+task, broadcast or driver holds more than a block, however large the cohort is.
+Least squares needs one pass. The logistic model takes one pass per Newton
+step; where a cohort fits in one block, a task takes all steps by itself.
+
+Several analyses (``series``: traits, cohorts) go through one scan together.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortspark.functions import regression, stats
-from cohortspark.session import ship_by_value
+from cohortspark.functions.joins import reference_table
+from cohortspark.operators.genotypes import TILE_SAMPLES
+from cohortspark.session import materialize, ship_by_value
 
 # The functions below run in Python workers; they travel with their tasks, so
 # executors need no installed copy of the package.
 ship_by_value(stats, regression, sys.modules[__name__])
 
-STORE_SCHEMA = T.StructType([
-    T.StructField("chrom", T.StringType()),
-    T.StructField("array_index", T.IntegerType()),
-    T.StructField("dosages", T.ArrayType(T.FloatType())),
-    T.StructField("n_called", T.LongType()),
-    T.StructField("n_missing", T.LongType()),
-    T.StructField("dosage_sum", T.DoubleType()),
-])
-
-# Largest number of analysed samples whose design is broadcast to the scans.
-MAX_DESIGN_SAMPLES = 5_000_000
-
-
-def sample_order(genotypes: DataFrame) -> DataFrame:
-    """``(sample_id, sample_idx)``: genotyped samples numbered 0.. in binary
-    order of their IDs. The numbering is the order of every dosage vector of
-    the variant-major store; it is assigned by a distributed sort and
-    ``zipWithIndex``, never on the driver."""
-    ids = genotypes.select("sample_id").distinct().orderBy("sample_id")
-    spark = genotypes.sparkSession
-    indexed = ids.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    # Persisted: the numbering is read by the transpose and by every design
-    # built against it, and must not be recomputed in between.
-    return spark.createDataFrame(indexed, "sample_id string, sample_idx int").persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _block_size(n_samples: int, target_bytes: int) -> int:
-    return max(1, min(4096, target_bytes // max(1, 4 * n_samples)))
-
-
-def variant_major(genotypes: DataFrame, order: DataFrame, n_samples: int,
-                  target_group_bytes: int = 64 << 20) -> DataFrame:
-    """Transpose sample-major dosage arrays into one row per variant.
-
-    Output ``(chrom, array_index, dosages, n_called, n_missing, dosage_sum)``:
-    ``dosages[sample_idx]`` is that sample's dosage, NaN when missing or when
-    the sample has no row for the chromosome; ``n_missing`` counts samples
-    with a row but a null dosage. Copies of a (sample, chromosome) row count
-    once. Variants beyond every array give no row.
-    """
-    block = _block_size(n_samples, target_group_bytes)
-    rows = genotypes.join(order, "sample_id").select(
-        "chrom", "sample_idx", "dosages",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.size("dosages") / F.lit(block)).cast("int") - 1)))
-        .alias("block"))
-    sliced = rows.where(F.size("dosages") > 0).select(
-        "chrom", "block", "sample_idx",
-        F.slice("dosages", F.col("block") * F.lit(block) + 1, F.lit(block)).alias("values"))
-
-    def transpose(table: pa.Table) -> pa.Table:
-        # Copies of a (sample, chromosome) row carry the same values: keep one.
-        idx_all = table.column("sample_idx").to_numpy()
-        _, first = np.unique(idx_all, return_index=True)
-        table = table.take(pa.array(np.sort(first)))
-        idx = table.column("sample_idx").to_numpy()
-        values = table.column("values").combine_chunks()
-        lengths = pc.list_value_length(values).to_numpy(zero_copy_only=False)
-        width = int(lengths.max())
-        flat = pc.fill_null(pc.list_flatten(values), np.nan).to_numpy(zero_copy_only=False).astype(np.float32)
-        matrix = np.full((n_samples, width), np.nan, dtype=np.float32)
-        present = np.zeros((n_samples, width), dtype=bool)
-        if (lengths == width).all():
-            matrix[idx] = flat.reshape(len(idx), width)
-            present[idx] = True
-        else:
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            for row, sample in enumerate(idx):
-                matrix[sample, :lengths[row]] = flat[offsets[row]:offsets[row + 1]]
-                present[sample, :lengths[row]] = True
-        called = ~np.isnan(matrix)
-        base = int(table.column("block")[0].as_py()) * block
-        return pa.table({
-            "chrom": pa.array([table.column("chrom")[0].as_py()] * width, pa.string()),
-            "array_index": pa.array(np.arange(base, base + width, dtype=np.int32)),
-            "dosages": pa.FixedSizeListArray.from_arrays(pa.array(matrix.T.reshape(-1)), n_samples).cast(
-                pa.list_(pa.float32())),
-            "n_called": pa.array(called.sum(axis=0).astype(np.int64)),
-            "n_missing": pa.array((present & ~called).sum(axis=0).astype(np.int64)),
-            "dosage_sum": pa.array(np.where(called, matrix, 0.0).astype(np.float64).sum(axis=0)),
-        })
-
-    return sliced.groupBy("chrom", "block").applyInArrow(transpose, STORE_SCHEMA)
-
-
-def variant_store(genotypes: DataFrame, variants: DataFrame,
-                  order: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The variant-major store joined to variant annotations, and its sample order.
-
-    Every variant of ``variants`` gets a row; one that no array covers has a
-    null dosage vector and zero counts. ``order`` defaults to the numbering
-    of the samples of ``genotypes``; pass the numbering of the full table
-    when ``genotypes`` holds some chromosomes only.
-    """
-    order = order if order is not None else sample_order(genotypes)
-    n_samples = order.count()
-    store = variant_major(genotypes, order, n_samples)
-    joined = (variants.join(store, ["chrom", "array_index"], "left")
-              .select("variant_id", "chrom", "pos", "ref", "alt", "array_index", "info", "genotyped", "dosages",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_called", "n_missing")],
-                      F.coalesce("dosage_sum", F.lit(0.0)).alias("dosage_sum")))
-    return joined, order
-
-
-def allele_frequencies(store: DataFrame, min_maf: float) -> DataFrame:
-    """``variant_id, chrom, n_called, af, maf, keep`` from the store's counts."""
+_TILE = ["series", "chrom", "first"]
+
+
+def allele_frequencies(counted: DataFrame, min_maf: float, *also: str) -> DataFrame:
+    """``variant_id, chrom, n_called, af, maf, keep`` and the columns ``also`` of counted variants."""
     af = F.when(F.col("n_called") > 0, F.col("dosage_sum") / (F.lit(2.0) * F.col("n_called")))
-    return (store.select("variant_id", "chrom", "n_called", af.alias("af"))
-            .select("variant_id", "chrom", "n_called", "af", F.least("af", F.lit(1.0) - F.col("af")).alias("maf"))
+    return (counted.select("variant_id", "chrom", "n_called", *also, af.alias("af"))
+            .select("variant_id", "chrom", "n_called", *also, "af", F.least("af", F.lit(1.0) - F.col("af")).alias("maf"))
             .withColumn("keep", F.coalesce(F.col("maf") >= F.lit(float(min_maf)), F.lit(False))))
 
 
@@ -165,125 +59,132 @@ def design_matrix(samples: DataFrame, pc_columns: Sequence[str]) -> DataFrame:
         F.col("age").cast("double").alias("age"), *[F.col(c).cast("double") for c in pc_columns])
 
 
-def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame,
-                   max_samples: int = MAX_DESIGN_SAMPLES) -> dict[str, np.ndarray]:
-    """The design of the analysed samples as NumPy arrays for broadcasting.
+def design_blocks(samples: DataFrame, order: DataFrame, covariates: Sequence[str], samples_in_tile: int = TILE_SAMPLES) -> DataFrame:
+    """The design per series and block of samples: one row each, written.
 
-    ``trait`` is ``(sample_id, y, ...)``; every trait column is returned under
-    ``traits`` and the first also as ``y``. Rows are sorted by ``sample_idx`` so the
-    scans can gather each variant's dosages with one index array. The sample
-    count is checked first; the design grows with samples (not variants) and
-    is refused beyond ``max_samples``.
+    ``samples`` has series, sample_id, y and the covariates. Covariates are
+    centred and scaled, which leaves the fit of the dosage as it is and keeps
+    the sums well conditioned.
     """
-    rows = design.join(trait, "sample_id").join(order, "sample_id").persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.count()
-    if n > max_samples:
-        rows.unpersist()
-        raise ValueError(f"{n} analysed samples exceed the broadcast bound of {max_samples}")
-    cols = [c for c in design.columns if c not in ("sample_id", "intercept")]
-    trait = trait.select("sample_id", *[c for c in trait.columns if c != "sample_id" and c not in cols])
-    pdf = rows.orderBy("sample_idx").toPandas()
-    rows.unpersist()
-    covariates = pdf[cols].to_numpy(dtype=float)
-    # Centre and scale continuous covariates: the dosage coefficient and its
-    # standard error are unchanged (an intercept is present), and the Newton
-    # steps are better conditioned.
-    continuous = [i for i, c in enumerate(cols) if c != "sex_1"]
-    for i in continuous:
-        sd = covariates[:, i].std()
-        covariates[:, i] = (covariates[:, i] - covariates[:, i].mean()) / (sd if sd > 0 else 1.0)
-    trait_cols = [c for c in trait.columns if c != "sample_id"]
-    traits = {c: pdf[c].to_numpy(dtype=float) for c in trait_cols}
-    return {"idx": pdf["sample_idx"].to_numpy(dtype=np.int64), "y": traits[trait_cols[0]], "traits": traits,
-            "covariates": covariates}
-
-
-LOGISTIC_SCHEMA = T.StructType([
-    T.StructField("variant_id", T.StringType()), T.StructField("chrom", T.StringType()),
-    T.StructField("pos", T.LongType()), T.StructField("alt", T.StringType()), T.StructField("n", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("beta", "se", "odds_ratio", "ci_low", "ci_high", "z", "p")],
-    T.StructField("status", T.StringType()),
-])
-
-LINEAR_SCHEMA = T.StructType([
-    T.StructField("variant_id", T.StringType()), T.StructField("chrom", T.StringType()),
-    T.StructField("pos", T.LongType()), T.StructField("alt", T.StringType()), T.StructField("n", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in ("beta", "se", "t", "p")],
-])
-
-
-def _variant_inputs(dosages, design: dict[str, np.ndarray], min_maf: float):
-    """Analysed samples with a called dosage for one variant, or ``None`` when
-    the variant is skipped (no calls, or minor allele frequency below
-    ``min_maf`` among them)."""
-    if dosages is None:
-        return None
-    g_all = np.asarray(dosages, dtype=float)[design["idx"]]
-    called = ~np.isnan(g_all)
-    n = int(called.sum())
-    if n == 0:
-        return None
-    g = g_all[called]
-    af = g.sum() / (2.0 * n)
-    if min(af, 1.0 - af) < min_maf:
-        return None
-    x = np.column_stack([np.ones(n), g, design["covariates"][called]])
-    return x, design["y"][called], n
-
-
-def logistic_scan(store: DataFrame, design: dict[str, np.ndarray], min_maf: float) -> DataFrame:
-    """Per-variant logistic regression of the trait on dosage and covariates.
-
-    ``store`` rows carry ``variant_id, chrom, pos, alt, dosages``. Variants
-    below ``min_maf`` among their called samples give no row; a fit without
-    a finite maximum gives status 'failed' and null statistics.
+    moments = samples.groupBy("series").agg(*(f(c).alias(f"{name}_{c}") for c in covariates for name, f in (("mean", F.avg), ("sd", F.stddev_pop))),
+                                            F.avg("y").alias("share"))
+    scaled = [((F.col(c) - F.col(f"mean_{c}")) / F.when(F.col(f"sd_{c}") > 0, F.col(f"sd_{c}")).otherwise(1.0)) for c in covariates]
+    # One row per series.
+    rows = samples.join(F.broadcast(moments), "series").join(order, "sample_id").select(
+        "series", "share", F.floor(F.col("sample_idx") / samples_in_tile).cast("int").alias("block"),
+        (F.col("sample_idx") % samples_in_tile).cast("int").alias("place"), F.col("y").cast("double").alias("y"), F.array(F.lit(1.0), *scaled).alias("x"))
+
+    def pack(block: pa.Table) -> pa.Table:
+        whole = lambda column, kind: pa.array([column.to_numpy(zero_copy_only=False)], pa.list_(kind))
+        return pa.table({"series": block["series"][:1], "block": block["block"][:1], "share": block["share"][:1], "places": whole(block["place"], pa.int32()),
+                         "y": whole(block["y"], pa.float64()), "x": whole(block["x"].combine_chunks().flatten(), pa.float64())})
+
+    return materialize(rows.groupBy("series", "block").applyInArrow(
+        pack, "series string, block int, share double, places array<int>, y array<double>, x array<double>"), "design")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each tile with its design: the row, dosages [variant, sample], x and y."""
+    values = lambda batch, name, row: batch[name][row].values.to_numpy(zero_copy_only=False)
+    for batch in batches:
+        for row in range(len(batch)):
+            keys = {name: batch[name][row].as_py() for name in batch.schema.names if name not in ("dosages", "places", "x", "y")}
+            y = values(batch, "y", row)
+            yield keys, values(batch, "dosages", row).reshape(-1, keys["n_samples"])[:, values(batch, "places", row)], values(batch, "x", row).reshape(len(y), -1), y
+
+
+def _total(parts: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The sum of records that were passed on as bytes."""
+    return np.sum([np.frombuffer(part, float) for part in parts.to_pylist()], axis=0).view(kind)
+
+
+def _reported(rows: list[dict], keys: dict, schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([{"series": keys["series"], "chrom": keys["chrom"], **row} for row in rows], schema)
+
+
+_FOUND = [("series", pa.string()), ("chrom", pa.string()), ("array_index", pa.int32()), ("n", pa.int64())]
+_LINEAR = pa.schema([*_FOUND, *((c, pa.float64()) for c in ("beta", "se", "t", "p"))])
+_LOGISTIC = pa.schema([*_FOUND, *((c, pa.float64()) for c in ("beta", "se", "odds_ratio", "ci_low", "ci_high", "z", "p")), ("status", pa.string())])
+_SUMS = pa.schema([("series", pa.string()), ("chrom", pa.string()), ("first", pa.int32()), ("terms", pa.int32()), ("sums", pa.binary())])
+_FITS = _SUMS.insert(4, pa.field("fits", pa.binary()))
+_KEYS = "series string, chrom string, array_index int, n long"
+
+
+def linear_scan(tiles: DataFrame, design: DataFrame, min_maf: float) -> DataFrame:
+    """Least squares of the trait on each variant's dosage and the covariates.
+
+    Returns series, chrom, array_index, n, beta, se, t and p, with Student's t
+    on n less the number of coefficients; the statistics are null for singular
+    designs. Variants whose rarer allele is less frequent than ``min_maf`` among
+    the samples with a dosage give no row.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, dosages, x, y in _blocks(batches):
+            yield pa.RecordBatch.from_pylist([{**{key: keys[key] for key in _TILE}, "terms": x.shape[1] + 1, "sums": regression.summed(dosages, x, y).tobytes()}], _SUMS)
+
+    def fit(parts: pa.Table) -> pa.Table:
+        keys = parts.select([*_TILE, "terms"]).slice(0, 1).to_pylist()[0]
+        total = _total(parts["sums"], regression.sums_type(keys["terms"]))
+        return _reported([{"array_index": keys["first"] + i, "n": int(one["n"]), **regression.least_squares(one)}
+                          for i, one in enumerate(total) if regression.common(one, min_maf)], keys, _LINEAR)
+
+    return tiles.join(reference_table(design), "block").mapInArrow(sums, "series string, chrom string, first int, terms int, sums binary") \
+        .groupBy(*_TILE).applyInArrow(fit, f"{_KEYS}, beta double, se double, t double, p double")
+
+
+def logistic_scan(tiles: DataFrame, design: DataFrame, min_maf: float) -> DataFrame:
+    """Logistic regression of a 0/1 trait on each variant's dosage and the covariates.
+
+    Returns series, chrom, array_index, n, beta, se, odds_ratio, ci_low,
+    ci_high, z, p and status: ``ok``, or ``failed`` with null statistics where
+    no finite maximum exists. Rare variants give no row, as in ``linear_scan``.
     """
-    shared = store.sparkSession.sparkContext.broadcast(design)
-
-    def scan(batches):
-        d = shared.value
-        null_start = None
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                inputs = _variant_inputs(row.dosages, d, min_maf)
-                if inputs is None:
-                    continue
-                x, y, n = inputs
-                if null_start is None:
-                    null_start = np.zeros(x.shape[1])
-                    mean = min(max(float(d["y"].mean()), 1e-6), 1 - 1e-6)
-                    null_start[0] = math.log(mean / (1 - mean))
-                fit = regression.fit_logistic(x, y, start=null_start)
-                base = {"variant_id": row.variant_id, "chrom": row.chrom, "pos": row.pos, "alt": row.alt, "n": n}
-                if fit is None:
-                    out.append({**base, "status": "failed"})
-                else:
-                    beta, cov = fit
-                    out.append({**base, **regression.logistic_wald(float(beta[1]), math.sqrt(cov[1, 1])),
-                                "status": "ok"})
-            yield pd.DataFrame(out, columns=LOGISTIC_SCHEMA.fieldNames())
-
-    return store.select("variant_id", "chrom", "pos", "alt", "dosages").mapInPandas(scan, LOGISTIC_SCHEMA)
-
-
-def linear_scan(store: DataFrame, design: dict[str, np.ndarray], min_maf: float) -> DataFrame:
-    """Per-variant least squares of the trait on dosage and covariates, with
-    Student-t tests on ``n - 14`` degrees of freedom."""
-    shared = store.sparkSession.sparkContext.broadcast(design)
-
-    def scan(batches):
-        d = shared.value
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                inputs = _variant_inputs(row.dosages, d, min_maf)
-                if inputs is None:
-                    continue
-                x, y, n = inputs
-                fit = regression.fit_ols(x, y, term=1, dof=n - x.shape[1])
-                out.append({"variant_id": row.variant_id, "chrom": row.chrom, "pos": row.pos, "alt": row.alt,
-                            "n": n, **(fit or {})})
-            yield pd.DataFrame(out, columns=LINEAR_SCHEMA.fieldNames())
-
-    return store.select("variant_id", "chrom", "pos", "alt", "dosages").mapInPandas(scan, LINEAR_SCHEMA)
+    one_block = design.select("block").distinct().count() <= 1
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, dosages, x, y in _blocks(batches):
+            kind = regression.fit_type(x.shape[1] + 1)
+            if keys["fits"] is None:
+                share = min(max(keys["share"], 1e-6), 1 - 1e-6)
+                fits = regression.started(len(dosages), np.array([0, math.log(share / (1 - share)), *[0] * (x.shape[1] - 1)]))
+            else:
+                fits = np.frombuffer(keys["fits"], kind).copy()
+            while True:
+                running = np.flatnonzero(fits["status"] == regression.RUNNING)
+                seen = np.zeros(len(fits), regression.sums_type(x.shape[1] + 1))
+                if len(running):
+                    seen[running] = regression.summed(dosages[running], x, y, (fits["beta"] + fits["scale"][:, None] * fits["step"])[running])
+                if not one_block or not len(running):
+                    break
+                regression.advance(fits, seen, min_maf)
+            yield pa.RecordBatch.from_pylist([{**{key: keys[key] for key in _TILE}, "terms": x.shape[1] + 1, "fits": fits.tobytes(), "sums": seen.tobytes()}], _FITS)
+
+    def step(parts: pa.Table) -> pa.Table:
+        terms = parts["terms"][0].as_py()
+        fits = np.frombuffer(parts["fits"][0].as_py(), regression.fit_type(terms)).copy()
+        regression.advance(fits, _total(parts["sums"], regression.sums_type(terms)), min_maf)
+        running = bool((fits["status"] == regression.RUNNING).any())
+        return parts.select([*_TILE, "terms"]).slice(0, 1).append_column("fits", pa.array([fits.tobytes()], pa.binary())).append_column("running", pa.array([running]))
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys in batch.to_pylist():
+                rows = [{"array_index": keys["first"] + i, "n": int(fit["n"]),
+                         **({"status": "failed"} if fit["status"] == regression.FAILED else
+                            {"status": "ok", **regression.logistic_wald(float(fit["beta"][0]), math.sqrt(fit["variance"]))})}
+                        for i, fit in enumerate(np.frombuffer(keys["fits"], regression.fit_type(keys["terms"]))) if fit["status"] != regression.SKIPPED]
+                yield from _reported(rows, keys, _LOGISTIC).to_batches()
+
+    tile = "series string, chrom string, first int, terms int, fits binary"
+    blocks = tiles.join(reference_table(design), "block")
+    done = rest = None
+    while rest is None or not rest.isEmpty():
+        known = blocks.withColumn("fits", F.lit(None).cast("binary")) if rest is None else blocks.join(rest.select(*_TILE, "fits"), _TILE)
+        seen = known.mapInArrow(look, f"{tile}, sums binary")
+        if one_block:
+            done = seen
+            break
+        moved = materialize(seen.groupBy(*_TILE).applyInArrow(step, f"{tile}, running boolean"), "newton_step")
+        rest, through = moved.where("running"), moved.where("not running")
+        done = through if done is None else done.unionByName(through)
+    return done.select(*_TILE, "terms", "fits").mapInArrow(report, f"{_KEYS}, {', '.join(f'{c} double' for c in ('beta', 'se', 'odds_ratio', 'ci_low', 'ci_high', 'z', 'p'))}, status string")

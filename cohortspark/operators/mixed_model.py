@@ -39,6 +39,33 @@ MODEL_ROW_SCHEMA = T.StructType([
 ])
 
 
+def collect_design(design: DataFrame, trait: DataFrame, order: DataFrame) -> dict[str, np.ndarray]:
+    """The design of the analysed samples as NumPy arrays for broadcasting.
+
+    ``trait`` is ``(sample_id, y, ...)``; every trait column is returned under
+    ``traits`` and the first also as ``y``. Rows are sorted by ``sample_idx`` so the
+    model can gather each variant's dosages with one index array. The design
+    grows with samples, not variants.
+    """
+    rows = design.join(trait, "sample_id").join(order, "sample_id").persist(StorageLevel.MEMORY_AND_DISK)
+    cols = [c for c in design.columns if c not in ("sample_id", "intercept")]
+    trait = trait.select("sample_id", *[c for c in trait.columns if c != "sample_id" and c not in cols])
+    pdf = rows.orderBy("sample_idx").toPandas()
+    rows.unpersist()
+    covariates = pdf[cols].to_numpy(dtype=float)
+    # Centre and scale continuous covariates: the dosage coefficient and its
+    # standard error are unchanged (an intercept is present), and the Newton
+    # steps are better conditioned.
+    continuous = [i for i, c in enumerate(cols) if c != "sex_1"]
+    for i in continuous:
+        sd = covariates[:, i].std()
+        covariates[:, i] = (covariates[:, i] - covariates[:, i].mean()) / (sd if sd > 0 else 1.0)
+    trait_cols = [c for c in trait.columns if c != "sample_id"]
+    traits = {c: pdf[c].to_numpy(dtype=float) for c in trait_cols}
+    return {"idx": pdf["sample_idx"].to_numpy(dtype=np.int64), "y": traits[trait_cols[0]], "traits": traits,
+            "covariates": covariates}
+
+
 def covariate_projector(covariates: np.ndarray):
     """Function removing the span of the covariates (with intercept) from vectors."""
     c = np.column_stack([np.ones(covariates.shape[0]), covariates])

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
@@ -125,20 +125,22 @@ def analysis_job(spark: SparkSession, root: str, out: str,
 
 def association_job(spark: SparkSession, root: str, out: str, chroms: list[str],
                     as_of_year: int = study.DEFAULT_AS_OF_YEAR,
-                    min_maf: float = study.DEFAULT_MIN_MAF) -> list[str]:
-    """Write the variant-major genotype store (partitioned by chromosome, with
-    its sample order), the logistic scan one chromosome at a time (resuming
+                    min_maf: float = study.DEFAULT_MIN_MAF, model_variants: DataFrame | None = None) -> list[str]:
+    """Write the genotype store (partitioned by chromosome, with its sample
+    order), which every scan reads, the logistic scan one chromosome at a time (resuming
     at the first chromosome without results) and the compressed results of
-    the linear scan and, per phenotype, of the calibrated mixed model. Returns the chromosomes scanned in this run."""
+    the linear scan and, per phenotype, of the calibrated mixed
+    model. ``model_variants`` lists the variants of the relatedness model, if
+    given. Returns the chromosomes scanned in this run."""
     store_path = os.path.join(out, "genotype_store")
     if not writers.path_exists(spark, os.path.join(store_path, "samples", "_SUCCESS")):
         association.write_genotype_store(spark, root, store_path)
     done = association.write_scan_by_chromosome(spark, root, os.path.join(out, "logistic"), chroms,
-                                                as_of_year, min_maf)
+                                                as_of_year, min_maf, store_path)
     linear_path = os.path.join(out, "linear")
     if not writers.path_exists(spark, os.path.join(linear_path, "phenotype=mod_severe", "_SUCCESS")):
-        association.write_linear_results(spark, root, linear_path, as_of_year, min_maf)
+        association.write_linear_results(spark, root, linear_path, as_of_year, min_maf, store_path)
     mixed_path = os.path.join(out, "mixed_model")
     if not writers.path_exists(spark, os.path.join(mixed_path, "_SUCCESS")):
-        relatedness.write_mixed_model_results(spark, root, mixed_path, as_of_year, min_maf)
+        relatedness.write_mixed_model_results(spark, root, mixed_path, as_of_year, min_maf, store_path, model_variants)
     return done

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
-from cohortspark.operators import association, ld_scores, mixed_model
+from cohortspark.operators import association, genotypes, ld_scores, mixed_model
 from cohortspark.plans.association import GeneticData, logistic_scan
 from cohortspark.session import materialize
 from cohortspark.sources.tables import PC_COLUMNS
 
 
-def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float):
-    """Store, design and one null model per analysed phenotype.
+def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float, model_variants: DataFrame | None = None):
+    """Dosage vectors, design and one null model per analysed phenotype.
 
+    ``model_variants`` lists the ids of the variants of the relatedness model;
+    by default these are the genotyped variants that pass ``min_maf``.
     Both phenotypes cover the same people, so the analysed samples, the
     design and the standardised model variants are built once and only the
     trait differs between the fits.
@@ -30,11 +32,11 @@ def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float):
     trait = (samples.select("sample_id", F.col("severe").cast("double").alias("severe"))
              .join(mod.dropDuplicates(["sample_id"]), "sample_id", "left")
              .select("sample_id", "severe", F.col("mod").cast("double").alias("mod_severe")))
-    store, order = gd.store()
-    store = materialize(store, "variants")
-    design = association.collect_design(design_df, trait, order)
-    keep = association.allele_frequencies(store, min_maf).where("keep").select("variant_id")
-    rows = mixed_model.model_rows(store.where("genotyped").join(keep, "variant_id", "left_semi"), design)
+    store = materialize(genotypes.variant_vectors(gd.tiles(), gd.tables.variants, gd.order), "variants")
+    design = mixed_model.collect_design(design_df, trait, gd.order)
+    if model_variants is None:
+        model_variants = association.allele_frequencies(gd.counts().where("genotyped"), min_maf).where("keep")
+    rows = mixed_model.model_rows(store.join(model_variants.select("variant_id"), "variant_id", "left_semi"), design)
     models = {name: mixed_model.fit_null_model(rows, design["traits"][name], design["covariates"])
               for name in study.ANALYSED_PHENOTYPES}
     rows.unpersist()
@@ -42,15 +44,16 @@ def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float):
 
 
 def mixed_model_fit(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
-                    min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
+                    min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None,
+                    model_variants: DataFrame | None = None) -> DataFrame:
     """Null-model fit for each analysed phenotype on the genotyped, common
     model variants: one row per phenotype and chromosome with the variance
     components, heritability, conjugate-gradient iterations and the variance
     of the leave-one-chromosome-out residual used by the scan."""
-    gd = GeneticData(spark, root)
+    gd = GeneticData(spark, root, store)
     chroms = [r.chrom for r in gd.tables.variants.select("chrom").distinct().collect()]
     rows = []
-    _, design, models = _fit_all(gd, as_of_year, min_maf)
+    _, design, models = _fit_all(gd, as_of_year, min_maf, model_variants)
     for phenotype, model in models.items():
         h2 = model["sigma_g"] / (model["sigma_g"] + model["sigma_e"])
         for chrom in sorted(chroms, key=lambda c: (len(c), c)):
@@ -63,13 +66,14 @@ def mixed_model_fit(spark: SparkSession, root: str, as_of_year: int = study.DEFA
 
 
 def lmm_scan(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
-             min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
+             min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None,
+             model_variants: DataFrame | None = None) -> DataFrame:
     """Mixed-model association scan of every variant for both analysed phenotypes."""
-    gd = GeneticData(spark, root)
+    gd = GeneticData(spark, root, store)
     out = None
-    store, design, models = _fit_all(gd, as_of_year, min_maf)
+    vectors, design, models = _fit_all(gd, as_of_year, min_maf, model_variants)
     for phenotype, model in models.items():
-        result = mixed_model.lmm_scan(store, design, model, min_maf).select(
+        result = mixed_model.lmm_scan(vectors, design, model, min_maf).select(
             F.lit(phenotype).alias("phenotype"), "*")
         out = result if out is None else out.unionByName(result)
     return out
@@ -85,17 +89,19 @@ def ld_score_calibration(spark: SparkSession, root: str, as_of_year: int = study
 
 
 def lmm_calibrated_results(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
-                           min_maf: float = study.DEFAULT_MIN_MAF) -> DataFrame:
+                           min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None,
+                           model_variants: DataFrame | None = None) -> DataFrame:
     """Mixed-model statistics of both phenotypes, corrected for the inflation
     that their regression on reference LD scores shows."""
-    results = materialize(lmm_scan(spark, root, as_of_year, min_maf), "mixed_model_results")
+    results = materialize(lmm_scan(spark, root, as_of_year, min_maf, store, model_variants), "mixed_model_results")
     return ld_scores.calibrated(results, GeneticData(spark, root).tables.ld_scores, "phenotype").select(
         "phenotype", "variant_id", F.col("chi2").alias("chisq"), "ld_score", "intercept",
         F.col("chi2_calibrated").alias("chisq_calibrated"), "p_calibrated")
 
 
 def write_mixed_model_results(spark: SparkSession, root: str, out: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
-                              min_maf: float = study.DEFAULT_MIN_MAF) -> None:
+                              min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None,
+                              model_variants: DataFrame | None = None) -> None:
     """Calibrated mixed-model results as gzip-compressed text, a folder per phenotype."""
-    (lmm_calibrated_results(spark, root, as_of_year, min_maf).write.mode("overwrite").partitionBy("phenotype")
+    (lmm_calibrated_results(spark, root, as_of_year, min_maf, store, model_variants).write.mode("overwrite").partitionBy("phenotype")
      .option("sep", "\t").option("header", "true").option("nullValue", "NA").option("compression", "gzip").csv(out))

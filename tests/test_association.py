@@ -1,4 +1,4 @@
-"""Variant-major transpose and scans against brute-force versions on rows
+"""Counts, tiles and scans against brute-force versions on rows
 built by the test, including repeated rows, missing dosages, a sample without
 a chromosome and a variant no array reaches."""
 
@@ -9,8 +9,8 @@ import math
 import numpy as np
 import pytest
 
-from cohortspark.functions import regression
-from cohortspark.operators import association
+from cohortspark.operators import association, genotypes
+from cohortspark.session import materialize
 from cohortspark.sources.tables import SCHEMAS
 
 GENOTYPES = [
@@ -44,40 +44,68 @@ def brute_force_counts():
     return out
 
 
-@pytest.mark.parametrize("group_bytes", [4, 1 << 20])
-def test_variant_store_counts(spark, group_bytes):
+def expected_vectors(samples):
+    values = {(sample, chrom): dosages for sample, chrom, dosages in GENOTYPES}
+    at = lambda sample, chrom, i: (values.get((sample, chrom), []) + [None] * 9)[i]
+    return {v[0]: [at(sample, v[1], v[5]) for sample in samples] for v in VARIANTS[:4]} | {VARIANTS[4][0]: None}
+
+
+def test_counts_equal_brute_force(spark):
+    counted = genotypes.counted_variants(spark.createDataFrame(GENOTYPES, SCHEMAS["genotypes"]), spark.createDataFrame(VARIANTS, SCHEMAS["variants"]))
+    rows = {r.variant_id: r for r in counted.collect()}
+    assert {k: (r.n_called, r.n_missing, round(r.dosage_sum, 6)) for k, r in rows.items()} == brute_force_counts()
+    assert (rows["1:30:G:A"].n_hom_ref, rows["1:30:G:A"].n_het, rows["1:30:G:A"].n_hom_alt) == (0, 0, 1)
+
+
+@pytest.mark.parametrize("variants_in_tile, samples_in_tile", [(128, 32_768), (2, 2), (1, 1)])
+def test_tiles_hold_every_dosage(spark, variants_in_tile, samples_in_tile):
     geno = spark.createDataFrame(GENOTYPES, SCHEMAS["genotypes"])
-    variants = spark.createDataFrame(VARIANTS, SCHEMAS["variants"])
-    order = association.sample_order(geno)
-    store = association.variant_major(geno, order, order.count(), target_group_bytes=group_bytes)
-    got = {r.array_index: r for r in store.where("chrom = '1'").collect()}
-    assert [None if math.isnan(v) else v for v in got[1].dosages] == [1.0, None, 2.0]
-    joined, _ = association.variant_store(geno, variants)
-    counts = {r.variant_id: (r.n_called, r.n_missing, round(r.dosage_sum, 6)) for r in joined.collect()}
-    assert counts == brute_force_counts()
+    order = genotypes.sample_order(geno)
+    tiles = genotypes.dosage_tiles(geno, order, variants_in_tile, samples_in_tile)
+    vectors = genotypes.variant_vectors(tiles, spark.createDataFrame(VARIANTS, SCHEMAS["variants"]), order, samples_in_tile)
+    found = {r.variant_id: r.dosages and [None if math.isnan(v) else v for v in r.dosages] for r in vectors.collect()}
+    assert found == expected_vectors(["s1", "s2", "s3"])
 
 
-def test_logistic_scan_matches_direct_fit(spark):
+@pytest.fixture(scope="module")
+def cohort(spark):
+    """Made-up dosages of three variants, the last without cases among carriers."""
     rng = np.random.default_rng(11)
     n = 300
-    samples = [f"s{i:03d}" for i in range(n)]
-    dosages = rng.integers(0, 3, size=(n, 2)).astype(float)
+    dosages = rng.integers(0, 3, size=(n, 3)).astype(float)
     dosages[5, 0] = np.nan
     covariate = rng.normal(size=n)
     y = (rng.random(n) < 1 / (1 + np.exp(-(0.3 * dosages[:, 1] + 0.5 * covariate - 0.2)))).astype(float)
-    geno = spark.createDataFrame(
-        [(s, "1", [None if np.isnan(v) else float(v) for v in dosages[i]]) for i, s in enumerate(samples)],
-        SCHEMAS["genotypes"])
-    variants = spark.createDataFrame([("1:1:A:C", "1", 1, "A", "C", 0, 1.0, True),
-                                      ("1:2:A:C", "1", 2, "A", "C", 1, 1.0, True)], SCHEMAS["variants"])
-    store, order = association.variant_store(geno, variants)
-    design = spark.createDataFrame([(s, float(covariate[i])) for i, s in enumerate(samples)], "sample_id string, c1 double")
-    trait = spark.createDataFrame([(s, float(y[i])) for i, s in enumerate(samples)], "sample_id string, y double")
-    arrays = association.collect_design(design, trait, order)
-    got = {r.variant_id: r for r in association.logistic_scan(store, arrays, 0.01).collect()}
-    for j, vid in enumerate(["1:1:A:C", "1:2:A:C"]):
-        keep = ~np.isnan(dosages[:, j])
-        x = np.column_stack([np.ones(keep.sum()), dosages[keep, j], covariate[keep]])
-        beta, cov = regression.fit_logistic(x, y[keep])
-        assert got[vid].n == keep.sum() and got[vid].status == "ok"
-        assert abs(got[vid].beta - beta[1]) < 1e-6 and abs(got[vid].se - math.sqrt(cov[1, 1])) < 1e-6
+    dosages[:, 2] = np.where((y == 0) & (np.arange(n) % 3 == 0), 1, 0)
+    samples = [f"s{i:03d}" for i in range(n)]
+    geno = spark.createDataFrame([(s, "1", [None if np.isnan(v) else float(v) for v in row]) for s, row in zip(samples, dosages)], SCHEMAS["genotypes"])
+    rows = spark.createDataFrame([(series, s, float(a), float(b)) for series, part in (("all", 1), ("half", 2)) for s, a, b in
+                                  list(zip(samples, y, covariate))[::part]], "series string, sample_id string, y double, c1 double")
+    return dosages, covariate, y, geno, rows
+
+
+@pytest.mark.parametrize("samples_in_tile", [32_768, 70])
+def test_scans_match_dense_fits_in_one_block_and_in_many(spark, cohort, samples_in_tile):
+    dosages, covariate, y, geno, rows = cohort
+    order = genotypes.sample_order(geno)
+    tiles = materialize(genotypes.dosage_tiles(geno, order, 2, samples_in_tile), "tiles")
+    design = association.design_blocks(rows, order, ["c1"], samples_in_tile)
+    scans = [{(r.series, r.array_index): r for r in scan(tiles, design, 0.01).collect()} for scan in (association.logistic_scan, association.linear_scan)]
+    assert all(len(found) == 6 for found in scans)
+    for (series, j), row in scans[0].items():
+        part = np.arange(0, 300, 1 if series == "all" else 2)
+        part = part[~np.isnan(dosages[part, j])]
+        x = np.column_stack([dosages[part, j], np.ones(len(part)), covariate[part]])
+        assert row.n == len(part)
+        assert row.status == ("failed" if j == 2 else "ok")
+        if j < 2:
+            beta = np.zeros(3)
+            for _ in range(30):
+                p = 1 / (1 + np.exp(-(x @ beta)))
+                information = x.T @ (x * (p * (1 - p))[:, None])
+                beta += np.linalg.solve(information, x.T @ (y[part] - p))
+            assert abs(row.beta - beta[0]) < 1e-6 and abs(row.se - math.sqrt(np.linalg.inv(information)[0, 0])) < 1e-6
+        linear = scans[1][series, j]
+        beta, rss, *_ = np.linalg.lstsq(x, y[part], rcond=None)
+        assert abs(linear.beta - beta[0]) < 1e-9
+        assert abs(linear.se - math.sqrt(rss[0] / (len(part) - 3) * np.linalg.inv(x.T @ x)[0, 0])) < 1e-9
