@@ -2,8 +2,10 @@
 
 A text is cut greedily into the longest phrases that occur in a reference text
 of a language. Text in the same language needs few, long phrases, other text
-many short ones; the language that needs fewest wins. A suffix automaton of
-each reference text finds the phrases in one pass.
+many short ones. Phrases grow with the logarithm of the reference text they are
+found in, so their number times that logarithm compares languages whose
+reference texts differ in length; the lowest wins. A suffix automaton of each
+reference text finds the phrases in one pass.
 """
 
 from __future__ import annotations
@@ -20,12 +22,9 @@ from cohortspark.llm import token_blocks
 from cohortspark.llm.token_blocks import text_blocks
 from cohortspark.session import ship_by_value
 
-# Bound of the labelled sample: so many texts per language, so many characters of each.
-SAMPLE_TEXTS = 200
-SAMPLE_CHARS = 400
-# Reference text per language, in bytes; all languages get the same amount, so
-# that phrase counts compare.
-REFERENCE_BYTES = 40_000
+# Bound of the labelled sample: about so many whole texts per language, none longer than so many bytes.
+SAMPLE_TEXTS = 20
+SAMPLE_TEXT_BYTES = 20_000
 UNKNOWN = "und"
 
 # Texts are parsed in pieces of ``_PIECE`` bytes, all pieces of a block side by side.
@@ -109,20 +108,16 @@ def phrase_counts(column: pa.Array, automata: list[tuple[np.ndarray, np.ndarray]
 
 def _references(labelled: DataFrame) -> dict[str, bytes]:
     """Reference text per language, from a bounded sample picked by hash."""
-    labelled = labelled.where("lang is not null and length(text) > 0")
+    labelled = labelled.where(f"lang is not null and octet_length(text) between 1 and {SAMPLE_TEXT_BYTES}")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 2 * SAMPLE_TEXTS / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.where(draw < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).distinct()
-    texts: dict[str, list[str]] = {lang: [] for lang in sizes}
-    for row in sample.orderBy(F.xxhash64("text"), "lang").limit(2 * SAMPLE_TEXTS * len(sizes)).collect():
-        texts[row["lang"]].append(row["text"])
-    folded = {lang: b" ".join(" ".join(found).encode().translate(_FOLD.tobytes()).split()) for lang, found in texts.items() if found}
-    size = min(REFERENCE_BYTES, *map(len, folded.values()), REFERENCE_BYTES)
-    # A language with little text doesn't shorten the others below a useful amount.
-    return {lang: text[:max(size, REFERENCE_BYTES // 4)] for lang, text in sorted(folded.items())}
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))])
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    texts: dict[str, list[str]] = {}
+    for row in labelled.where(draw < share[F.col("lang")]).select("lang", "text").distinct().orderBy(F.xxhash64("text"), "lang").collect():
+        texts.setdefault(row["lang"], []).append(row["text"])
+    return {lang: b" ".join(" ".join(found).encode().translate(_FOLD.tobytes()).split()) for lang, found in sorted(texts.items())}
 
 
 def language_detector(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> Callable[[str | Column], Column]:
@@ -134,19 +129,20 @@ def language_detector(labelled: DataFrame, text_column: str = "text", lang_colum
     letter are ``und`` with score 0, and so is every text where no label was
     learned; ties go to the label that sorts first. With one label, all other
     texts get it with score 1. Rows without a label or text teach nothing.
-    Learning reads a bounded sample: at most 2 * ``SAMPLE_TEXTS`` texts a
-    language, on average, and ``SAMPLE_CHARS`` characters of each.
+    Learning reads a bounded sample of whole texts: about ``SAMPLE_TEXTS`` a
+    language, none longer than ``SAMPLE_TEXT_BYTES``.
     """
     ship_by_value(token_blocks, sys.modules[__name__])
     references = _references(labelled.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")))
     names = list(references)
+    weights = np.log2([len(text) + 2 for text in references.values()])
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automata = [suffix_automaton(text) for text in references.values()]
         for texts in batches:
             letters = np.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], bool)
-            counts = np.concatenate([np.zeros((0, len(names))), *phrase_counts(texts, automata)])
+            counts = np.concatenate([np.zeros((0, len(names))), *phrase_counts(texts, automata)]) * weights
             if not names:
                 best, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             else:

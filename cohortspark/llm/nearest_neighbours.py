@@ -96,10 +96,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
         if len(block) and len(asked):
             ids, content = block["id"].to_numpy(), matrix(block)
             codes, lengths, aligned = encoded(content, centre, turn)
+            known, place = np.unique(ids, return_inverse=True)
             for query_id, query in zip(asked["id"].to_numpy(), matrix(asked)):
                 low, high = distance_bounds(query, codes, lengths, aligned, centre, turn)
                 others = ids != query_id
-                limit = np.partition(high[others], k - 1)[k - 1] if others.sum() > k else np.inf
+                # Rows that repeat an id count as one, so each id has one bound.
+                highest = np.full(len(known), np.inf)
+                np.minimum.at(highest, place[others], high[others])
+                limit = np.partition(highest, k - 1)[k - 1] if len(known) > k else np.inf
                 near = np.flatnonzero(others & (low <= limit))
                 scores = np.sqrt(((content[near] - query) ** 2).sum(axis=1))
                 # A repeated id counts once.

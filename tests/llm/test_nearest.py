@@ -38,6 +38,15 @@ def test_bounds_hold_the_distance():
         assert ((low <= exact) & (exact <= high)).mean() > 0.99
 
 
+def test_repeated_ids_take_no_places(spark):
+    draw = np.random.default_rng(4)
+    rows = [(0, [0.0, 1.0, 0.0], 0)] + [(1, [0.0, 1.0, 0.001 * i], 0) for i in range(12)]
+    rows += [(i, (draw.normal(size=3) + 3).tolist(), 0) for i in range(2, 200)]
+    found = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).orderBy("rank").collect()
+    exact = sorted((float(np.linalg.norm(np.float32(v) - np.float32(rows[0][1]))), i) for i, v, _ in rows[13:])[:9]
+    assert [row["vec_id"] for row in found] == [1, *(i for _, i in exact)]
+
+
 def test_odd_vectors_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0), (2, [1.0, 1.0], 0), (2, [1.0, 1.0], 0), (3, None, 0), (4, [0.0, 0.0], 0), (5, [nan, 1.0], 0),
