@@ -73,3 +73,16 @@ def student_t_two_sided_p(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
         if np.isfinite(ti) and di > 0:
             out[i] = betainc(di / 2.0, 0.5, di / (di + ti * ti))
     return out
+
+
+def chi_square_upper_p(x: float, dof: int) -> float:
+    """Upper tail of the chi-square distribution with ``dof`` degrees of freedom.
+
+    Starts at the tail for one or two degrees of freedom, which have closed
+    forms, and adds one term for every two more.
+    """
+    half = x / 2
+    tail = math.erfc(math.sqrt(half)) if dof % 2 else math.exp(-half)
+    for k in range(2 + dof % 2, dof + 1, 2):
+        tail += math.exp((k / 2 - 1) * math.log(half) - half - math.lgamma(k / 2)) if half and k > 2 else 0.0
+    return min(1.0, tail)

@@ -61,7 +61,8 @@ def called_genotypes(dosages: np.ndarray) -> np.ndarray:
     return np.where(near, nearest, -1).astype(np.int8)
 
 
-def _by_chromosome(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+def by_chromosome(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The rows of a batch, a chromosome at a time."""
     for chrom in pc.unique(batch["chrom"]).to_pylist():
         yield chrom, batch.filter(pc.equal(batch["chrom"], chrom))
 
@@ -81,7 +82,7 @@ def variant_counts(genotypes: DataFrame) -> DataFrame:
             found.clear()
 
         for batch in batches:
-            for chrom, rows in _by_chromosome(batch):
+            for chrom, rows in by_chromosome(batch):
                 dosages, lengths = dosage_matrix(rows["dosages"])
                 called, genotypes = ~np.isnan(dosages), called_genotypes(dosages)
                 inside = np.arange(dosages.shape[1]) < lengths[:, None]
@@ -124,7 +125,7 @@ def dosage_tiles(genotypes: DataFrame, order: DataFrame, variants_in_tile: int =
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chrom, rows in _by_chromosome(batch):
+            for chrom, rows in by_chromosome(batch):
                 dosages, places = dosage_matrix(rows["dosages"])[0], rows["sample_idx"].to_numpy()
                 out = [(chrom, first, block, (places[own] % samples_in_tile), dosages[own, first:first + variants_in_tile].reshape(-1))
                        for block in np.unique(places // samples_in_tile) for own in [places // samples_in_tile == block]

@@ -101,8 +101,3 @@ def restore_from_source(curated: DataFrame, original: DataFrame, key: str, colum
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Distinct ``key`` values of ``child`` that occur nowhere in ``parent``."""
     return child.select(key).distinct().join(parent.select(key), key, "left_anti")
-
-
-def flag_sums_by_source(df: DataFrame, flag: str) -> DataFrame:
-    """``source, positives``: the sum of a 0/1 or boolean flag per source."""
-    return df.groupBy("source").agg(F.sum(F.col(flag).cast("long")).alias("positives"))

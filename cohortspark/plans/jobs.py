@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
@@ -21,34 +21,34 @@ from cohortspark.operators import analysis as analysis_ops
 from cohortspark.operators import quality, vocabulary
 from cohortspark.plans import association, phenotyping, relatedness
 from cohortspark.plans.analysis import AnalysisData
+from cohortspark.plans.study_data import StudyData
 from cohortspark.session import materialize
 from cohortspark.sources import writers
 
 log = logging.getLogger("cohortspark")
 
 
-def evidence_reconciliation(sd) -> list[tuple[str, int, int]]:
-    """``(source, positives before merging, positives after)``: the flags of
-    the per-source tables against the merged evidence table."""
-    before = [
-        sd.gp_exposure.select(F.lit("gp").alias("source"), "exposed"),
-        sd.gp_repeat.select(F.lit("gp").alias("source"), F.col("repeat").alias("exposed")),
-        sd.sr_exposure.select(F.lit("sr").alias("source"), "exposed"),
-        sd.sr_repeat.select(F.lit("sr").alias("source"), F.col("repeat").alias("exposed")),
-        sd.hospital.join(sd.universe, "eid", "left_semi").select(F.lit("hospital").alias("source"),
-                                                                  F.lit(True).alias("exposed")),
-    ]
-    per_source = _union(before)
-    sums_before = {r.source: r.positives for r in quality.flag_sums_by_source(per_source, "exposed").collect()}
-    sums_after = {r.source: r.positives for r in quality.flag_sums_by_source(sd.merged, "positive").collect()}
-    return [(s, int(sums_before.get(s) or 0), int(sums_after.get(s) or 0)) for s in ("gp", "sr", "hospital")]
-
-
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_merged_evidence(sd: StudyData) -> DataFrame:
+    """Write the merged evidence table and check that no source lost any.
+
+    What each source shows about a person is counted from the source's own
+    records, what is left of it in the same pass that writes the merged table.
+    Repeat use is made while merging, so it has no count before.
+    """
+    sources = {"gp": sd.gp_classified.select("eid", "drug_class"), "sr": sd.sr_classified.select("eid", "drug_class"),
+               "hospital": sd.hospital.join(sd.universe, "eid", "left_semi").select("eid", "code")}
+    before = None
+    for name, rows in sources.items():
+        count = rows.distinct().agg(F.count("*").alias("n")).select(F.lit(name).alias("source"), "n")
+        before = count if before is None else before.unionByName(count)
+    after = Observation("merged evidence")
+    found = (F.col("positive") == 1) & ~F.col("variable").isin(*study.REPEAT_CRITERIA)
+    merged = materialize(sd.merged.observe(after, *(F.count_if(found & (F.col("source") == name)).alias(name) for name in sources)), "merged_evidence")
+    for row in before.collect():
+        log.info("evidence of %s: %d before merging, %d after", row.source, row.n, after.get[row.source])
+        if row.n != after.get[row.source]:
+            raise ValueError(f"merging changed the evidence of {row.source} from {row.n} to {after.get[row.source]}")
+    return merged
 
 
 def phenotyping_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
@@ -84,9 +84,7 @@ def phenotyping_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     for row in orphans:
         log.warning("class sheet %s key matches no record: %s", row.source, row.drug_key)
 
-    merged = materialize(sd.merged, "merged_evidence")
-    for source, before, after in evidence_reconciliation(sd):
-        log.info("evidence flags of %s: %d before merging, %d after", source, before, after)
+    merged = write_merged_evidence(sd)
     writers.write_delimited(sd.severity, paths["severity"])
     writers.write_by_group(phenotyping.gp_class_drug_report(spark, root, sd), "drug_class", paths["gp_class_reports"])
     writers.write_by_group(phenotyping.gp_class_codelist(spark, root, sd), "drug_class", paths["gp_class_codelists"])

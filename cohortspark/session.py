@@ -50,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path for an intermediate table or folder, which all executors share."""
+    return os.path.join(checkpoint_root(spark), "cohortspark", f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -58,7 +63,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     lineage, unlike an in-memory cache.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "cohortspark", f"{name}-{uuid.uuid4().hex}")
+    path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

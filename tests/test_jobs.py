@@ -6,7 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from cohortspark.plans import jobs
+from cohortspark.plans.study_data import StudyData
 from tests.golden import write_cohort
 
 
@@ -28,6 +31,14 @@ def test_jobs_write_their_files(spark):
     assert "NA NA 0" in lines and "S1001 S1001 1" in lines
 
 
+@pytest.mark.parametrize("source", ["gp", "sr", "hospital"])
+def test_evidence_lost_in_the_merge_is_reported(spark, source):
+    data = StudyData(spark, write_cohort(spark, tempfile.mkdtemp(prefix="golden-merge-")))
+    data.merged = data.merged.where(f"source <> '{source}' or positive = 0")
+    with pytest.raises(ValueError, match=f"evidence of {source}"):
+        jobs.write_merged_evidence(data)
+
+
 def test_association_job_resumes(spark, small_dir):
     out = tempfile.mkdtemp(prefix="assoc-out-")
     first = jobs.association_job(spark, small_dir, out, ["1", "2"])
