@@ -36,6 +36,8 @@ FREQUENT_SHINGLES = 1 << 19
 ORDERS = 3
 # Up to this many ids are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+# Copies of one text are dealt into so many parts.
+COPY_PARTS = 64
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -166,11 +168,17 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents, width))
     prefixes = materialize(_prefixes(documents, frequent, width, percent), "prefixes")
-    known = prefixes.where("id is not null and n > 0")
-    first = known.groupBy("fingerprint").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    equal = materialize(known.select("id", "fingerprint").join(first, "fingerprint").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")), "equal")
-    # An id whose set equals that of a smaller id needs no comparison of its own.
-    distinct = known.join(_few(equal.select(F.col("b").alias("id"))), "id", "left_anti")
+    known = prefixes.where("id is not null and n > 0").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)))
+    # The copies of one text may be a large share of all rows, so they meet their first in parts.
+    parts = known.groupBy("fingerprint", "part").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    first = parts.groupBy("fingerprint").agg(F.min("least").alias("first"), F.max("most").alias("last")).where("first < last")
+    first = parts.select("fingerprint", "part").join(first, "fingerprint")
+    equal = materialize(known.select("id", "fingerprint", "part").join(first, ["fingerprint", "part"]).where("id <> first")
+                        .select(F.col("first").alias("a"), F.col("id").alias("b")), "equal")
+    # An id whose set equals that of a smaller id needs no comparison of its own, unless it has other texts too.
+    repeated = materialize(known.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    distinct = known.join(_few(equal.select(F.col("b").alias("id")).unionByName(repeated)), "id", "left_anti") \
+        .unionByName(known.join(repeated, "id", "left_semi").dropDuplicates(["id", "fingerprint"]))
     tokens = distinct.select("id", "n", F.posexplode("prefix").alias("at", "token"))
     # Sorts by place, then id; one number is cheaper to compare than two.
     place = F.shiftleft(F.col("at").cast("long"), 40) + F.pmod("id", F.lit(1 << 40))

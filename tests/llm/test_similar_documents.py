@@ -71,6 +71,14 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_repeated_id_keeps_the_links_of_all_its_texts(spark):
+    words = [f"w{i}" for i in range(60)]
+    copied, other, near = " ".join(words[:30]), " ".join(words[30:]), " ".join(words[30:59])
+    rows = [(1, copied, 0, ""), (9, copied, 0, ""), (9, other, 0, ""), (9, other, 0, ""), (20, near, 0, ""), (30, "apart", 0, "")]
+    found = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(row) for row in found) == [(1, 26, 1), (9, 26, 1), (9, 26, 1), (9, 26, 1), (20, 25, 1), (30, 1, 30)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (9, 8), (8, 9)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
