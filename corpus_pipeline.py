@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Repeated rows stay once; documents without an id all stay.
+    Documents without an id are in no group. Rows that are equal in all columns stay once.
     """
     groups = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti").select(*docs.columns).distinct()
