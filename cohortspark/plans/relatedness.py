@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
-from cohortspark.operators import association, genotypes, ld_scores, mixed_model
+from cohortspark.operators import association, association_report as report, genotypes, ld_scores, mixed_model
 from cohortspark.plans.association import GeneticData, logistic_scan
 from cohortspark.session import materialize
 from cohortspark.sources.tables import PC_COLUMNS
@@ -99,6 +99,14 @@ def lmm_calibrated_results(spark: SparkSession, root: str, as_of_year: int = stu
         F.col("chi2_calibrated").alias("chisq_calibrated"), "p_calibrated")
 
 
+def association_report(spark: SparkSession, root: str, max_p: float = 5e-8, max_gap: int = 500_000, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
+                       min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None, model_variants: DataFrame | None = None) -> DataFrame:
+    """Mixed-model results of both phenotypes with expected significance,
+    inflation and the lead variants of significant loci."""
+    results = lmm_scan(spark, root, as_of_year, min_maf, store, model_variants).withColumnRenamed("chi2", "chisq")
+    return report.association_report(results, max_p, max_gap)
+
+
 def write_mixed_model_results(spark: SparkSession, root: str, out: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
                               min_maf: float = study.DEFAULT_MIN_MAF, store: str | None = None,
                               model_variants: DataFrame | None = None) -> None:
