@@ -27,6 +27,8 @@ ship_by_value(sys.modules[__name__])
 
 TILE_VARIANTS = 128
 TILE_SAMPLES = 32_768
+# A full tile takes 16 MB, and readers hold a whole row group of them.
+TILES_IN_GROUP = 4
 # Sums of so many variants are kept in a task before they are passed on.
 SUMMED_VARIANTS = 4_000_000
 AUTOSOMES = tuple(str(c) for c in range(1, 23))
@@ -130,9 +132,9 @@ def dosage_tiles(genotypes: DataFrame, order: DataFrame, variants_in_tile: int =
                 out = [(chrom, first, block, (places[own] % samples_in_tile), dosages[own, first:first + variants_in_tile].reshape(-1))
                        for block in np.unique(places // samples_in_tile) for own in [places // samples_in_tile == block]
                        for first in range(0, dosages.shape[1], variants_in_tile)]
-                for row in out:
-                    yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(
-                        row, (pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32())))], ["chrom", "first", "block", "places", "dosages"])
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(
+                        zip(*out), (pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32())))], ["chrom", "first", "block", "places", "dosages"])
 
     def tile(parts: pa.Table) -> pa.Table:
         places, dosages = parts["places"].to_pylist(), [values.values.to_numpy() for values in parts["dosages"]]

@@ -46,7 +46,7 @@ class GeneticData(AnalysisData):
         if self.stored:
             return wanted(self.spark.read.schema("first int, block int, n_samples int, dosages array<float>, chrom string")
                           .parquet(os.path.join(self.stored, "variants")))
-        return materialize(genotypes.dosage_tiles(wanted(self.tables.genotypes), self.order), "tiles")
+        return materialize(genotypes.dosage_tiles(wanted(self.tables.genotypes), self.order), "tiles", genotypes.TILES_IN_GROUP)
 
     def counts(self) -> DataFrame:
         """Every variant with its counts, straight from the genotypes."""
@@ -67,7 +67,8 @@ def write_genotype_store(spark: SparkSession, root: str, out: str) -> None:
     """Write every variant's dosage vector, in tiles partitioned by chromosome,
     and the sample order that the vectors follow, under ``out``."""
     data = GeneticData(spark, root)
-    writers.write_partitioned_parquet(genotypes.dosage_tiles(data.tables.genotypes, data.order), os.path.join(out, "variants"), "chrom")
+    writers.write_partitioned_parquet(genotypes.dosage_tiles(data.tables.genotypes, data.order), os.path.join(out, "variants"), "chrom",
+                                      rows_in_group=genotypes.TILES_IN_GROUP)
     data.order.write.mode("overwrite").parquet(os.path.join(out, "samples"))
 
 

@@ -55,16 +55,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "cohortspark", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rows_in_group: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Used where one intermediate (for example the merged evidence table) feeds
     several later jobs: the written table survives executor loss and cuts the
-    lineage, unlike an in-memory cache.
+    lineage, unlike an in-memory cache. Readers take up to 4,096 rows of a row
+    group at once, so tables with rows of many megabytes need ``rows_in_group``.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.option("parquet.block.row.count.limit", rows_in_group) if rows_in_group else writer).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -77,7 +77,8 @@ def write_delimited_once(df: DataFrame, path: str, sep: str = " ", null_value: s
     return True
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, by: str | list[str], mode: str = "overwrite") -> None:
+def write_partitioned_parquet(df: DataFrame, path: str, by: str | list[str], mode: str = "overwrite", rows_in_group: int | None = None) -> None:
     """Parquet store partitioned by ``by`` (for example ``chrom``), so readers
-    of one partition prune the rest."""
-    df.write.mode(mode).partitionBy(*([by] if isinstance(by, str) else by)).parquet(path)
+    of one partition prune the rest. ``rows_in_group`` is for rows of many megabytes."""
+    writer = df.write.mode(mode)
+    (writer.option("parquet.block.row.count.limit", rows_in_group) if rows_in_group else writer).partitionBy(*([by] if isinstance(by, str) else by)).parquet(path)

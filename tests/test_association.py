@@ -7,9 +7,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.operators import association, genotypes
+from cohortspark.plans.association import GeneticData, write_genotype_store
 from cohortspark.session import materialize
 from cohortspark.sources.tables import SCHEMAS
 
@@ -109,3 +111,11 @@ def test_scans_match_dense_fits_in_one_block_and_in_many(spark, cohort, samples_
         beta, rss, *_ = np.linalg.lstsq(x, y[part], rcond=None)
         assert abs(linear.beta - beta[0]) < 1e-9
         assert abs(linear.se - math.sqrt(rss[0] / (len(part) - 3) * np.linalg.inv(x.T @ x)[0, 0])) < 1e-9
+
+
+def test_tiles_are_stored_in_small_row_groups(spark, small_dir, tmp_path):
+    """Readers hold a row group at a time, and tiles are large."""
+    write_genotype_store(spark, small_dir, str(tmp_path))
+    files = [*GeneticData(spark, small_dir).tiles().inputFiles(), *(str(path) for path in tmp_path.glob("variants/*/*.parquet"))]
+    groups = [found.row_group(i).num_rows for found in (pq.ParquetFile(file.removeprefix("file://")).metadata for file in files) for i in range(found.num_row_groups)]
+    assert sum(groups) == 2 * 23 and max(groups) <= genotypes.TILES_IN_GROUP
