@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions import regression, stats
 from cohortspark.functions.joins import reference_table
-from cohortspark.operators.genotypes import TILE_SAMPLES
+from cohortspark.operators.genotypes import TILE_SAMPLES, TILES_IN_GROUP
 from cohortspark.session import materialize, ship_by_value
 
 # The functions below run in Python workers; they travel with their tasks, so
@@ -80,7 +80,7 @@ def design_blocks(samples: DataFrame, order: DataFrame, covariates: Sequence[str
                          "y": whole(block["y"], pa.float64()), "x": whole(block["x"].combine_chunks().flatten(), pa.float64())})
 
     return materialize(rows.groupBy("series", "block").applyInArrow(
-        pack, "series string, block int, share double, places array<int>, y array<double>, x array<double>"), "design")
+        pack, "series string, block int, share double, places array<int>, y array<double>, x array<double>"), "design", TILES_IN_GROUP)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:

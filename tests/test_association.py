@@ -119,3 +119,11 @@ def test_tiles_are_stored_in_small_row_groups(spark, small_dir, tmp_path):
     files = [*GeneticData(spark, small_dir).tiles().inputFiles(), *(str(path) for path in tmp_path.glob("variants/*/*.parquet"))]
     groups = [found.row_group(i).num_rows for found in (pq.ParquetFile(file.removeprefix("file://")).metadata for file in files) for i in range(found.num_row_groups)]
     assert sum(groups) == 2 * 23 and max(groups) <= genotypes.TILES_IN_GROUP
+
+
+def test_design_blocks_are_stored_in_small_row_groups(spark, cohort):
+    """A block's design takes megabytes, and a reader holds a row group at a time."""
+    design = association.design_blocks(cohort[4], genotypes.sample_order(cohort[3]), ["c1"], 10)
+    files = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in design.inputFiles()]
+    groups = [found.row_group(i).num_rows for found in files for i in range(found.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= genotypes.TILES_IN_GROUP
