@@ -83,14 +83,14 @@ def design_blocks(samples: DataFrame, order: DataFrame, covariates: Sequence[str
         pack, "series string, block int, share double, places array<int>, y array<double>, x array<double>"), "design", TILES_IN_GROUP)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+def tile_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
     """Each tile with its design: the row, dosages [variant, sample], x and y."""
     values = lambda batch, name, row: batch[name][row].values.to_numpy(zero_copy_only=False)
     for batch in batches:
         for row in range(len(batch)):
             keys = {name: batch[name][row].as_py() for name in batch.schema.names if name not in ("dosages", "places", "x", "y")}
-            y = values(batch, "y", row)
-            yield keys, values(batch, "dosages", row).reshape(-1, keys["n_samples"])[:, values(batch, "places", row)], values(batch, "x", row).reshape(len(y), -1), y
+            places = values(batch, "places", row)
+            yield keys, values(batch, "dosages", row).reshape(-1, keys["n_samples"])[:, places], values(batch, "x", row).reshape(len(places), -1), values(batch, "y", row)
 
 
 def _total(parts: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
@@ -119,7 +119,7 @@ def linear_scan(tiles: DataFrame, design: DataFrame, min_maf: float) -> DataFram
     the samples with a dosage give no row.
     """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, dosages, x, y in _blocks(batches):
+        for keys, dosages, x, y in tile_blocks(batches):
             yield pa.RecordBatch.from_pylist([{**{key: keys[key] for key in _TILE}, "terms": x.shape[1] + 1, "sums": regression.summed(dosages, x, y).tobytes()}], _SUMS)
 
     def fit(parts: pa.Table) -> pa.Table:
@@ -142,7 +142,7 @@ def logistic_scan(tiles: DataFrame, design: DataFrame, min_maf: float) -> DataFr
     one_block = design.select("block").distinct().count() <= 1
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, dosages, x, y in _blocks(batches):
+        for keys, dosages, x, y in tile_blocks(batches):
             kind = regression.fit_type(x.shape[1] + 1)
             if keys["fits"] is None:
                 share = min(max(keys["share"], 1e-6), 1 - 1e-6)

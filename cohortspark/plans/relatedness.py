@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import study
-from cohortspark.operators import association, association_report as report, genotypes, ld_scores, mixed_model
-from cohortspark.plans.association import GeneticData, logistic_scan
+from cohortspark.operators import association, association_report as report, ld_scores, sample_blocks
+from cohortspark.plans.association import DESIGN_COLUMNS, GeneticData, logistic_scan
 from cohortspark.session import materialize
 from cohortspark.sources.tables import PC_COLUMNS
 
 
 def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float, model_variants: DataFrame | None = None):
-    """Dosage vectors, design and one null model per analysed phenotype.
+    """Tiles, model basis, one null model per analysed phenotype and the chromosomes.
 
     ``model_variants`` lists the ids of the variants of the relatedness model;
     by default these are the genotyped variants that pass ``min_maf``.
@@ -27,20 +27,16 @@ def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float, model_variants: D
     trait differs between the fits.
     """
     samples = gd.samples("severe", as_of_year)
-    design_df = association.design_matrix(samples, PC_COLUMNS)
-    mod = gd.phenotype("mod_severe").select(F.col("iid").alias("sample_id"), F.col("severe").alias("mod"))
-    trait = (samples.select("sample_id", F.col("severe").cast("double").alias("severe"))
-             .join(mod.dropDuplicates(["sample_id"]), "sample_id", "left")
-             .select("sample_id", "severe", F.col("mod").cast("double").alias("mod_severe")))
-    store = materialize(genotypes.variant_vectors(gd.tiles(), gd.tables.variants, gd.order), "variants")
-    design = mixed_model.collect_design(design_df, trait, gd.order)
+    mod = gd.phenotype("mod_severe").select(F.col("iid").alias("sample_id"), F.col("severe").alias("mod_severe")).dropDuplicates(["sample_id"])
+    traits = association.design_matrix(samples, PC_COLUMNS).join(samples.select("sample_id", "severe"), "sample_id").join(mod, "sample_id", "left")
+    design = sample_blocks.trait_blocks(traits, gd.order, DESIGN_COLUMNS, list(study.ANALYSED_PHENOTYPES))
     if model_variants is None:
         model_variants = association.allele_frequencies(gd.counts().where("genotyped"), min_maf).where("keep")
-    rows = mixed_model.model_rows(store.join(model_variants.select("variant_id"), "variant_id", "left_semi"), design)
-    models = {name: mixed_model.fit_null_model(rows, design["traits"][name], design["covariates"])
-              for name in study.ANALYSED_PHENOTYPES}
-    rows.unpersist()
-    return store, design, models
+    tiles, variants = gd.tiles(), gd.tables.variants
+    basis = sample_blocks.Basis(tiles, design, variants.join(model_variants.select("variant_id"), "variant_id", "left_semi"),
+                                len(DESIGN_COLUMNS) + 1, len(study.ANALYSED_PHENOTYPES))
+    chroms = sorted((r.chrom for r in variants.select("chrom").where("chrom is not null").distinct().collect()), key=lambda c: (len(c), c))
+    return tiles, basis, sample_blocks.fit(basis), chroms
 
 
 def mixed_model_fit(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
@@ -50,16 +46,15 @@ def mixed_model_fit(spark: SparkSession, root: str, as_of_year: int = study.DEFA
     model variants: one row per phenotype and chromosome with the variance
     components, heritability, conjugate-gradient iterations and the variance
     of the leave-one-chromosome-out residual used by the scan."""
-    gd = GeneticData(spark, root, store)
-    chroms = [r.chrom for r in gd.tables.variants.select("chrom").distinct().collect()]
+    _, basis, models, chroms = _fit_all(GeneticData(spark, root, store), as_of_year, min_maf, model_variants)
     rows = []
-    _, design, models = _fit_all(gd, as_of_year, min_maf, model_variants)
-    for phenotype, model in models.items():
+    for phenotype, model in zip(study.ANALYSED_PHENOTYPES, models):
         h2 = model["sigma_g"] / (model["sigma_g"] + model["sigma_e"])
-        for chrom in sorted(chroms, key=lambda c: (len(c), c)):
-            residual = mixed_model.loco_residual(model, chrom)
-            rows.append((phenotype, chrom, len(design["y"]), model["n_variants"], model["sigma_g"],
-                         model["sigma_e"], h2, model["iterations"], float(residual.var())))
+        # The residuals have mean 0, as the covariates include an intercept.
+        lengths = basis.products(sample_blocks.loco_weights(basis, model, chroms))[1]
+        rows += [(phenotype, chrom, basis.n_samples, len(basis.chroms), model["sigma_g"], model["sigma_e"], h2, model["iterations"], float(length) / basis.n_samples)
+                 for chrom, length in zip(chroms, lengths)]
+    basis.rows.unpersist()
     return spark.createDataFrame(rows, "phenotype string, chrom string, n_samples bigint, n_model_variants bigint, "
                                        "sigma_g double, sigma_e double, h2 double, cg_iterations int, "
                                        "loco_residual_var double")
@@ -70,13 +65,11 @@ def lmm_scan(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_
              model_variants: DataFrame | None = None) -> DataFrame:
     """Mixed-model association scan of every variant for both analysed phenotypes."""
     gd = GeneticData(spark, root, store)
-    out = None
-    vectors, design, models = _fit_all(gd, as_of_year, min_maf, model_variants)
-    for phenotype, model in models.items():
-        result = mixed_model.lmm_scan(vectors, design, model, min_maf).select(
-            F.lit(phenotype).alias("phenotype"), "*")
-        out = result if out is None else out.unionByName(result)
-    return out
+    tiles, basis, models, chroms = _fit_all(gd, as_of_year, min_maf, model_variants)
+    found = sample_blocks.scan(tiles, basis, models, list(study.ANALYSED_PHENOTYPES), chroms, min_maf)
+    basis.rows.unpersist()
+    return gd.tables.variants.select("variant_id", "chrom", "pos", "alt", "array_index").join(found, ["chrom", "array_index"]) \
+        .select("phenotype", "variant_id", "chrom", "pos", "alt", "n", "beta", "se", "chi2", "p")
 
 
 def ld_score_calibration(spark: SparkSession, root: str, as_of_year: int = study.DEFAULT_AS_OF_YEAR,
