@@ -36,6 +36,21 @@ def missingness(df: DataFrame, table_name: str, columns: Sequence[str],
     ])).alias("m")).select("m.*")
 
 
+def row_digest(columns: Sequence[Column]) -> Column:
+    """SHA-256 digest of a row's content, nulls marked."""
+    return F.sha2(F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in columns]), 256)
+
+
+def marked(column: str) -> Column:
+    """A value as a string that is never null, so that it can be a join key."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+
+def unmarked(column: str) -> Column:
+    """The string that ``marked`` was given."""
+    return F.when(F.col(column) != "", F.substr(column, F.lit(2)))
+
+
 def distinct_rows_keyed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows of ``columns`` with ``copies`` (how often each occurs) and
     ``row_key``, a SHA-256 digest of the content (nulls marked), so identical
@@ -45,29 +60,29 @@ def distinct_rows_keyed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     one row is repeated across a large share of the table no single task
     has to hold or sort the copies.
     """
-    content = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns])
     return (df.groupBy(*columns).agg(F.count("*").alias("copies"))
-            .withColumn("row_key", F.sha2(content, 256)))
+            .withColumn("row_key", row_digest([F.col(c) for c in columns])))
 
 
-def compare_columns(a: DataFrame, b: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def compare_columns(a: DataFrame, b: DataFrame, key: Sequence[str], columns: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """Rows of two extracts keyed alike where a column disagrees.
 
     One row per key and disagreeing column: ``column_name, left_value,
     right_value``; a key present on one side only disagrees on every column.
-    Values are compared as strings, null-safely.
+    Values are compared as strings, null-safely. Columns ``also`` say the same of
+    a key in both extracts; they are returned and not compared.
     """
-    left = a.select(*key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias("_l"))
-    right = b.select(*key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias("_r"))
+    left = a.select(*key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns], *also).alias("_l"))
+    right = b.select(*key, F.struct(*[F.col(c).cast("string").alias(c) for c in columns], *also).alias("_r"))
     joined = left.join(right, list(key), "full")
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col("_l")[c].alias("left_value"), F.col("_r")[c].alias("right_value"),
                  (F.col("_l").isNull() | F.col("_r").isNull()).alias("one_sided"))
         for c in columns
     ])).alias("p")
-    return (joined.select(*key, pairs)
+    return (joined.select(*key, *(F.coalesce(F.col("_l")[c], F.col("_r")[c]).alias(c) for c in also), pairs)
             .where(F.col("p.one_sided") | ~F.col("p.left_value").eqNullSafe(F.col("p.right_value")))
-            .select(*key, "p.column_name", "p.left_value", "p.right_value"))
+            .select(*key, *also, "p.column_name", "p.left_value", "p.right_value"))
 
 
 def code_slot_count(slots: DataFrame, field_id: int, code: str) -> DataFrame:

@@ -73,19 +73,21 @@ def extract_disagreement(spark: SparkSession, root: str) -> DataFrame:
     names, repaired BNF codes) differs from the raw records.
 
     Identical rows are one record with a ``copies`` count; both extracts key
-    each record by a digest of its raw content and are compared column by
-    column, so a record present in one extract only would show on every
-    column.
+    each record by its raw content and are compared column by column, so a
+    record present in one extract only would show on every column. The content
+    is also what copies are counted by, so counting and comparing share one
+    shuffle.
     """
-    rx = CohortTables(spark, root).prescriptions
-    raw_cols = ["eid", "data_provider", *RX_CHECK_COLUMNS]
-    keyed = quality.distinct_rows_keyed(rx, raw_cols)
-    raw = keyed.select("eid", "row_key", "copies", *RX_CHECK_COLUMNS)
-    review = keyed.select(
-        "eid", "row_key", "copies", "issue_date",
+    content = ["data_provider", *RX_CHECK_COLUMNS]
+    key = ["eid", *(f"raw_{c}" for c in content)]
+    rx = CohortTables(spark, root).prescriptions.select("eid", *(quality.marked(c).alias(f"raw_{c}") for c in content))
+    raw = quality.distinct_rows_keyed(rx, key).select(*key, "copies", *(quality.unmarked(f"raw_{c}").alias(c) for c in RX_CHECK_COLUMNS))
+    review = raw.select(
+        *key, "copies", "issue_date",
         fill_sentinel("read_2").alias("read_2"), repair_codes(fill_sentinel("bnf_code")).alias("bnf_code"),
         fill_sentinel("dmd_code").alias("dmd_code"), fill_sentinel("drug_name", "[missing]").alias("drug_name"))
-    return quality.compare_columns(raw, review, ["eid", "row_key", "copies"], RX_CHECK_COLUMNS)
+    return quality.compare_columns(raw, review, key, RX_CHECK_COLUMNS, ["copies"]).select(
+        "eid", quality.row_digest([F.col("eid"), *(quality.unmarked(c) for c in key[1:])]).alias("row_key"), "copies", "column_name", "left_value", "right_value")
 
 
 def gp_code_match_repeat(spark: SparkSession, root: str, code_type: str = "bnf_code", stem: str = "Methotrexate",
