@@ -34,6 +34,14 @@ class GeneticData(AnalysisData):
     def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         super().__init__(spark, root)
         self.stored = store
+        self.rows_by_reasons: dict[tuple[str, ...], DataFrame] = {}
+
+    def analysis_rows(self, reasons: Sequence[str] = study.DEFAULT_EXCLUSIONS) -> DataFrame:
+        """Severity rows after exclusions, written once: phenotypes and covariates both need them."""
+        key = tuple(reasons)
+        if key not in self.rows_by_reasons:
+            self.rows_by_reasons[key] = materialize(super().analysis_rows(reasons), "analysis_rows")
+        return self.rows_by_reasons[key]
 
     @cached_property
     def order(self) -> DataFrame:

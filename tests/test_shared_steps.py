@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cohortspark.operators.analysis import recode_binary
+from cohortspark.plans.association import GeneticData
 from cohortspark.plans.quality import extract_disagreement
 
 
@@ -18,3 +19,10 @@ def test_recoding_reads_a_written_table(spark):
     recoded = recode_binary(table)
     assert recoded.inputFiles()
     assert sorted(recoded.collect(), key=str) == sorted([("a", "a", 1, 5), ("b", "b", 2, 1), (None, None, None, 0)], key=str)
+
+
+def test_scans_derive_severity_once(spark, small_dir):
+    data = GeneticData(spark, small_dir)
+    files = data.samples().inputFiles()
+    assert files and not any("prescriptions" in file for file in files)
+    assert data.analysis_rows() is data.analysis_rows()
