@@ -4,8 +4,8 @@ One line per record, fields separated by tabs. ``\\N`` is null, so that an
 empty field can be an empty string; a tab, line feed, carriage return or
 backslash inside a value is written ``\\t``, ``\\n``, ``\\r`` or ``\\s``. Every
 record is thus one line and large files can be read in pieces. A header line
-begins with ``#``, and values that do are written with ``\\h``, so a header is
-told from data in whatever file and place it stands.
+begins with ``#``, which is written ``\\h`` inside values, so a header is told
+from data in whatever file and place it stands.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 NULL = "\\N"
 # The backslash comes first when writing and last when reading.
-ESCAPES = (("\\", "\\s"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+ESCAPES = (("\\", "\\s"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), ("#", "\\h"))
 # Name of a repeated field's column: field, instance and slot.
 FIELD_COLUMN = re.compile(r"f\.(\d+)\.(\d+)\.(\d+)")
 
@@ -29,15 +29,16 @@ def to_text(value: Column) -> Column:
     text = value.cast("string")
     for character, escape in ESCAPES:
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.coalesce(F.regexp_replace(text, "^#", r"\\h"), F.lit(NULL))
+    return F.coalesce(text, F.lit(NULL))
 
 
 def from_text(text: Column) -> Column:
     """The string that a field of an extract stands for."""
-    value = F.replace(text, F.lit("\\h"), F.lit("#"))
+    value = text
     for character, escape in reversed(ESCAPES):
         value = F.replace(value, F.lit(escape), F.lit(character))
-    return F.when(text != NULL, value)
+    # Most values have no escapes, and looking for each of them takes time.
+    return F.when(~F.contains(text, F.lit("\\")), text).when(text != NULL, value)
 
 
 def write_lines(fields: DataFrame, header: Sequence[str], path: str) -> None:
@@ -48,7 +49,8 @@ def write_lines(fields: DataFrame, header: Sequence[str], path: str) -> None:
 
 def write_extract(table: DataFrame, path: str) -> None:
     """Write a table of plain columns as an extract."""
-    write_lines(table.select(F.array(*(to_text(F.col(f"`{c}`")) for c in table.columns)).alias("fields")), table.columns, path)
+    texts = (to_text(F.col(f"`{c}`")) if kind == "string" else F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(NULL)) for c, kind in table.dtypes)
+    write_lines(table.select(F.array(*texts).alias("fields")), table.columns, path)
 
 
 def _records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.sources import extracts
@@ -45,3 +46,11 @@ def test_repeated_fields_of_a_wide_extract(spark):
     extracts.write_extract(spark.createDataFrame(rows, T.StructType([T.StructField(c, T.StringType()) for c in columns])), path)
     found = sorted(map(tuple, extracts.read_repeated_fields(spark, path, "eid", [41, 99]).collect()))
     assert found == [(1, 41, 0, 0, "L20"), (2, 41, 0, 0, ""), (2, 41, 1, 12, " L20\t")]
+
+
+def test_escapes_need_no_regular_expressions(spark):
+    """They would take more time than all else on tables with many rows."""
+    frame = spark.createDataFrame([("#a#b",), ("a\\#",)], "name string").select("name", extracts.to_text(F.col("name")).alias("text"))
+    plan = frame.select("name", extracts.from_text(F.col("text")).alias("back"))
+    assert "regexp" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    assert all(row.name == row.back for row in plan.collect()) and not any("#" in row.text for row in frame.collect())
