@@ -113,9 +113,11 @@ class Basis:
         self.n_samples = before[-1]
         unit = self.unit
         wanted = model_variants.select("chrom", "array_index").distinct()
+        # A few numbers per variant, which the scan needs too.
+        self.sums = materialize(dosage_sums(tiles, design), "dosage_sums")
         of_tile: dict[tuple[str, int], list] = {}
         self.chroms = []
-        for row in dosage_sums(tiles, design).join(wanted, ["chrom", "array_index"]) \
+        for row in self.sums.join(wanted, ["chrom", "array_index"]) \
                 .orderBy("chrom", "array_index").toLocalIterator():
             n, alleles, squares, *sums = row.sums
             mean = alleles / n if n else 0.0
@@ -132,10 +134,11 @@ class Basis:
         size = traits + len(self.chroms)
         step = max(1, numbers // size)
 
-        def cut(block: int, rows: list[int], values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def cut(block: int, rows: list[int], values: np.ndarray, places: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
             for part, low in enumerate(range(0, values.shape[1], step)):
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part], pa.int32()), pa.array([rows], pa.list_(pa.int32())),
-                                                  pa.array([np.ascontiguousarray(values[:, low:low + step]).tobytes()], pa.binary())], ["block", "part", "rows", "data"])
+                                                  pa.array([None if places is None else places[low:low + step]], pa.list_(pa.int32())),
+                                                  pa.array([np.ascontiguousarray(values[:, low:low + step]).tobytes()], pa.binary())], ["block", "part", "rows", "places", "data"])
 
         def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile, dosages, x, _ in tile_blocks(batches):
@@ -149,7 +152,7 @@ class Basis:
             for batch in batches:
                 for row in range(len(batch)):
                     x, y = (batch[c][row].values.to_numpy().reshape(-1, width) for c, width in (("x", covariates), ("y", traits)))
-                    yield from cut(batch["block"][row].as_py(), range(traits), (y - x @ unit @ explained).T)
+                    yield from cut(batch["block"][row].as_py(), range(traits), (y - x @ unit @ explained).T, batch["places"][row].values.to_numpy())
 
         def whole(parts: pa.Table) -> pa.Table:
             data, rows = parts["data"].to_pylist(), parts["rows"].to_pylist()
@@ -158,13 +161,14 @@ class Basis:
             for own, values in zip(rows, data):
                 matrix[own] = np.frombuffer(values).reshape(len(own), -1)
             block, part = parts["block"][0].as_py(), parts["part"][0].as_py()
-            return pa.table({"block": pa.array([block], pa.int32()), "low": pa.array([part * step], pa.int32()), "first": pa.array([before[block] + part * step], pa.int64()),
+            # The traits' piece knows the places of the samples.
+            return pa.table({"block": pa.array([block], pa.int32()), "places": parts["places"].drop_null(), "first": pa.array([before[block] + part * step], pa.int64()),
                              "data": pa.array([matrix.tobytes()], pa.binary())})
 
         shared = design.sparkSession.sparkContext.broadcast(of_tile)
-        piece = "block int, part int, rows array<int>, data binary"
+        piece = "block int, part int, rows array<int>, places array<int>, data binary"
         pieces = tiles.join(reference_table(design), "block").mapInArrow(variants, piece).unionByName(design.mapInArrow(outcomes, piece))
-        self.table = materialize(pieces.groupBy("block", "part").applyInArrow(whole, "block int, low int, first long, data binary"), "basis", TILES_IN_GROUP)
+        self.table = materialize(pieces.groupBy("block", "part").applyInArrow(whole, "block int, places array<int>, first long, data binary"), "basis", TILES_IN_GROUP)
         self.size = size
         self.rows = self.table.select("first", "data").rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -245,25 +249,23 @@ def scan(tiles: DataFrame, basis: Basis, fits: Sequence[dict], names: Sequence[s
         for batch in batches:
             for row in range(len(batch)):
                 matrix = np.frombuffer(batch["data"][row].as_py()).reshape(size, -1)
-                own = slice(batch["low"][row].as_py(), batch["low"][row].as_py() + matrix.shape[1])
-                places, x = batch["places"][row].values.to_numpy()[own], batch["x"][row].values.to_numpy().reshape(-1, q)[own]
                 for i, chrom in enumerate(chroms):
-                    yield pa.RecordBatch.from_arrays([pa.array([chrom], pa.string()), pa.array([batch["block"][row].as_py()], pa.int32()), pa.array([places], pa.list_(pa.int32())),
-                                                      pa.array([x.ravel()], pa.list_(pa.float64())), pa.array([(matrix.T @ shared.value[:, i]).ravel()], pa.list_(pa.float64()))],
-                                                     ["chrom", "block", "places", "x", "y"])
+                    yield pa.RecordBatch.from_arrays([pa.array([chrom], pa.string()), batch["block"].slice(row, 1), batch["places"].slice(row, 1), pa.array([[]], pa.list_(pa.float64())),
+                                                      pa.array([(matrix.T @ shared.value[:, i]).ravel()], pa.list_(pa.float64()))], ["chrom", "block", "places", "x", "y"])
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 n, alleles, squares, *sums = row.pop("sums")
+                of_residuals = np.array(row.pop("of_residuals")[3:])
                 if not n or min(alleles / (2 * n), 1 - alleles / (2 * n)) < min_maf:
                     continue
                 mean = alleles / n
-                products = np.array(sums[q + traits:]) - mean * np.array(sums[:q + traits])
-                spread, explained = squares - alleles * mean, unit.T @ products[:q]
+                explained = unit.T @ (np.array(sums[q + traits:][:q]) - mean * np.array(sums[:q]))
+                spread, products = squares - alleles * mean, of_residuals[traits:] - mean * of_residuals[:traits]
                 xx = spread - explained @ explained
-                for name, xr, rr in zip(names, products[q:], lengths[row["chrom"]]):
+                for name, xr, rr in zip(names, products, lengths[row["chrom"]]):
                     record = {"phenotype": name, **row, "n": int(n), "beta": None, "se": None, "chi2": None, "p": None}
                     if xx > 1e-10 * squares and free > 0:
                         beta = xr / xx
@@ -274,7 +276,8 @@ def scan(tiles: DataFrame, basis: Basis, fits: Sequence[dict], names: Sequence[s
             yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("phenotype", pa.string()), ("chrom", pa.string()), ("array_index", pa.int32()), ("n", pa.int64()), *((c, pa.float64()) for c in ("beta", "se", "chi2", "p"))])
-    residuals = materialize(basis.table.join(reference_table(basis.design.select("block", "places", "x")), "block")
-                            .mapInArrow(left, f"chrom string, {_DESIGN}"), "residuals", TILES_IN_GROUP)
-    return dosage_sums(tiles, residuals, ("chrom", "block")).mapInArrow(
+    # Residuals differ by chromosome, covariates don't: their sums are known from the basis.
+    residuals = materialize(basis.table.select("block", "places", "data").mapInArrow(left, f"chrom string, {_DESIGN}"), "residuals", TILES_IN_GROUP)
+    of_residuals = dosage_sums(tiles, residuals, ("chrom", "block")).withColumnRenamed("sums", "of_residuals")
+    return basis.sums.join(of_residuals, ["chrom", "array_index"]).mapInArrow(
         test, "phenotype string, chrom string, array_index int, n long, beta double, se double, chi2 double, p double")

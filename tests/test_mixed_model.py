@@ -89,3 +89,24 @@ def test_blocks_of_samples_give_the_same_fit_and_scan(spark, samples_in_tile, nu
         for name, chrom, index in variants:
             row = found["ab"[t], chrom, index]
             assert row.n == scanned[name].n and np.allclose([row.beta, row.se, row.chi2, row.p], [scanned[name][c] for c in ("beta", "se", "chi2", "p")], atol=1e-9)
+
+
+def test_residuals_are_stored_without_covariates(spark, monkeypatch):
+    """Covariates are the same for every chromosome and would repeat with each; here on made-up dosages."""
+    rng = np.random.default_rng(4)
+    names, covariates = [f"s{i:03d}" for i in range(90)], [f"c{i}" for i in range(6)]
+    geno = spark.createDataFrame([(s, chrom, [float(d) for d in rng.integers(0, 3, 4)]) for s in names for chrom in "12"], SCHEMAS["genotypes"])
+    samples = spark.createDataFrame([(s, *map(float, rng.normal(size=7))) for s in names], ["sample_id", *covariates, "a"])
+    order, written = genotypes.sample_order(geno), {}
+
+    def kept(df, name, *rest):
+        written[name] = materialize(df, name, *rest)
+        return written[name]
+
+    monkeypatch.setattr(sample_blocks, "materialize", kept)
+    tiles = materialize(genotypes.dosage_tiles(geno, order, 4, 40), "tiles", 4)
+    design = sample_blocks.trait_blocks(samples, order, covariates, ["a"], 40)
+    basis = sample_blocks.Basis(tiles, design, spark.createDataFrame([("1", 0), ("2", 1)], "chrom string, array_index int"), 7, 1)
+    assert sample_blocks.scan(tiles, basis, sample_blocks.fit(basis), ["a"], ["1", "2"], 0.01).count() == 8
+    rows = written["residuals"].collect()
+    assert sum(len(r.y) for r in rows) == 2 * len(names) and not any(r.x for r in rows)
