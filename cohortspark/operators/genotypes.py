@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.session import ship_by_value
+from cohortspark.session import materialize, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -39,11 +39,12 @@ COUNTS = ("n_called", "n_missing", "n_hom_ref", "n_het", "n_hom_alt")
 def without_copies(genotypes: DataFrame) -> DataFrame:
     """One row per sample and chromosome.
 
-    Only the keys are shuffled to find repeated ones; dosage arrays move only
-    where rows are repeated.
+    Only the keys are shuffled to find repeated ones. These are few as a rule;
+    they are written, so that their size is known and Spark needn't shuffle all
+    dosage arrays to compare them.
     """
     keys = ["sample_id", "chrom"]
-    repeated = genotypes.groupBy(*keys).count().where("count > 1").select(*keys)
+    repeated = materialize(genotypes.groupBy(*keys).count().where("count > 1").select(*keys), "repeated_genotypes")
     return genotypes.join(repeated, keys, "left_anti").unionByName(genotypes.join(repeated, keys, "left_semi").dropDuplicates(keys))
 
 

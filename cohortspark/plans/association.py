@@ -49,12 +49,22 @@ class GeneticData(AnalysisData):
         return self.spark.read.parquet(os.path.join(self.stored, "samples")) if self.stored else \
             materialize(genotypes.sample_order(self.tables.genotypes), "samples")
 
-    def tiles(self, chroms: Sequence[str] | None = None) -> DataFrame:
+    def tiles(self, chroms: Sequence[str] | None = None, order: DataFrame | None = None) -> DataFrame:
+        """Tiles of the samples of ``order``, by default of all."""
         wanted = (lambda df: df.where(F.col("chrom").isin(list(chroms)))) if chroms else (lambda df: df)
         if self.stored:
             return wanted(self.spark.read.schema("first int, block int, n_samples int, dosages array<float>, chrom string")
                           .parquet(os.path.join(self.stored, "variants")))
-        return materialize(genotypes.dosage_tiles(wanted(self.tables.genotypes), self.order), "tiles", genotypes.TILES_IN_GROUP)
+        return materialize(genotypes.dosage_tiles(wanted(self.tables.genotypes), order or self.order), "tiles", genotypes.TILES_IN_GROUP)
+
+    def tiles_of(self, samples: DataFrame, chroms: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Tiles for an analysis of ``samples`` and the order that they follow.
+
+        Without a store they hold these samples only, as most genotyped people
+        may have no part in an analysis. ``samples`` should be a written table.
+        """
+        order = self.order if self.stored else materialize(genotypes.sample_order(samples), "samples")
+        return self.tiles(chroms, order), order
 
     def counts(self) -> DataFrame:
         """Every variant with its counts, straight from the genotypes."""

@@ -26,13 +26,15 @@ def _fit_all(gd: GeneticData, as_of_year: int, min_maf: float, model_variants: D
     design and the standardised model variants are built once and only the
     trait differs between the fits.
     """
-    samples = gd.samples("severe", as_of_year)
+    samples = materialize(gd.samples("severe", as_of_year), "samples")
     mod = gd.phenotype("mod_severe").select(F.col("iid").alias("sample_id"), F.col("severe").alias("mod_severe")).dropDuplicates(["sample_id"])
     traits = association.design_matrix(samples, PC_COLUMNS).join(samples.select("sample_id", "severe"), "sample_id").join(mod, "sample_id", "left")
-    design = sample_blocks.trait_blocks(traits, gd.order, DESIGN_COLUMNS, list(study.ANALYSED_PHENOTYPES))
+    traits = materialize(traits, "analysed")
+    tiles, order = gd.tiles_of(traits)
+    design = sample_blocks.trait_blocks(traits, order, DESIGN_COLUMNS, list(study.ANALYSED_PHENOTYPES))
     if model_variants is None:
         model_variants = association.allele_frequencies(gd.counts().where("genotyped"), min_maf).where("keep")
-    tiles, variants = gd.tiles(), gd.tables.variants
+    variants = gd.tables.variants
     basis = sample_blocks.Basis(tiles, design, variants.join(model_variants.select("variant_id"), "variant_id", "left_semi"),
                                 len(DESIGN_COLUMNS) + 1, len(study.ANALYSED_PHENOTYPES))
     chroms = sorted((r.chrom for r in variants.select("chrom").where("chrom is not null").distinct().collect()), key=lambda c: (len(c), c))

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from cohortspark.operators.analysis import recode_binary
+from cohortspark.operators.genotypes import without_copies
+from cohortspark.plans import association
 from cohortspark.plans.association import GeneticData
 from cohortspark.plans.quality import extract_disagreement
+from cohortspark.plans.study_data import StudyData
+from cohortspark.session import materialize
+from cohortspark.sources.tables import SCHEMAS
 
 
 def test_extracts_are_compared_with_one_shuffle(spark, small_dir):
@@ -26,3 +33,11 @@ def test_scans_derive_severity_once(spark, small_dir):
     files = data.samples().inputFiles()
     assert files and not any("prescriptions" in file for file in files)
     assert data.analysis_rows() is data.analysis_rows()
+
+
+def test_repeated_genotypes_are_looked_up_in_a_written_table(spark):
+    """The dosages are made up; the second sample has a repeated row."""
+    rows = spark.createDataFrame([("a", "1", [0.0]), ("b", "1", [1.0]), ("b", "1", [1.0]), ("b", "2", [2.0])], SCHEMAS["genotypes"])
+    found = without_copies(rows)
+    assert any("repeated_genotypes" in file for file in found.inputFiles())
+    assert sorted(map(tuple, found.collect())) == [("a", "1", [0.0]), ("b", "1", [1.0]), ("b", "2", [2.0])]
