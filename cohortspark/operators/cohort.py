@@ -22,7 +22,8 @@ def case_evidence(participants: DataFrame, slots: DataFrame, gp_ids: DataFrame,
     """
     coded = slots.where(field_code_filter(case_codes)).select("eid", "field_id", "code")
     gp = gp_ids.select("eid", F.lit(None).cast("int").alias("field_id"), F.lit(None).cast("string").alias("code"))
-    return coded.unionByName(gp).join(participants.select("eid"), "eid", "left_semi")
+    # Participants are the whole cohort, so they are never sent to every executor.
+    return coded.unionByName(gp).join(participants.select("eid").hint("merge"), "eid", "left_semi")
 
 
 def ascertain_cases(evidence: DataFrame, field_flags: Mapping[int, str]) -> DataFrame:

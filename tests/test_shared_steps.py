@@ -35,6 +35,23 @@ def test_scans_derive_severity_once(spark, small_dir):
     assert data.analysis_rows() is data.analysis_rows()
 
 
+def above(df, *scanned: str) -> list[str]:
+    """The joins and shuffles that rows of the scan with all these words pass, first to last."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    place = next(i for i, line in enumerate(lines) if "FileScan" in line and all(word in line for word in scanned))
+    depth, found = lines[place].index("FileScan"), []
+    for line in reversed(lines[:place]):
+        start = re.search(r"[A-Za-z*]", line)
+        if start and start.start() < depth:
+            depth = start.start()
+            found += [line[depth:]] if re.search("Join|Exchange", line) else []
+    return found
+
+
+def test_participants_are_not_broadcast(spark, small_dir):
+    assert above(StudyData(spark, small_dir).cases, "participants.parquet")[0].startswith("Exchange hashpartitioning(eid")
+
+
 def test_repeated_genotypes_are_looked_up_in_a_written_table(spark):
     """The dosages are made up; the second sample has a repeated row."""
     rows = spark.createDataFrame([("a", "1", [0.0]), ("b", "1", [1.0]), ("b", "1", [1.0]), ("b", "2", [2.0])], SCHEMAS["genotypes"])
