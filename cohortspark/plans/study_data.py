@@ -121,19 +121,21 @@ class StudyData:
     def tagged_evidence(self) -> DataFrame:
         """Evidence rows ``(eid, source, variable, value)`` of cases.
 
-        Every prescription row of a case is one 'gp' row (so the person is in
-        the universe), tagged with each class of its masked name, or with a
-        null class; the classes are looked up once per distinct name, and one
-        pass over the prescriptions serves exposure, repeat use and universe
-        membership. One scan of the coded slots gives the
-        classified self-reported medications ('sr', value = slot position)
-        and the hospital severity codes ('hospital').
+        A case with any prescription has a 'gp' row without class (so the
+        person is in the universe), and one per prescription and class of its
+        masked name; the classes are looked up once per distinct name. Most
+        prescriptions have no class: they are reduced to distinct people where
+        they are read, so only classified ones are shuffled. One scan of the
+        coded slots gives the classified self-reported medications ('sr',
+        value = slot position) and the hospital severity codes ('hospital').
         """
         gp_keys = self.class_pairs.where(F.col("source") == "gp").select(F.col("drug_key").alias("drug"), "drug_class")
-        name_classes = vocabulary.masked_names(self.case_rx).join(reference_table(gp_keys), "drug") \
-            .select("drug_name", "drug_class")
-        rx = self.case_rx.select("eid", "issue_date", "drug_name").join(name_classes, "drug_name", "left")
-        gp = definitions.tagged_rows(rx, "gp", F.col("drug_class"), F.col("issue_date"))
+        rx = self.tables.prescriptions
+        # The strengths in which the sheet's drugs are prescribed.
+        name_classes = F.broadcast(vocabulary.masked_names(rx).join(reference_table(gp_keys), "drug")
+                                   .select("drug_name", "drug_class"))
+        gp = definitions.tagged_rows(rx.join(name_classes, "drug_name"), "gp", F.col("drug_class"), F.col("issue_date")) \
+            .unionByName(definitions.tagged_rows(rx.select("eid").distinct(), "gp", None, None))
 
         medication = F.col("field_id") == F.lit(study.SELF_REPORT_MEDICATION_FIELD)
         sr_keys = (self.class_pairs.where(F.col("source") == "sr")
@@ -142,7 +144,6 @@ class StudyData:
         slots = (self.tables.coded_slots
                  .where((medication & F.col("code").isNotNull())
                         | codes_ops.field_code_filter(study.HOSPITAL_SEVERITY_CODES))
-                 .join(self.case_ids, "eid", "left_semi")
                  .join(reference_table(sr_keys), ["field_id", "code"], "left")
                  .where(~medication | F.col("drug_class").isNotNull()))
         coded = slots.select(
@@ -151,7 +152,9 @@ class StudyData:
             F.when(medication, F.col("drug_class")).otherwise(F.col("code")).alias("variable"),
             F.when(medication, F.concat_ws(":", F.col("instance").cast("string"), F.col("slot").cast("string")))
             .alias("value"))
-        return gp.unionByName(coded)
+        # Cases are distinct. Spark would move a semi join below the look-up of
+        # classes and shuffle all prescriptions.
+        return gp.unionByName(coded).join(self.case_ids, "eid")
 
     @cached_property
     def flags(self) -> DataFrame:

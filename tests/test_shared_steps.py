@@ -48,6 +48,16 @@ def above(df, *scanned: str) -> list[str]:
     return found
 
 
+def test_prescriptions_are_classified_before_a_shuffle(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = above(StudyData(spark, small_dir).severity, "drug_name", "issue_date")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert first.startswith("BroadcastHashJoin [drug_name")
+
+
 def test_participants_are_not_broadcast(spark, small_dir):
     assert above(StudyData(spark, small_dir).cases, "participants.parquet")[0].startswith("Exchange hashpartitioning(eid")
 
