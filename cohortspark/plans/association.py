@@ -114,15 +114,17 @@ def design_matrix(spark: SparkSession, root: str, as_of_year: int = study.DEFAUL
 
 def scan_samples(data: GeneticData, phenotype: str, as_of_year: int) -> DataFrame:
     """Analysed samples of one phenotype as the scans take them."""
-    samples = data.samples(phenotype, as_of_year)
+    samples = materialize(data.samples(phenotype, as_of_year), "samples")
     return association.design_matrix(samples, PC_COLUMNS).drop("intercept").join(
         samples.select("sample_id", F.lit(phenotype).alias("series"), F.col("severe").cast("double").alias("y")), "sample_id")
 
 
 def _scan(data: GeneticData, phenotype: str, kind: Callable, as_of_year: int, min_maf: float, chroms: Sequence[str] | None = None) -> DataFrame:
-    design = association.design_blocks(scan_samples(data, phenotype, as_of_year), data.order, DESIGN_COLUMNS)
+    samples = materialize(scan_samples(data, phenotype, as_of_year), "analysed")
+    tiles, order = data.tiles_of(samples, chroms)
+    design = association.design_blocks(samples, order, DESIGN_COLUMNS)
     variants = data.tables.variants.select("variant_id", "chrom", "pos", "alt", "array_index")
-    found = kind(data.tiles(chroms), design, min_maf)
+    found = kind(tiles, design, min_maf)
     return variants.join(found, ["chrom", "array_index"]).select("variant_id", "chrom", "pos", "alt", *[c for c in found.columns if c not in ("series", "chrom", "array_index")])
 
 

@@ -42,7 +42,8 @@ def cohort_results(spark: SparkSession, root: str, cohorts: int = 3, as_of_year:
         .select("sample_id", F.pmod("assessment_centre", F.lit(cohorts)).alias("cohort"))
     both = [scan_samples(data, phenotype, as_of_year) for phenotype in study.ANALYSED_PHENOTYPES]
     samples = materialize(both[0].unionByName(both[1]).join(cohort, "sample_id").withColumn("series", F.concat_ws(":", "series", "cohort")).drop("cohort"), "cohorts")
-    found = association.linear_scan(data.tiles(), association.design_blocks(samples, data.order, DESIGN_COLUMNS), min_maf)
+    tiles, order = data.tiles_of(samples)
+    found = association.linear_scan(tiles, association.design_blocks(samples, order, DESIGN_COLUMNS), min_maf)
     parts = F.split("series", ":")
     return t.variants.select("variant_id", "chrom", "array_index").join(found, ["chrom", "array_index"]).where("beta is not null") \
         .select(parts[0].alias("phenotype"), parts[1].cast("int").alias("cohort"), "variant_id", "n", "beta", "se")

@@ -62,6 +62,19 @@ def test_participants_are_not_broadcast(spark, small_dir):
     assert above(StudyData(spark, small_dir).cases, "participants.parquet")[0].startswith("Exchange hashpartitioning(eid")
 
 
+def test_scans_store_tiles_of_analysed_samples_only(spark, small_dir, monkeypatch):
+    written = {}
+
+    def kept(df, name, *rest):
+        written[name] = materialize(df, name, *rest)
+        return written[name]
+
+    monkeypatch.setattr(association, "materialize", kept)
+    association.linear_scan(spark, small_dir)
+    analysed = association.GeneticData(spark, small_dir).samples("mod_severe").count()
+    assert {row.n_samples for row in written["tiles"].select("n_samples").collect()} == {analysed}
+
+
 def test_repeated_genotypes_are_looked_up_in_a_written_table(spark):
     """The dosages are made up; the second sample has a repeated row."""
     rows = spark.createDataFrame([("a", "1", [0.0]), ("b", "1", [1.0]), ("b", "1", [1.0]), ("b", "2", [2.0])], SCHEMAS["genotypes"])
