study_from_text_extracts: find headers without reading whole extracts

Symptom: every text extract was read once for its header and again for its records; the wide participant file was read four times.
Evidence: the small file that holds the header is scanned last, so the search went through all records first: 10.4 million of 63.0 million rows read at 0.06 GB of input.
Fix: look at the first line of up to ten files before searching all lines. A header may still stand anywhere.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1382 -> 1398 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 15.97 -> 8.57 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5828 -> 5434 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 98.78 -> 52.87 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 1358 -> 1394 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 16.06 -> 8.71 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 368 -> 368 MB.

@@ -22,6 +22,8 @@ NULL = "\\N"
 ESCAPES = (("\\", "\\s"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), ("#", "\\h"))
 # Name of a repeated field's column: field, instance and slot.
 FIELD_COLUMN = re.compile(r"f\.(\d+)\.(\d+)\.(\d+)")
+# Files whose first line is looked at before a header is searched for in all lines.
+FIRST_FILES = 10
 
 
 def to_text(value: Column) -> Column:
@@ -53,13 +55,27 @@ def write_extract(table: DataFrame, path: str) -> None:
     write_lines(table.select(F.array(*texts).alias("fields")), table.columns, path)
 
 
+def _header(lines: DataFrame) -> str | None:
+    """A header line of an extract.
+
+    One of the first files nearly always begins with it. Only extracts where
+    none does are searched through.
+    """
+    for name in sorted({file.rpartition("/")[2] for file in lines.inputFiles()})[:FIRST_FILES]:
+        first = lines.where(F.col("_metadata.file_name") == name).first()
+        if first and first[0].startswith("#"):
+            return first[0]
+    found = lines.where(F.col("value").startswith("#")).first()
+    return found and found[0]
+
+
 def _records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """Column names of an extract, and its records as arrays of fields."""
     lines = spark.read.text(path)
-    header = lines.where(F.col("value").startswith("#")).first()
+    header = _header(lines)
     if header is None:
         raise ValueError(f"{path} has no header line")
-    return header[0][1:].split("\t"), lines.where(~F.col("value").startswith("#")).select(F.split("value", "\t").alias("fields"))
+    return header[1:].split("\t"), lines.where(~F.col("value").startswith("#")).select(F.split("value", "\t").alias("fields"))
 
 
 def _places(names: Sequence[str], wanted: Iterable[str], path: str) -> list[int]:

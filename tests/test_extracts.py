@@ -54,3 +54,31 @@ def test_escapes_need_no_regular_expressions(spark):
     plan = frame.select("name", extracts.from_text(F.col("text")).alias("back"))
     assert "regexp" not in plan._jdf.queryExecution().optimizedPlan().toString()
     assert all(row.name == row.back for row in plan.collect()) and not any("#" in row.text for row in frame.collect())
+
+
+def new_extract(**files: bytes) -> str:
+    path = new_path()
+    os.makedirs(path)
+    for name, content in files.items():
+        with open(os.path.join(path, name.replace("_", ".")), "wb") as file:
+            file.write(content)
+    return path
+
+
+def test_header_is_found_without_reading_the_records(spark):
+    # The second file is made up for the test: reading it would fail.
+    path = new_extract(a_txt=b"#name\tcode\n", b_gz=b"no compressed data" * 100)
+    frame = extracts.read_extract(spark, path, T.StructType([T.StructField("code", T.StringType())]))
+    assert frame.columns == ["code"]
+    with pytest.raises(Exception, match="(?i)gzip|not in gz|FAILED_READ_FILE"):
+        frame.collect()
+
+
+def test_header_may_stand_anywhere(spark):
+    code = T.StructType([T.StructField("code", T.StringType())])
+    middle = new_extract(a_txt=b"", b_txt=b"x\t1\n#name\tcode\ny\t2\n", c_txt=b"z\t3\n")
+    assert sorted(row.code for row in extracts.read_extract(spark, middle, code).collect()) == ["1", "2", "3"]
+    each = new_extract(**{f"part {i}%20_txt": b"#name\tcode\nx\t%d\n" % i for i in range(12)})
+    assert sorted(int(row.code) for row in extracts.read_extract(spark, each, code).collect()) == list(range(12))
+    with pytest.raises(ValueError, match="no header"):
+        extracts.read_extract(spark, new_extract(a_txt=b"x\t1\n"), code)
