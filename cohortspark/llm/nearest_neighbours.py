nearest_neighbours: compare vectors with several queries at once

Symptom: most of the CPU time of the search went to Python, which handled one query at a time.
Evidence: of 7.4 ms a query and block of 7,326 vectors, 6.0 went to exact distances and the sorting of them, because the bounds from one-bit codes leave most vectors of 64 dimensions in.
Fix: bounds are computed for 16 queries together. A matrix product then gives the distances of the vectors left up to rounding, so that only those that can be among the nearest are compared exactly and sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 186 -> 144 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3756 -> 921 s, shuffle 1.54 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 177 -> 60 s, peak JVM execution memory of a task 181 -> 195 MB; with hot keys, at 0.6 GB of input CPU 135 -> 125 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,8 @@ Every vector is centred, rotated by one random rotation and kept as the signs
 of its components, a bit each, with two scalars. Bits and scalars estimate the
 inner product with a query without bias, and bound the error of the estimate.
 Vectors whose lowest possible distance is beyond the k-th smallest highest
-possible one are out; the others are compared exactly.
+possible one are out. For the others, one matrix product gives the distances up
+to rounding, and those that can be among the k nearest are compared exactly.
 
 Queries and vectors meet in blocks of bounded size.
 """
@@ -24,6 +25,8 @@ from cohortspark.session import ship_by_value
 SAMPLE_VECTORS = 5_000
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 2_048
+# Queries of a block that are compared with its vectors at once.
+BATCH_QUERIES = 16
 # Width of the error bound, in standard deviations of the estimate.
 BOUND = 4.0
 
@@ -42,25 +45,40 @@ def encoded(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[
     return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
 
 
-def distance_bounds(query: np.ndarray, codes: np.ndarray, lengths: np.ndarray, aligned: np.ndarray, centre: np.ndarray,
+def distance_bounds(queries: np.ndarray, codes: np.ndarray, lengths: np.ndarray, aligned: np.ndarray, centre: np.ndarray,
                     turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest and highest likely squared distance of each encoded vector."""
-    dimension, moved = len(query), query - centre
-    length = np.sqrt((moved ** 2).sum())
-    turned = np.zeros(codes.shape[1] * 8)
-    turned[:dimension] = moved @ turn / max(length, 1e-300)
-    # Sum of the signed components, eight at a time, by the value of the code's byte.
-    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-    sums = turned.reshape(-1, 8) @ bits.T
-    products = sum(sums[i][codes[:, i]] for i in range(codes.shape[1])) / np.sqrt(dimension)
+    """Lowest and highest likely squared distance of each encoded vector from
+    one query, or from each of several."""
+    dimension, moved = queries.shape[-1], queries - centre
+    length = np.sqrt((moved ** 2).sum(axis=-1, keepdims=True))
+    turned = moved @ turn / np.maximum(length, 1e-300)
     aligned = np.maximum(aligned, 1e-9)
-    estimate = products / aligned
+    # The components with a set bit count twice, less all of them once.
+    products = 2 * (turned @ np.unpackbits(codes, axis=1, count=dimension).T.astype(float)) - turned.sum(axis=-1, keepdims=True)
+    estimate = products / (np.sqrt(dimension) * aligned)
     error = BOUND * np.sqrt(np.maximum(1 - aligned ** 2, 0) / max(dimension - 1, 1)) / aligned
     middle, scale = lengths ** 2 + length ** 2, 2 * lengths * length
     slack = 1e-9 * (1 + middle)
     return middle - scale * np.minimum(estimate + error, 1) - slack, middle - scale * np.maximum(estimate - error, -1) + slack
 
 
+def product_bounds(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distance of each vector from each query by a matrix product,
+    less and plus more than rounding can amount to."""
+    middle = (queries ** 2).sum(axis=1)[:, None] + (vectors ** 2).sum(axis=1)
+    distance = middle - 2 * (queries @ vectors.T)
+    return distance - 1e-9 * middle, distance + 1e-9 * middle
+
+
+def reach(highest: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Distance that the ``k`` nearest ids of each query can't exceed. ``ids``
+    are sorted; rows that repeat one count as one, so each id has one bound."""
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    if len(first) <= k:
+        return np.full((len(highest), 1), np.inf)
+    return np.partition(np.minimum.reduceat(highest, first, axis=1), k - 1, axis=1)[:, k - 1:k]
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of every row where ``is_query`` holds.
 
@@ -94,23 +112,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
         """The k nearest of one block of vectors for one block of queries."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(block) and len(asked):
-            ids, content = block["id"].to_numpy(), matrix(block)
-            codes, lengths, aligned = encoded(content, centre, turn)
-            known, place = np.unique(ids, return_inverse=True)
-            for query_id, query in zip(asked["id"].to_numpy(), matrix(asked)):
-                low, high = distance_bounds(query, codes, lengths, aligned, centre, turn)
-                others = ids != query_id
-                # Rows that repeat an id count as one, so each id has one bound.
-                highest = np.full(len(known), np.inf)
-                np.minimum.at(highest, place[others], high[others])
-                limit = np.partition(highest, k - 1)[k - 1] if len(known) > k else np.inf
-                near = np.flatnonzero(others & (low <= limit))
-                scores = np.sqrt(((content[near] - query) ** 2).sum(axis=1))
-                # A repeated id counts once.
-                order = np.lexsort((scores, ids[near]))
-                order = order[np.unique(ids[near][order], return_index=True)[1]]
-                order = order[np.lexsort((ids[near][order], scores[order]))][:k]
-                found.append((np.full(len(order), query_id), ids[near][order], scores[order]))
+            by_id = np.argsort(block["id"].to_numpy())
+            ids, content = block["id"].to_numpy()[by_id], matrix(block)[by_id]
+            codes = encoded(content, centre, turn)
+            for batch in (asked.slice(at, BATCH_QUERIES) for at in range(0, len(asked), BATCH_QUERIES)):
+                query_ids, queries = batch["id"].to_numpy(), matrix(batch)
+                own = ids == query_ids[:, None]
+                low, high = distance_bounds(queries, *codes, centre, turn)
+                left = ~own & (low <= reach(np.where(own, np.inf, high), ids, k))
+                some = np.flatnonzero(left.any(axis=0))
+                if not len(some):
+                    continue
+                left = left[:, some]
+                low, high = product_bounds(queries - centre, content[some] - centre)
+                left &= ~(low > reach(np.where(left, high, np.inf), ids[some], k))
+                for query_id, query, chosen in zip(query_ids, queries, left):
+                    near = some[chosen]
+                    scores = np.sqrt(((content[near] - query) ** 2).sum(axis=1))
+                    # A repeated id counts once.
+                    order = np.lexsort((scores, ids[near]))
+                    order = order[np.unique(ids[near][order], return_index=True)[1]]
+                    order = order[np.lexsort((ids[near][order], scores[order]))][:k]
+                    found.append((np.full(len(order), query_id), ids[near][order], scores[order]))
         return pa.table(dict(zip(("query_id", id_column, "score"), map(np.concatenate, zip(*found)))))
 
     everything = F.sequence(F.lit(0), F.lit(blocks - 1)), F.sequence(F.lit(0), F.lit(slices - 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortspark.llm.nearest_neighbours import distance_bounds, encoded, nearest, rotation
+from cohortspark.llm.nearest_neighbours import distance_bounds, encoded, nearest, product_bounds, reach, rotation
 
 SCHEMA = "vec_id long, embedding array<float>, slice int"
 
@@ -38,6 +38,43 @@ def test_bounds_hold_the_distance():
         assert ((low <= exact) & (exact <= high)).mean() > 0.99
 
 
+def test_bounds_of_several_queries_at_once():
+    draw = np.random.default_rng(3)
+    for dimension in (3, 65):
+        vectors, centre, turn = draw.normal(size=(500, dimension)), draw.normal(size=dimension), rotation(dimension)
+        codes = encoded(vectors, centre, turn)
+        together = distance_bounds(vectors[:7], *codes, centre, turn)
+        each = [distance_bounds(vector, *codes, centre, turn) for vector in vectors[:7]]
+        assert np.allclose(together, np.stack(each, axis=1), rtol=0, atol=1e-9)
+        low, high = product_bounds(vectors[:7] - centre, vectors - centre)
+        exact = ((vectors - vectors[:7, None]) ** 2).sum(axis=2)
+        assert ((low <= exact) & (exact <= high)).all()
+
+
+def test_reach_counts_each_id_once():
+    highest = np.array([[5.0, 1.0, 2.0, 9.0, 3.0], [np.inf, np.inf, 2.0, 9.0, 3.0]])
+    ids = np.array([1, 1, 1, 4, 6])
+    assert reach(highest, ids, 2).tolist() == [[3.0], [3.0]]
+    assert reach(highest, ids, 3).tolist() == [[np.inf], [np.inf]]
+
+
+def test_ties_and_repeats_far_from_the_origin(spark):
+    """Rounding in the products changes neither ranks nor scores."""
+    draw = np.random.default_rng(5)
+    vectors = (1000 + draw.integers(0, 3, size=(400, 6)) / 8).astype(np.float32)
+    ids = [i // 2 if i < 100 else i for i in range(400)]
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in zip(ids, vectors)], SCHEMA)
+    expected = []
+    for at in range(100, 400, 40):
+        best = {}
+        for i, score in zip(ids, np.sqrt(((vectors.astype(float) - vectors[at].astype(float)) ** 2).sum(axis=1))):
+            best[i] = min(score, best.get(i, np.inf))
+        del best[ids[at]]
+        expected += [(at, rank, i, score) for rank, (score, i) in enumerate(sorted((s, i) for i, s in best.items())[:10], 1)]
+    found = nearest(frame, (F.col("vec_id") >= 100) & (F.col("vec_id") % 40 == 20)).orderBy("query_id", "rank").collect()
+    assert [tuple(row) for row in found] == expected
+
+
 def test_repeated_ids_take_no_places(spark):
     draw = np.random.default_rng(4)
     rows = [(0, [0.0, 1.0, 0.0], 0)] + [(1, [0.0, 1.0, 0.001 * i], 0) for i in range(12)]
