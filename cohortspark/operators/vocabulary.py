prescription_vocabulary: count prescriptions before masking their names

Symptom: the query shuffled the prescriptions twice to find those of cases, once for the rows and once for their names, and cases' rows a third time to meet the masked names.
Evidence: at 0.05 GB, these three shuffles wrote 136, 83 and 23 of 244 MB.
Fix: cases' rows are counted by name and codes where they are found, and only these counts meet the masked names, which come from all prescriptions. Tasks look cases up by hash instead of sorting prescriptions; a task holds only its share of the distinct case ids.
Effect: at 1 GB of input CPU 281 -> 319 s, shuffle 2.32 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.41 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 306 -> 312 MB; at 6 GB of input CPU 1125 -> 768 s, shuffle 13.89 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 649 -> 274 MB; with hot keys, at 1 GB of input CPU 324 -> 270 s, shuffle 2.26 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 307 -> 312 MB.

@@ -48,21 +48,30 @@ def masked_names(rx: DataFrame) -> DataFrame:
     return named(rx).select("drug_name").distinct().select("drug_name", masked.alias("drug"))
 
 
-def masked_prescriptions(rx: DataFrame) -> DataFrame:
+def counted_prescriptions(rx: DataFrame) -> DataFrame:
+    """Named rows per distinct name and codes, their number as ``n``."""
+    return named(rx).groupBy("drug_name", *CODE_COLUMNS).agg(F.count("*").alias("n"))
+
+
+def masked_prescriptions(rx: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Named rows with sentinel-filled codes and the dose-masked name as ``drug``.
 
-    The name map is joined back on the raw name; adaptive execution
-    broadcasts it when small, and splits the partition of a very common name
-    when it is not.
+    ``rx`` holds prescriptions or ``counted_prescriptions``. The name map is
+    joined back on the raw name; adaptive execution broadcasts it when small,
+    and splits the partition of a very common name when it is not. Where
+    ``rx`` takes work to find, ``names`` can be the ``masked_names`` of a
+    table that it is a part of, so that it is found once.
     """
-    rows = named(rx).select("eid", "issue_date", "drug_name", *[fill_sentinel(c).alias(c) for c in CODE_COLUMNS])
-    return rows.join(masked_names(rx), "drug_name").select(
-        "eid", "issue_date", "drug_name", *CODE_COLUMNS, "drug")
+    others = [c for c in ("eid", "issue_date", "n") if c in rx.columns]
+    rows = named(rx).select(*others, "drug_name", *[fill_sentinel(c).alias(c) for c in CODE_COLUMNS])
+    return rows.join(masked_names(rx) if names is None else names, "drug_name").select(
+        *others, "drug_name", *CODE_COLUMNS, "drug")
 
 
 def code_tuple_counts(masked: DataFrame) -> DataFrame:
     """Rows per distinct (read_2, bnf_code, dmd_code, masked name)."""
-    return masked.groupBy(*CODE_COLUMNS, "drug").agg(F.count("*").alias("n"))
+    rows = F.sum("n") if "n" in masked.columns else F.count("*")
+    return masked.groupBy(*CODE_COLUMNS, "drug").agg(rows.alias("n"))
 
 
 def drug_vocabulary(masked: DataFrame) -> DataFrame:

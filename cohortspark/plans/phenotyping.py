@@ -65,7 +65,7 @@ def case_prescription_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def prescription_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Cases' named prescriptions grouped by dose-masked name with aligned code lists."""
-    return vocabulary.drug_vocabulary(StudyData(spark, root).masked_rx)
+    return vocabulary.drug_vocabulary(StudyData(spark, root).masked_counts)
 
 
 def code_tuple_counts(spark: SparkSession, root: str) -> DataFrame:

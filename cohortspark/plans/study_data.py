@@ -81,6 +81,19 @@ class StudyData:
         """Cases' named prescriptions, codes sentinel-filled, name masked as ``drug``."""
         return vocabulary.masked_prescriptions(self.case_rx)
 
+    @cached_property
+    def masked_counts(self) -> DataFrame:
+        """``masked_rx`` as distinct names and codes with their number of rows, ``n``.
+
+        Cases' prescriptions are counted before they meet the masked names, and
+        these come from all prescriptions, so those of cases are found once.
+        Each task looks them up in its share of the case IDs, which are distinct
+        and far fewer, instead of sorting prescriptions.
+        """
+        rx = self.tables.prescriptions
+        case_rx = cohort.restrict_to(rx, self.case_ids.hint("shuffle_hash"))
+        return vocabulary.masked_prescriptions(vocabulary.counted_prescriptions(case_rx), vocabulary.masked_names(rx))
+
     @cached_property
     def class_pairs(self) -> DataFrame:
         return exposure.class_pairs(self.tables.class_sheet, study.DRUG_CLASSES)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from cohortspark.operators import vocabulary
 from cohortspark.operators.analysis import recode_binary
 from cohortspark.operators.genotypes import without_copies
 from cohortspark.plans import association
 from cohortspark.plans.association import GeneticData
+from cohortspark.plans.phenotyping import prescription_vocabulary
 from cohortspark.plans.quality import extract_disagreement
 from cohortspark.plans.study_data import StudyData
 from cohortspark.session import materialize
@@ -81,3 +85,18 @@ def test_repeated_genotypes_are_looked_up_in_a_written_table(spark):
     found = without_copies(rows)
     assert any("repeated_genotypes" in file for file in found.inputFiles())
     assert sorted(map(tuple, found.collect())) == [("a", "1", [0.0]), ("b", "1", [1.0]), ("b", "2", [2.0])]
+
+
+def test_vocabulary_finds_prescriptions_of_cases_once(spark, small_dir):
+    plan = prescription_vocabulary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[eid#\d+L?,[^]]*drug_name#", plan)) == 1
+
+
+def test_vocabulary_of_counted_rows_equals_that_of_all_rows(spark):
+    rows = [("Aspirin 75mg", None, "", "1"), ("Aspirin 75mg", "", None, "1"), ("Aspirin 300mg", "-", None, "1"), ("Aspirin 300mg", "a", "b", None),
+            ("aspirin 75mg", "a", "b", None), (" ", None, None, None), ("", "a", "b", "c"), (None, "a", "b", "c")] * 2
+    rx = spark.createDataFrame([(i, None, *row) for i, row in enumerate(rows)], "eid long, issue_date string, drug_name string, read_2 string, bnf_code string, dmd_code string")
+    every = vocabulary.masked_names(rx.unionByName(rx.withColumn("drug_name", F.lit("Ibuprofen 5%"))))
+    found = vocabulary.drug_vocabulary(vocabulary.masked_prescriptions(vocabulary.counted_prescriptions(rx), every))
+    assert sorted(found.collect()) == sorted(vocabulary.drug_vocabulary(vocabulary.masked_prescriptions(rx)).collect())
+    assert {row.drug: row.total_count for row in found.collect()} == {"Aspirin_(!mg_dose!)": 8, "aspirin_(!mg_dose!)": 2, "_": 2}
