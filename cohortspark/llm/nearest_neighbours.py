nearest_neighbours: shuffle single precision vectors as they are

Symptom: vectors were widened to double precision before they were shuffled.
Evidence: at 0.02 GB, 20 of 22 MB shuffled were vectors that the table holds as floats.
Fix: vectors of floats stay floats until the search, which widens them itself. Other types are converted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 186 -> 144 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3756 -> 921 s, shuffle 1.54 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 177 -> 60 s, peak JVM execution memory of a task 181 -> 195 MB; with hot keys, at 0.6 GB of input CPU 135 -> 125 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -91,7 +91,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     """
     ship_by_value(sys.modules[__name__])
     valid = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query")) \
+    # Single precision stays as it is until the search, so that less is shuffled.
+    vector = F.col(vector_column) if vectors.select(vector_column).dtypes[0][1] == "array<float>" else F.col(vector_column).cast("array<double>")
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query")) \
         .where(F.col("id").isNotNull() & F.col("vector").isNotNull() & valid)
     schema = f"query_id long, {id_column} long, score double"
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("queries")) \

@@ -91,3 +91,12 @@ def test_odd_vectors_and_few_candidates(spark):
     found = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") < 9).orderBy("query_id", "rank").collect()
     assert [tuple(row) for row in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (1, 1, 2, 0.0), (1, 2, 0, 1.0), (2, 1, 1, 0.0), (2, 2, 0, 1.0)]
     assert nearest(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).collect() == []
+
+
+def test_single_precision_vectors_are_shuffled_as_they_are(spark):
+    draw = np.random.default_rng(6)
+    frame = spark.createDataFrame([(i, draw.normal(size=5).astype(np.float32).tolist(), 0) for i in range(60)], SCHEMA)
+    found = nearest(frame, F.col("vec_id") < 3)
+    assert "array<double>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    wide = nearest(frame.withColumn("embedding", F.col("embedding").cast("array<double>")), F.col("vec_id") < 3)
+    assert sorted(found.collect()) == sorted(wide.collect())
